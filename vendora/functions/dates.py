@@ -113,4 +113,9 @@ def date_param(value: dt.date | str | None) -> Column:
         return F.current_date()
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
-    return F.lit(value)
+    return date_lit(value)
+
+
+def date_lit(value: dt.date) -> Column:
+    """A date literal built from ISO text, which also holds for years before 1000."""
+    return F.lit(value.isoformat()).cast("date")

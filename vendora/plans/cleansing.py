@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vendora.functions.dates import date_from_parts, date_from_parts_lenient, time_of_day
 from vendora.operators.cleanse import impute_categories, recode_states, require_rows
+from vendora.operators.suggest import suggest_categories
+from vendora.plans.reference_sql import TIME_OK, strict_date
 from vendora.schemas import BRONZE_COLUMNS
 from vendora.sources.tables import BRONZE, Inputs
 
@@ -48,3 +50,33 @@ def impute_categories_job(spark: SparkSession, directory: str) -> DataFrame:
     return impute_categories(
         b, inputs.products, product="Produto", category="categoria_origem", output="categoria_produto"
     )
+
+
+def category_for_unknown_products(spark: SparkSession, directory: str) -> DataFrame:
+    """A suggested category for each sold product name missing from the dictionary."""
+    inputs = Inputs(spark, directory)
+    return suggest_categories(inputs.bronze, inputs.products)
+
+
+# ------------------------------------------- reference SQL (DuckDB dialect)
+
+REQUIRE_NON_EMPTY_SQL = "SELECT * FROM vendas_bronze"
+
+SALE_DATE_FROM_PARTS_SQL = f"SELECT ID_venda, Ano, Mes, Dia, {strict_date()} AS data FROM vendas_bronze"
+
+SALE_DATE_FROM_PARTS_LENIENT_SQL = f"""SELECT ID_venda, Ano, Mes, Dia,
+       CASE WHEN p1 BETWEEN 1000 AND 9999 THEN {strict_date('p1', 'coalesce(p2, 1)', 'coalesce(p3, 1)')} END AS data
+FROM (SELECT *, coalesce(Ano, Mes, Dia) AS p1,
+             CASE WHEN Ano IS NOT NULL THEN coalesce(Mes, Dia) WHEN Mes IS NOT NULL THEN Dia END AS p2,
+             CASE WHEN Ano IS NOT NULL AND Mes IS NOT NULL THEN Dia END AS p3
+      FROM vendas_bronze)"""
+
+PARSE_SALE_TIME_SQL = f"""SELECT Horario, CASE WHEN {TIME_OK} THEN CAST('1970-01-01 ' || Horario AS TIMESTAMP) END AS horario
+FROM vendas_bronze"""
+
+RECODE_STATE_NAMES_SQL = """SELECT b.ID_cliente, b.UF_cliente AS uf_origem, e.uf AS uf_cliente FROM vendas_bronze b
+LEFT JOIN (SELECT estado, min(uf) AS uf FROM estado_uf GROUP BY estado) e ON b.UF_cliente = e.estado"""
+
+IMPUTE_CATEGORIES_SQL = """SELECT b.ID_produto, b.Produto, b.Categoria_produto AS categoria_origem,
+       coalesce(b.Categoria_produto, p.categoria) AS categoria_produto FROM vendas_bronze b
+LEFT JOIN (SELECT produto, min(categoria) AS categoria FROM produto_categoria GROUP BY produto) p ON b.Produto = p.produto"""

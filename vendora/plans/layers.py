@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vendora.functions.dates import date_lit
 from vendora.schemas import ddl
 
 log = logging.getLogger(__name__)
@@ -120,10 +121,10 @@ def evolve_table(spark: SparkSession, table: str, new_schema: T.StructType) -> l
     return [f.name for f in added]
 
 
-def date_literals(dates: list[dt.date | None]) -> F.Column:
-    """Predicate on ``data`` matching the given dates, a None matching NULL dates."""
-    real = [d for d in dates if d is not None]
-    cond = F.col("data").isin(real) if real else F.lit(False)
+def date_literals(dates: list[dt.date | None], column: str = "data") -> F.Column:
+    """Predicate on a date column matching the given dates, a None matching NULL dates."""
+    real = [date_lit(d) for d in dates if d is not None]
+    cond = F.col(column).isin(*real) if real else F.lit(False)
     if any(d is None for d in dates):
-        cond = cond | F.col("data").isNull()
+        cond = cond | F.col(column).isNull()
     return cond

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vendora.functions.dates import date_lit
 from vendora.operators.cleanse import require_rows, to_silver
 from vendora.operators.kpis import customer_states, gold_daily_kpis
 from vendora.plans.layers import (
@@ -26,6 +27,7 @@ from vendora.plans.layers import (
     register_table,
     write_layer,
 )
+from vendora.plans.reference_sql import with_silver
 from vendora.plans.warehouse import job_warehouse
 from vendora.schemas import CUSTOMER_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from vendora.sources.tables import BRONZE, Inputs
@@ -128,20 +130,20 @@ def reload_silver_dates(
     silver_table = register_table(spark, SILVER_TABLE, layers.silver, SILVER_SCHEMA, ["data"], database)
     gold_table = register_table(spark, GOLD_TABLE, layers.gold, GOLD_SCHEMA, ["data"], database)
     wanted = sorted(set(dates))
-    rows = new_silver.where(F.col("data").isin(wanted))
+    rows = new_silver.where(date_literals(wanted))
     write_layer(rows, layers.silver, ["data"], mode="partitions")
     present = {r["data"] for r in read_layer(spark, layers.silver, SILVER_SCHEMA)
-               .where(F.col("data").isin(wanted)).select("data").distinct().collect()}
+               .where(date_literals(wanted)).select("data").distinct().collect()}
     loaded = {r["data"] for r in rows.select("data").distinct().collect()}
     stale = [d for d in wanted if d not in loaded and d in present]
     clear_partitions(spark, silver_table, "data", stale, SILVER_SCHEMA)
     spark.sql(f"ALTER TABLE {silver_table} RECOVER PARTITIONS")
 
     silver = read_layer(spark, layers.silver, SILVER_SCHEMA)
-    gold = gold_daily_kpis(silver.where(F.col("data").isin(wanted)))
+    gold = gold_daily_kpis(silver.where(date_literals(wanted)))
     write_layer(gold, layers.gold, ["data"], mode="partitions")
     gold_dates = {r["data"] for r in read_layer(spark, layers.gold, GOLD_SCHEMA)
-                  .where(F.col("data").isin(wanted)).select("data").distinct().collect()}
+                  .where(date_literals(wanted)).select("data").distinct().collect()}
     clear_partitions(spark, gold_table, "data", [d for d in wanted if d not in loaded and d in gold_dates], GOLD_SCHEMA)
     spark.sql(f"ALTER TABLE {gold_table} RECOVER PARTITIONS")
     return silver
@@ -280,7 +282,7 @@ def pruned_date_scan(
     inputs = Inputs(spark, directory)
     layers = _layers(spark, directory, "pruned_date_scan", warehouse)
     write_silver(spark, inputs.history.select(*SILVER_SCHEMA.fieldNames()), layers, database)
-    return read_layer(spark, layers.silver, SILVER_SCHEMA).where(F.col("data").between(F.lit(start), F.lit(end)))
+    return read_layer(spark, layers.silver, SILVER_SCHEMA).where(F.col("data").between(date_lit(start), date_lit(end)))
 
 
 def register_layers(
@@ -317,3 +319,29 @@ __all__ = [
     "register_layers",
     "date_literals",
 ]
+
+
+# ------------------------------------------- reference SQL (DuckDB dialect)
+
+BRONZE_TO_SILVER_SQL = with_silver("SELECT * FROM silver")
+
+GOLD_DAILY_KPIS_SQL = with_silver("SELECT * FROM gold")
+
+FULL_MEDALLION_RUN_SQL = GOLD_DAILY_KPIS_SQL
+
+BUILD_CUSTOMER_STATE_TABLE_SQL = with_silver("SELECT DISTINCT id_cliente, uf_cliente AS estado FROM silver")
+
+RELOAD_DATES_SQL = with_silver(
+    """SELECT * FROM silver_historico
+WHERE data IS NULL OR data <> CAST(current_date - INTERVAL 1 DAY AS DATE)
+UNION ALL
+SELECT * FROM silver WHERE data = CAST(current_date - INTERVAL 1 DAY AS DATE)"""
+)
+
+SILVER_MERGE_HISTORY_SQL = with_silver(
+    """SELECT * FROM silver
+UNION ALL
+SELECT * FROM silver_historico h WHERE NOT EXISTS (SELECT 1 FROM silver s WHERE s.data IS NOT DISTINCT FROM h.data)"""
+)
+
+PRUNED_DATE_SCAN_SQL = """SELECT * FROM silver_historico WHERE data BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'"""

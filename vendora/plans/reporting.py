@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendora.operators import kpis, quality, reports
 from vendora.plans.medallion import silver_from_inputs
+from vendora.plans.reference_sql import REVENUE, TIME_OK, strict_date, with_silver
 from vendora.sources.tables import Inputs
 
 
@@ -240,3 +241,227 @@ def gold_silver_reconciliation(spark: SparkSession, directory: str) -> DataFrame
     """Per date, Silver's figures next to the sums of Gold."""
     silver = _silver(spark, directory)
     return quality.gold_silver_reconciliation(silver, kpis.gold_daily_kpis(silver))
+
+
+# ------------------------------------------- reference SQL (DuckDB dialect)
+
+TOP_PRODUCTS_MONTH_SQL = with_silver(
+    """SELECT produto, categoria_produto, sum(faturamento_total) AS receita_total,
+       CAST(sum(total_itens_vendidos) AS BIGINT) AS unidades_vendidas, CAST(sum(qtd_pedidos) AS BIGINT) AS num_pedidos
+FROM gold WHERE data >= date_trunc('month', current_date)
+GROUP BY ALL ORDER BY receita_total DESC NULLS LAST, produto ASC NULLS LAST, categoria_produto ASC NULLS LAST LIMIT 10"""
+)
+
+DAILY_REGIONAL_REVENUE_SQL = with_silver(
+    f"""SELECT data, regiao_cliente, {REVENUE} AS faturamento, count(DISTINCT id_cliente) AS clientes_unicos
+FROM silver WHERE data BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'
+GROUP BY ALL ORDER BY data, faturamento DESC NULLS LAST, regiao_cliente NULLS LAST"""
+)
+
+AVERAGE_TICKET_BY_CHANNEL_SQL = with_silver(
+    f"""SELECT canal_venda,
+       round({REVENUE} / nullif(count(DISTINCT id_venda), 0), 2) AS ticket_medio,
+       count(DISTINCT id_venda) AS total_pedidos
+FROM silver WHERE data >= CAST(current_date - INTERVAL 30 DAY AS DATE)
+GROUP BY ALL ORDER BY ticket_medio DESC NULLS LAST, canal_venda NULLS LAST"""
+)
+
+CUSTOMERS_BY_STATE_SQL = with_silver(
+    """SELECT estado, count(*) AS total_clientes
+FROM (SELECT DISTINCT id_cliente, uf_cliente AS estado FROM silver)
+GROUP BY ALL ORDER BY total_clientes DESC, estado NULLS LAST"""
+)
+
+GOLD_ROLLUP_MONTH_CATEGORY_SQL = with_silver(
+    """SELECT CAST(date_trunc('month', data) AS DATE) AS mes, categoria_produto,
+       CAST(sum(total_itens_vendidos) AS BIGINT) AS unidades, sum(faturamento_total) AS faturamento,
+       CAST(sum(qtd_pedidos) AS BIGINT) AS pedidos
+FROM gold GROUP BY ALL"""
+)
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = with_silver(
+    f"""SELECT CAST(date_trunc('month', data) AS DATE) AS mes, categoria_produto, count(*) AS linhas,
+       CAST(sum(quantidade) AS BIGINT) AS unidades, {REVENUE} AS faturamento, count(DISTINCT id_venda) AS vendas
+FROM silver GROUP BY ALL"""
+)
+
+REVENUE_BY_STATE_CATEGORY_SQL = with_silver(
+    f"""SELECT uf_cliente, categoria_produto, {REVENUE} AS faturamento,
+       CAST(sum(quantidade) AS BIGINT) AS unidades, count(DISTINCT id_cliente) AS clientes
+FROM silver GROUP BY ALL"""
+)
+
+REVENUE_BY_CHANNEL_PAYMENT_SQL = with_silver(
+    f"""SELECT canal_venda, metodo_pagamento, count(DISTINCT id_venda) AS vendas, {REVENUE} AS faturamento,
+       round({REVENUE} / nullif(count(DISTINCT id_venda), 0), 2) AS ticket_medio
+FROM silver GROUP BY ALL"""
+)
+
+SALE_TICKETS_SQL = with_silver(
+    f"""SELECT id_venda, count(*) AS linhas, CAST(sum(quantidade) AS BIGINT) AS unidades, {REVENUE} AS valor,
+       min(data) AS data, min(id_cliente) AS id_cliente
+FROM silver WHERE id_venda IS NOT NULL GROUP BY ALL"""
+)
+
+CUSTOMER_REVENUE_SUMMARY_SQL = with_silver(
+    f"""SELECT id_cliente, count(DISTINCT id_venda) AS vendas, count(*) AS linhas, {REVENUE} AS faturamento,
+       min(data) AS primeira_compra, max(data) AS ultima_compra
+FROM silver GROUP BY ALL"""
+)
+
+REPEAT_CUSTOMERS_BY_MONTH_SQL = with_silver(
+    """SELECT mes, count(*) AS clientes, count(*) FILTER (WHERE n >= 2) AS recorrentes,
+       count(*) FILTER (WHERE n >= 2) / count(*) AS taxa_recorrencia
+FROM (SELECT CAST(date_trunc('month', data) AS DATE) AS mes, id_cliente, count(DISTINCT id_venda) AS n
+      FROM silver WHERE data IS NOT NULL AND id_cliente IS NOT NULL GROUP BY ALL)
+GROUP BY ALL"""
+)
+
+PRODUCT_RATING_SUMMARY_SQL = with_silver(
+    """SELECT id_produto, count(*) AS linhas, count(avaliacao) AS avaliacoes, avg(avaliacao) AS nota_media,
+       min(avaliacao) AS nota_min, max(avaliacao) AS nota_max
+FROM silver GROUP BY ALL"""
+)
+
+REVENUE_BY_AGE_BAND_GENDER_SQL = with_silver(
+    f"""SELECT CAST(floor(idade_cliente / 10) * 10 AS INTEGER) AS faixa_etaria, genero_cliente,
+       count(DISTINCT id_cliente) AS clientes, {REVENUE} AS faturamento
+FROM silver GROUP BY ALL"""
+)
+
+TRAILING_7D_REVENUE_BY_CATEGORY_SQL = with_silver(
+    f"""SELECT data, categoria_produto, faturamento_dia,
+       sum(faturamento_dia) OVER (PARTITION BY categoria_produto ORDER BY data
+                                  RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS faturamento_7d
+FROM (SELECT data, categoria_produto, {REVENUE} AS faturamento_dia FROM silver
+      WHERE data IS NOT NULL GROUP BY ALL)"""
+)
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = with_silver(
+    f"""SELECT categoria_produto, posicao, produto, faturamento FROM (
+  SELECT categoria_produto, produto, faturamento,
+         CAST(row_number() OVER (PARTITION BY categoria_produto
+                                 ORDER BY faturamento DESC NULLS LAST, produto ASC) AS INTEGER) AS posicao
+  FROM (SELECT categoria_produto, produto, {REVENUE} AS faturamento FROM silver
+        WHERE categoria_produto IS NOT NULL AND produto IS NOT NULL GROUP BY ALL))
+WHERE posicao <= 3"""
+)
+
+TOP_CITIES_BY_STATE_SQL = with_silver(
+    f"""SELECT uf_cliente, posicao, cidade_cliente, faturamento FROM (
+  SELECT uf_cliente, cidade_cliente, faturamento,
+         CAST(row_number() OVER (PARTITION BY uf_cliente
+                                 ORDER BY faturamento DESC NULLS LAST, cidade_cliente ASC) AS INTEGER) AS posicao
+  FROM (SELECT uf_cliente, cidade_cliente, {REVENUE} AS faturamento FROM silver
+        WHERE uf_cliente IS NOT NULL AND cidade_cliente IS NOT NULL GROUP BY ALL))
+WHERE posicao <= 5"""
+)
+
+HOURLY_SALES_PROFILE_SQL = with_silver(
+    f"""SELECT CAST(hour(horario) AS INTEGER) AS hora, count(*) AS linhas,
+       CAST(sum(quantidade) AS BIGINT) AS unidades, {REVENUE} AS faturamento
+FROM silver GROUP BY ALL"""
+)
+
+WEEKDAY_SALES_PROFILE_SQL = with_silver(
+    f"""SELECT CAST(isodow(data) AS INTEGER) AS dia_semana, count(*) AS linhas,
+       count(DISTINCT id_venda) AS vendas, {REVENUE} AS faturamento
+FROM silver GROUP BY ALL"""
+)
+
+FUTURE_DATED_ROWS_SQL = with_silver(
+    f"""SELECT data, count(*) AS linhas, {REVENUE} AS faturamento
+FROM silver WHERE data > current_date GROUP BY ALL"""
+)
+
+HISTORY_VS_NEW_OVERLAP_SQL = with_silver(
+    """SELECT h.data, h.n AS linhas_historico, s.n AS linhas_novas
+FROM (SELECT data, count(*) AS n FROM silver_historico WHERE data IS NOT NULL GROUP BY ALL) h
+JOIN (SELECT data, count(*) AS n FROM silver WHERE data IS NOT NULL GROUP BY ALL) s USING (data)"""
+)
+
+FRESHNESS_YESTERDAY_SQL = """SELECT count(*) AS registros_hoje FROM silver_historico
+WHERE data = CAST(current_date - INTERVAL 1 DAY AS DATE)"""
+
+NULL_CATEGORIES_BY_PRODUCT_SQL = """SELECT produto, count(*) AS qtd_nulos FROM silver_historico
+WHERE categoria_produto IS NULL GROUP BY ALL ORDER BY qtd_nulos DESC, produto NULLS LAST"""
+
+INVALID_STATE_CODES_SQL = """SELECT uf_cliente, count(*) AS qtd FROM silver_historico
+WHERE uf_cliente IS NULL OR length(uf_cliente) <> 2 GROUP BY ALL"""
+
+LAYER_ROW_COUNTS_SQL = with_silver(
+    """SELECT 'bronze' AS camada, count(*) AS total FROM vendas_bronze
+UNION ALL SELECT 'silver', count(*) FROM silver"""
+)
+
+VALIDATION_SUITE_SQL = with_silver(
+    """SELECT checagem, valor, CASE WHEN checagem = 'freshness' THEN valor > 0 ELSE valor = 0 END AS aprovado FROM (
+  SELECT 'freshness' AS checagem, count(*) AS valor FROM silver WHERE data = CAST(current_date - INTERVAL 1 DAY AS DATE)
+  UNION ALL SELECT 'null_categories', count(*) FROM silver WHERE categoria_produto IS NULL
+  UNION ALL SELECT 'invalid_states', count(*) FROM silver WHERE uf_cliente IS NULL OR length(uf_cliente) <> 2
+  UNION ALL SELECT 'layer_counts', (SELECT count(*) FROM vendas_bronze) - (SELECT count(*) FROM silver))"""
+)
+
+INVALID_DATES_REPORT_SQL = f"""SELECT motivo, count(*) AS linhas, count(DISTINCT ID_venda) AS vendas FROM (
+  SELECT ID_venda, CASE WHEN Ano IS NULL OR Mes IS NULL OR Dia IS NULL THEN 'parte_nula'
+                        WHEN ({strict_date()}) IS NULL THEN 'data_inexistente' END AS motivo
+  FROM vendas_bronze) WHERE motivo IS NOT NULL GROUP BY ALL"""
+
+INVALID_TIMES_REPORT_SQL = f"""SELECT Horario, count(*) AS linhas FROM vendas_bronze
+WHERE NOT {TIME_OK} GROUP BY ALL"""
+
+UNKNOWN_PRODUCTS_REPORT_SQL = """SELECT Produto AS produto, count(*) AS linhas,
+       count(*) FILTER (WHERE Categoria_produto IS NULL) AS sem_categoria, count(DISTINCT ID_produto) AS id_produtos
+FROM vendas_bronze WHERE Produto IS NOT NULL
+  AND Produto NOT IN (SELECT produto FROM produto_categoria WHERE produto IS NOT NULL)
+GROUP BY ALL"""
+
+UNMAPPED_STATE_VALUES_SQL = """SELECT UF_cliente AS uf_origem, count(*) AS linhas, count(DISTINCT ID_cliente) AS clientes
+FROM vendas_bronze b WHERE NOT EXISTS (SELECT 1 FROM estado_uf e WHERE e.estado = b.UF_cliente)
+GROUP BY ALL"""
+
+QUANTITY_RANGE_REPORT_SQL = """SELECT classe, count(*) AS linhas, CAST(sum(Quantidade) AS BIGINT) AS unidades FROM (
+  SELECT Quantidade, CASE WHEN Quantidade IS NULL THEN 'nula' WHEN Quantidade < 0 THEN 'negativa'
+                          WHEN Quantidade = 0 THEN 'zero' WHEN Quantidade > 2147483647 THEN 'acima_de_int'
+                          ELSE 'normal' END AS classe FROM vendas_bronze) GROUP BY ALL"""
+
+PRICE_ANOMALIES_REPORT_SQL = """SELECT classe, count(*) AS linhas, count(DISTINCT ID_produto) AS produtos FROM (
+  SELECT ID_produto, CASE WHEN Preco_unitario IS NULL THEN 'nulo' WHEN Preco_unitario < 0 THEN 'negativo'
+                          WHEN Preco_unitario = 0 THEN 'zero'
+                          WHEN abs(Preco_unitario * 100 - round(Preco_unitario * 100)) > 0.000001 THEN 'fracao_de_centavo'
+                          ELSE 'normal' END AS classe FROM vendas_bronze) GROUP BY ALL"""
+
+DUPLICATE_ROWS_REPORT_SQL = """SELECT *, count(*) AS copias FROM vendas_bronze GROUP BY ALL HAVING count(*) > 1"""
+
+CONFLICTING_SALE_IDS_SQL = """SELECT ID_venda, CAST(sum(n) AS BIGINT) AS linhas, count(*) AS variantes FROM (
+  SELECT ID_venda, Ano, Mes, Dia, Horario, Canal_venda, ID_cliente, count(*) AS n FROM vendas_bronze
+  WHERE ID_venda IS NOT NULL GROUP BY ALL) GROUP BY ALL HAVING count(*) > 1"""
+
+CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = with_silver(
+    """SELECT s.id_cliente, s.estados, l.linhas, s.estado_principal FROM (
+  SELECT id_cliente, count(*) AS estados, arg_min(uf_cliente, (-n, uf_cliente)) AS estado_principal
+  FROM (SELECT id_cliente, uf_cliente, count(*) AS n FROM silver
+        WHERE id_cliente IS NOT NULL AND uf_cliente IS NOT NULL GROUP BY ALL)
+  GROUP BY ALL HAVING count(*) > 1) s
+JOIN (SELECT id_cliente, count(*) AS linhas FROM silver WHERE id_cliente IS NOT NULL GROUP BY ALL) l USING (id_cliente)"""
+)
+
+COLUMN_COMPLETENESS_BY_DATE_SQL = with_silver(
+    """SELECT data, count(*) AS linhas, count(*) FILTER (WHERE id_venda IS NULL) AS sem_id_venda,
+       count(*) FILTER (WHERE horario IS NULL) AS sem_horario,
+       count(*) FILTER (WHERE categoria_produto IS NULL) AS sem_categoria,
+       count(*) FILTER (WHERE preco_unitario IS NULL) AS sem_preco,
+       count(*) FILTER (WHERE quantidade IS NULL) AS sem_quantidade,
+       count(*) FILTER (WHERE uf_cliente IS NULL) AS sem_uf
+FROM silver GROUP BY ALL"""
+)
+
+GOLD_SILVER_RECONCILIATION_SQL = with_silver(
+    f"""SELECT s.data, s.unidades_silver, g.unidades_gold, s.faturamento_silver, g.faturamento_gold,
+       s.linhas_com_id, g.pedidos_gold
+FROM (SELECT data, CAST(sum(quantidade) AS BIGINT) AS unidades_silver, {REVENUE} AS faturamento_silver,
+             count(id_venda) AS linhas_com_id FROM silver GROUP BY ALL) s
+LEFT JOIN (SELECT data, CAST(sum(total_itens_vendidos) AS BIGINT) AS unidades_gold,
+                  sum(faturamento_total) AS faturamento_gold, CAST(sum(qtd_pedidos) AS BIGINT) AS pedidos_gold
+           FROM gold GROUP BY ALL) g ON s.data IS NOT DISTINCT FROM g.data"""
+)
