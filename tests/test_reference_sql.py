@@ -75,6 +75,9 @@ CASES = [
     ("streaming_freshness_by_date", streaming_jobs.streaming_freshness_by_date,
      landing.STREAMING_FRESHNESS_BY_DATE_SQL),
     ("arrival_volume_by_hour", streaming_jobs.arrival_volume_by_hour, landing.ARRIVAL_VOLUME_BY_HOUR_SQL),
+    ("malformed_lines_quarantine", landing.malformed_lines_quarantine, landing.MALFORMED_LINES_QUARANTINE_SQL),
+    ("evolve_schema_additive", landing.evolve_schema_additive, landing.EVOLVE_SCHEMA_ADDITIVE_SQL),
+    ("register_layers", medallion.register_layers, medallion.REGISTER_LAYERS_SQL),
 ]
 
 
@@ -85,11 +88,3 @@ def test_job_matches_reference_sql(spark, duck, scale, name, job, sql):
     expected = duck(scale).execute(sql)
     assert result.columns == [d[0] for d in expected.description]
     assert_same_rows(result.collect(), expected.fetchall(), ordered=name in ORDERED)
-
-
-def test_quarantine_matches_reference_sql(spark, duck):
-    got = landing.malformed_lines_quarantine(spark, data_dir("sf0.01"))
-    assert got.columns == ["arquivo", "num_linha", "formato", "conteudo", "motivo"]
-    rows = [r[:4] for r in got.collect()]
-    assert all(r["motivo"] for r in got.collect())
-    assert_same_rows(rows, duck("sf0.01").execute(landing.MALFORMED_LINES_QUARANTINE_SQL).fetchall())

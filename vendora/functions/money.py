@@ -15,6 +15,23 @@ def line_revenue(quantity: str = "quantidade", price: str = "preco_unitario") ->
     return F.col(quantity) * F.col(price)
 
 
-def round_half_up(value: Column, places: int = 2) -> Column:
-    """Round half up (not banker's rounding) to the given decimal places."""
-    return F.round(value, places)
+def exact_sum(value: Column) -> Column:
+    """Order-independent sum of money values, each kept to six decimal places."""
+    return F.sum(value.cast("decimal(38,6)"))
+
+
+def ratio_half_up(total: Column, count: Column, places: int = 2) -> Column:
+    """``total / count`` rounded half away from zero to ``places`` decimals, computed exactly.
+
+    ``total`` is an exact decimal sum (see ``exact_sum``). Working in integer
+    micro-units makes the rounding independent of floating-point summation
+    order, so a ticket of exactly x.xx5 always rounds up. NULL when ``count``
+    is 0 or ``total`` is NULL.
+    """
+    units = (F.abs(total) * 10**6).cast("decimal(38,0)")
+    step = F.lit(10 ** (6 - places)).cast("decimal(38,0)") * count.cast("decimal(38,0)")
+    numerator = units * 2 + step
+    denominator = step * 2
+    rounded = (numerator - F.pmod(numerator, denominator)) / denominator
+    value = (F.signum(total) * rounded.cast("double")) / 10**places
+    return F.when(count > 0, value)

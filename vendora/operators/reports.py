@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vendora.functions.dates import date_param as _as_date
 from vendora.functions.dates import month_start
-from vendora.functions.money import line_revenue, round_half_up
+from vendora.functions.money import exact_sum, line_revenue, ratio_half_up
 
 
 def revenue() -> Column:
@@ -77,11 +77,11 @@ def average_ticket_by_channel(
     ticket is NULL when no sale id is present or there is no revenue.
     """
     agg = _trailing(silver, as_of, days).groupBy("canal_venda").agg(
-        revenue().alias("__rev"), F.count_distinct("id_venda").alias("total_pedidos")
+        exact_sum(line_revenue()).alias("__rev"), F.count_distinct("id_venda").alias("total_pedidos")
     )
     out = agg.select(
         "canal_venda",
-        round_half_up(F.try_divide(F.col("__rev"), F.col("total_pedidos"))).alias("ticket_medio"),
+        ratio_half_up(F.col("__rev"), F.col("total_pedidos")).alias("ticket_medio"),
         "total_pedidos",
     )
     return out.orderBy(F.desc_nulls_last("ticket_medio"), F.asc_nulls_last("canal_venda"))
@@ -134,14 +134,16 @@ def revenue_by_state_category(silver: DataFrame) -> DataFrame:
 def revenue_by_channel_payment(silver: DataFrame) -> DataFrame:
     """Distinct sales, revenue and rounded average ticket per (channel, payment method)."""
     agg = silver.groupBy("canal_venda", "metodo_pagamento").agg(
-        F.count_distinct("id_venda").alias("vendas"), revenue().alias("faturamento")
+        F.count_distinct("id_venda").alias("vendas"),
+        revenue().alias("faturamento"),
+        exact_sum(line_revenue()).alias("__exact"),
     )
     return agg.select(
         "canal_venda",
         "metodo_pagamento",
         "vendas",
         "faturamento",
-        round_half_up(F.try_divide(F.col("faturamento"), F.col("vendas"))).alias("ticket_medio"),
+        ratio_half_up(F.col("__exact"), F.col("vendas")).alias("ticket_medio"),
     )
 
 

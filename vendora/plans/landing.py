@@ -26,7 +26,7 @@ from vendora.functions.dates import date_from_parts
 from vendora.operators.cleanse import to_silver
 from vendora.plans.layers import ensure_layer, read_layer, write_layer
 from vendora.plans.medallion import Layers, add_columns, silver_from_inputs, write_silver
-from vendora.plans.reference_sql import accepted_sql, parsed_lines_sql, with_landed
+from vendora.plans.reference_sql import SILVER_SQL, accepted_sql, parsed_lines_sql, with_landed, with_silver
 from vendora.plans.warehouse import job_warehouse
 from vendora.schemas import BRONZE_COLUMNS, LANDED_BRONZE_SCHEMA, QUARANTINE_SCHEMA
 from vendora.sources import landing
@@ -315,9 +315,18 @@ INGEST_JSON_FILES_SQL = f"SELECT * EXCLUDE (recebido_em, data) FROM ({accepted_s
 
 LANDING_TO_BRONZE_SQL = f"SELECT * EXCLUDE (recebido_em, data) FROM ({accepted_sql()})"
 
-MALFORMED_LINES_QUARANTINE_SQL = f"""SELECT arquivo, num_linha, formato, conteudo FROM ({parsed_lines_sql()})
+MALFORMED_LINES_QUARANTINE_SQL = f"""SELECT arquivo, num_linha, formato, conteudo, motivo FROM ({parsed_lines_sql()})
 WHERE NOT aceita"""
 
+EVOLVE_SCHEMA_ADDITIVE_SQL = with_silver(
+    f"""SELECT *, CAST(NULL AS VARCHAR) AS cupom FROM silver
+UNION ALL
+SELECT * FROM ({SILVER_SQL.replace("b.avaliacao", "b.avaliacao").replace(
+        "AS avaliacao", "AS avaliacao, b.Cupom AS cupom").replace(
+        "FROM vendas_bronze b", "FROM (SELECT * FROM (" + parsed_lines_sql(extra_json=[("Cupom", "VARCHAR")])
+        + ") WHERE aceita AND formato = 'json') b")})"""
+)
+
 LANDING_FILE_QUALITY_SQL = f"""WITH p AS ({parsed_lines_sql(first_only=False)}),
 d AS (SELECT arquivo, recebido_em, min(formato) AS formato, count(*) AS linhas,
              count(*) FILTER (WHERE NOT (formato = 'csv' AND num_linha = 0)) AS linhas_dados,

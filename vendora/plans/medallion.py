@@ -345,3 +345,17 @@ SELECT * FROM silver_historico h WHERE NOT EXISTS (SELECT 1 FROM silver s WHERE
 )
 
 PRUNED_DATE_SCAN_SQL = """SELECT * FROM silver_historico WHERE data BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'"""
+
+
+def _columns_sql(table: str, schema: T.StructType, partitioned: bool) -> list[str]:
+    return [
+        f"('{table}', '{f.name}', '{f.dataType.simpleString()}', {str(partitioned and f.name == 'data').lower()})"
+        for f in schema.fields
+    ]
+
+
+REGISTER_LAYERS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    _columns_sql(SILVER_TABLE, SILVER_SCHEMA, True)
+    + _columns_sql(GOLD_TABLE, GOLD_SCHEMA, True)
+    + _columns_sql(CUSTOMER_TABLE, CUSTOMER_SCHEMA, False)
+) + ") AS t(tabela, coluna, tipo, particao)"

@@ -124,6 +124,12 @@ judged AS (SELECT *, CASE WHEN formato = 'csv'
                           ELSE CASE WHEN coalesce(json_valid(conteudo), false) THEN json_type(conteudo) = 'OBJECT' ELSE false END END AS aceita
            FROM lines)
 SELECT arquivo, formato, recebido_em, num_linha, conteudo, aceita,
+       CASE WHEN aceita THEN NULL
+            WHEN formato = 'csv' AND NOT cabecalho_ok THEN 'cabecalho_invalido'
+            WHEN formato = 'csv' AND (length(conteudo) - length(replace(conteudo, '"', ''))) % 2 = 1
+                 THEN 'aspas_nao_fechadas'
+            WHEN formato = 'csv' THEN 'numero_de_campos'
+            ELSE 'json_invalido' END AS motivo,
        {_typed_columns(extra_json)}
 FROM judged"""
 
@@ -143,3 +149,11 @@ def with_landed(body: str) -> str:
     """A query over ``landed`` (accepted first-delivery rows) and its Silver ``silver``/``gold``."""
     silver = SILVER_SQL.replace("FROM vendas_bronze b", "FROM landed b")
     return f"WITH landed AS ({accepted_sql()}), silver AS ({silver}), gold AS ({GOLD_SQL})\n{body}"
+
+
+def ticket_sql(count: str) -> str:
+    """Exact revenue / count rounded half away from zero to cents, in integer micro-units."""
+    total = "sum(CAST(quantidade * preco_unitario AS DECIMAL(38,6)))"
+    units = f"CAST(abs({total}) * 1000000 AS HUGEINT)"
+    return (f"CASE WHEN {count} > 0 THEN sign({total}) * "
+            f"CAST((2 * {units} + 10000 * {count}) // (20000 * {count}) AS DOUBLE) / 100 END")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendora.operators import kpis, quality, reports
 from vendora.plans.medallion import silver_from_inputs
-from vendora.plans.reference_sql import REVENUE, TIME_OK, strict_date, with_silver
+from vendora.plans.reference_sql import REVENUE, TIME_OK, strict_date, ticket_sql, with_silver
 from vendora.sources.tables import Inputs
 
 
@@ -260,7 +260,7 @@ GROUP BY ALL ORDER BY data, faturamento DESC NULLS LAST, regiao_cliente NULLS LA
 
 AVERAGE_TICKET_BY_CHANNEL_SQL = with_silver(
     f"""SELECT canal_venda,
-       round({REVENUE} / nullif(count(DISTINCT id_venda), 0), 2) AS ticket_medio,
+       {ticket_sql('count(DISTINCT id_venda)')} AS ticket_medio,
        count(DISTINCT id_venda) AS total_pedidos
 FROM silver WHERE data >= CAST(current_date - INTERVAL 30 DAY AS DATE)
 GROUP BY ALL ORDER BY ticket_medio DESC NULLS LAST, canal_venda NULLS LAST"""
@@ -293,7 +293,7 @@ FROM silver GROUP BY ALL"""
 
 REVENUE_BY_CHANNEL_PAYMENT_SQL = with_silver(
     f"""SELECT canal_venda, metodo_pagamento, count(DISTINCT id_venda) AS vendas, {REVENUE} AS faturamento,
-       round({REVENUE} / nullif(count(DISTINCT id_venda), 0), 2) AS ticket_medio
+       {ticket_sql('count(DISTINCT id_venda)')} AS ticket_medio
 FROM silver GROUP BY ALL"""
 )
 
