@@ -116,8 +116,8 @@ def load_deliveries(
             "*", F.lit(lote).cast("bigint").alias("lote")
         )
         write_layer(rejected, store.quarantine, ["lote"], mode="partitions")
-        touched = [r["data"] for r in store.read_bronze(spark).where(F.col("lote") == lote)
-                   .select("data").distinct().collect()]
+        # One value per sale date: bounded by the calendar, not by the data volume.
+        touched = [r["data"] for r in rows.select("data").distinct().collect()]
     finally:
         parsed.unpersist()
     write_layer(new.select("arquivo", "recebido_em", F.lit(lote).cast("bigint").alias("lote")),

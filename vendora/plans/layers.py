@@ -17,6 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from vendora.functions.dates import date_lit
 from vendora.schemas import ddl
@@ -60,9 +61,19 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def layer_exists(spark: SparkSession, path: str) -> bool:
+    """True when something has been written at ``path``."""
+    try:
+        spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS").load(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def ensure_layer(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str]) -> None:
     """Create an empty layer if none exists yet, so that it can be read before any data."""
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
+    if not layer_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def register_table(
