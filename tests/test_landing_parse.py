@@ -52,7 +52,7 @@ def test_csv_rules(spark):
 
 def test_json_rules(spark):
     good = ('{"ID_venda": 1, "Ano": 2024, "Mes": 3, "Dia": 1, "Produto": "Caf\\u00e9 \\"forte\\"", '
-            '"Quantidade": "2", "Preco_unitario": 10, "Avaliacao": 4.5, "Cupom": "X", "mes": 9}')
+            '"Quantidade": "2", "Preco_unitario": 10, "Avaliacao": 4.5, "Horario": 1345, "Cupom": "X", "mes": 9}')
     rows = [
         ("c.json", "json", T0, 1, good),
         ("c.json", "json", T0, 2, '{"ID_venda": 2, "Ano": 2024, "Mes"'),
@@ -63,7 +63,7 @@ def test_json_rules(spark):
     got = _parse(spark, rows)
     r = got[("c.json", 1)]
     assert r.aceita and r.Produto == 'Café "forte"' and r.Mes == 3
-    assert r.Quantidade is None and r.Preco_unitario == 10.0 and r.Avaliacao is None
+    assert r.Quantidade is None and r.Preco_unitario == 10.0 and r.Avaliacao is None and r.Horario is None
     assert [got[("c.json", i)].aceita for i in (2, 3, 4, 5)] == [False, False, False, True]
     assert got[("c.json", 2)].motivo == landing.BAD_JSON
 

@@ -91,6 +91,12 @@ def _csv_value(tokens: Column, position: int, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
+def _json_value(value: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    return value
+
+
 def parse_lines(lines: DataFrame, extra_json: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
     """Parse landing lines into typed Bronze values with an accept flag and reason.
 
@@ -115,7 +121,12 @@ def parse_lines(lines: DataFrame, extra_json: list[tuple[str, T.DataType]] | Non
         .when(is_csv, F.lit(FIELD_COUNT))
         .otherwise(F.lit(BAD_JSON))
     )
-    json_schema = T.StructType(list(BRONZE_SCHEMA.fields) + [T.StructField(n, t) for n, t in extra_json])
+    # Text fields are read as VARIANT so that their JSON type can be checked: a
+    # number where text is expected gives NULL instead of the number's digits.
+    json_fields = [(f.name, f.dataType) for f in BRONZE_SCHEMA.fields] + list(extra_json)
+    json_schema = T.StructType(
+        [T.StructField(n, T.VariantType() if isinstance(t, T.StringType) else t) for n, t in json_fields]
+    )
     staged = data_lines.select(
         "arquivo",
         "formato",
@@ -129,11 +140,11 @@ def parse_lines(lines: DataFrame, extra_json: list[tuple[str, T.DataType]] | Non
     )
     values = [
         F.when(is_csv, _csv_value(F.col("__tokens"), i + 1, dtype))
-        .otherwise(F.col("__json")[name])
+        .otherwise(_json_value(F.col("__json")[name], dtype))
         .alias(name)
         for i, (name, dtype) in enumerate(BRONZE_FIELDS)
     ]
-    values += [F.col("__json")[name].alias(name) for name, _ in extra_json]
+    values += [_json_value(F.col("__json")[name], dtype).alias(name) for name, dtype in extra_json]
     return staged.select("arquivo", "formato", "recebido_em", "num_linha", "conteudo", "aceita", "motivo", *values)
 
 
