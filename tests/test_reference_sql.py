@@ -78,6 +78,10 @@ CASES = [
     ("malformed_lines_quarantine", landing.malformed_lines_quarantine, landing.MALFORMED_LINES_QUARANTINE_SQL),
     ("evolve_schema_additive", landing.evolve_schema_additive, landing.EVOLVE_SCHEMA_ADDITIVE_SQL),
     ("register_layers", medallion.register_layers, medallion.REGISTER_LAYERS_SQL),
+    ("daily_revenue_change_by_category", reporting.daily_revenue_change_by_category,
+     reporting.DAILY_REVENUE_CHANGE_BY_CATEGORY_SQL),
+    ("channel_text_variants", reporting.channel_text_variants, reporting.CHANNEL_TEXT_VARIANTS_SQL),
+    ("customer_monthly_cohorts", reporting.customer_monthly_cohorts, reporting.CUSTOMER_MONTHLY_COHORTS_SQL),
 ]
 
 

@@ -315,3 +315,82 @@ def history_vs_new_overlap(history: DataFrame, new: DataFrame) -> DataFrame:
     h = history.where(F.col("data").isNotNull()).groupBy("data").agg(F.count(F.lit(1)).alias("linhas_historico"))
     n = new.where(F.col("data").isNotNull()).groupBy("data").agg(F.count(F.lit(1)).alias("linhas_novas"))
     return h.join(n, "data", "inner").select("data", "linhas_historico", "linhas_novas")
+
+
+def daily_revenue_change_by_category(silver: DataFrame) -> DataFrame:
+    """Daily revenue per category next to the same category's revenue on the previous calendar day.
+
+    ``faturamento_anterior`` is NULL when the previous day has no row for the
+    category; ``variacao`` is the difference. The window runs over the daily
+    aggregate, one row per date and category.
+    """
+    daily = (
+        silver.where(F.col("data").isNotNull())
+        .groupBy("data", "categoria_produto")
+        .agg(revenue().alias("faturamento"), F.count(F.lit(1)).alias("__n"))
+    )
+    w = Window.partitionBy("categoria_produto").orderBy(F.unix_date("data")).rangeBetween(-1, -1)
+    prev = F.sum("faturamento").over(w)
+    has_prev = F.sum("__n").over(w).isNotNull()
+    return daily.select(
+        "data",
+        "categoria_produto",
+        "faturamento",
+        F.when(has_prev, prev).alias("faturamento_anterior"),
+        F.when(has_prev, F.col("faturamento") - prev).alias("variacao"),
+    )
+
+
+# Accented letters and their plain forms, for comparing spellings.
+_ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
+_PLAIN = "aaaaaeeeeiiiiooooouuuucnaaaaaeeeeiiiiooooouuuucn"
+
+
+def spelling_key(text: Column) -> Column:
+    """Lower case, no accents, single inner spaces, no outer spaces."""
+    return F.trim(F.regexp_replace(F.lower(F.translate(text, _ACCENTED, _PLAIN)), r"\s+", " "))
+
+
+def text_variants(bronze: DataFrame, columns: list[str]) -> DataFrame:
+    """Raw spellings of text attributes that differ only by case, accents or spaces.
+
+    One row per (coluna, chave, variante) where the normalised key ``chave``
+    has two or more spellings: ``linhas`` counts the rows of that spelling and
+    ``variantes`` the spellings of the key.
+    """
+    long = bronze.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).alias("variante")) for c in columns])
+        ).alias("v")
+    ).select("v.coluna", "v.variante")
+    counts = (
+        long.where(F.col("variante").isNotNull())
+        .groupBy("coluna", spelling_key(F.col("variante")).alias("chave"), "variante")
+        .agg(F.count(F.lit(1)).alias("linhas"))
+    )
+    keys = counts.groupBy("coluna", "chave").agg(F.count(F.lit(1)).alias("variantes")).where(F.col("variantes") > 1)
+    return counts.join(keys, ["coluna", "chave"]).select("coluna", "chave", "variante", "linhas", "variantes")
+
+
+def customer_monthly_cohorts(silver: DataFrame) -> DataFrame:
+    """Customers by month of first purchase, and how many of them buy in each later month.
+
+    Only rows with a date and a customer count. ``meses`` is the number of
+    months since the cohort month (0 is the cohort month itself).
+    """
+    active = (
+        silver.where(F.col("data").isNotNull() & F.col("id_cliente").isNotNull())
+        .select("id_cliente", month_start("data").alias("mes"))
+        .distinct()
+    )
+    first = active.groupBy("id_cliente").agg(F.min("mes").alias("coorte"))
+    sizes = first.groupBy("coorte").agg(F.count(F.lit(1)).alias("tamanho_coorte"))
+    per_month = active.join(first, "id_cliente").groupBy("coorte", "mes").agg(F.count(F.lit(1)).alias("clientes_ativos"))
+    return per_month.join(sizes, "coorte").select(
+        "coorte",
+        "mes",
+        F.months_between("mes", "coorte").cast("int").alias("meses"),
+        "clientes_ativos",
+        "tamanho_coorte",
+        (F.col("clientes_ativos") / F.col("tamanho_coorte")).alias("taxa_ativos"),
+    )

@@ -52,9 +52,17 @@ FROM silver GROUP BY ALL
 """
 
 
+def _chain(ctes: str, body: str) -> str:
+    """Put common table expressions before a body, merging with the body's own WITH."""
+    body = body.lstrip()
+    if body.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
+
+
 def with_silver(body: str) -> str:
     """A query over ``silver`` (and ``gold``) derived from the Bronze views."""
-    return f"WITH silver AS ({SILVER_SQL}), gold AS ({GOLD_SQL})\n{body}"
+    return _chain(f"silver AS ({SILVER_SQL}), gold AS ({GOLD_SQL})", body)
 
 
 # --------------------------------------------------------- landing lines
@@ -148,7 +156,7 @@ FROM ({parsed_lines_sql(first_only)}) WHERE aceita{where}"""
 def with_landed(body: str) -> str:
     """A query over ``landed`` (accepted first-delivery rows) and its Silver ``silver``/``gold``."""
     silver = SILVER_SQL.replace("FROM vendas_bronze b", "FROM landed b")
-    return f"WITH landed AS ({accepted_sql()}), silver AS ({silver}), gold AS ({GOLD_SQL})\n{body}"
+    return _chain(f"landed AS ({accepted_sql()}), silver AS ({silver}), gold AS ({GOLD_SQL})", body)
 
 
 def ticket_sql(count: str) -> str:

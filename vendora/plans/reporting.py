@@ -155,6 +155,22 @@ def history_vs_new_overlap(spark: SparkSession, directory: str) -> DataFrame:
     return reports.history_vs_new_overlap(inputs.history, silver_from_inputs(inputs))
 
 
+def daily_revenue_change_by_category(spark: SparkSession, directory: str) -> DataFrame:
+    """Daily revenue per category and its change from the previous calendar day."""
+    return reports.daily_revenue_change_by_category(_silver(spark, directory))
+
+
+def channel_text_variants(spark: SparkSession, directory: str) -> DataFrame:
+    """Raw channel, category and payment spellings that differ only by case, accents or spaces."""
+    return reports.text_variants(Inputs(spark, directory).bronze,
+                                 ["Canal_venda", "Categoria_produto", "Metodo_pagamento"])
+
+
+def customer_monthly_cohorts(spark: SparkSession, directory: str) -> DataFrame:
+    """Monthly customer cohorts by first purchase and their activity in later months."""
+    return reports.customer_monthly_cohorts(_silver(spark, directory))
+
+
 # -------------------------------------------------------------------- checks
 
 
@@ -465,3 +481,33 @@ LEFT JOIN (SELECT data, CAST(sum(total_itens_vendidos) AS BIGINT) AS unidades_go
                   sum(faturamento_total) AS faturamento_gold, CAST(sum(qtd_pedidos) AS BIGINT) AS pedidos_gold
            FROM gold GROUP BY ALL) g ON s.data IS NOT DISTINCT FROM g.data"""
 )
+
+DAILY_REVENUE_CHANGE_BY_CATEGORY_SQL = with_silver(
+    f"""WITH d AS (SELECT data, categoria_produto, {REVENUE} AS faturamento FROM silver
+           WHERE data IS NOT NULL GROUP BY ALL)
+SELECT d.data, d.categoria_produto, d.faturamento, p.faturamento AS faturamento_anterior,
+       d.faturamento - p.faturamento AS variacao
+FROM d LEFT JOIN d p ON p.categoria_produto IS NOT DISTINCT FROM d.categoria_produto AND p.data = d.data - 1"""
+)
+
+_SPELLING = ("trim(regexp_replace(lower(translate({c}, '" + reports._ACCENTED + "', '" + reports._PLAIN
+             + "')), '\\s+', ' ', 'g'))")
+
+CHANNEL_TEXT_VARIANTS_SQL = """WITH long AS (
+  SELECT 'Canal_venda' AS coluna, Canal_venda AS variante FROM vendas_bronze
+  UNION ALL SELECT 'Categoria_produto', Categoria_produto FROM vendas_bronze
+  UNION ALL SELECT 'Metodo_pagamento', Metodo_pagamento FROM vendas_bronze),
+c AS (SELECT coluna, """ + _SPELLING.format(c="variante") + """ AS chave, variante, count(*) AS linhas
+      FROM long WHERE variante IS NOT NULL GROUP BY ALL)
+SELECT coluna, chave, variante, linhas, count(*) OVER (PARTITION BY coluna, chave) AS variantes
+FROM c QUALIFY count(*) OVER (PARTITION BY coluna, chave) > 1"""
+
+CUSTOMER_MONTHLY_COHORTS_SQL = with_silver(
+    """WITH a AS (SELECT DISTINCT id_cliente, CAST(date_trunc('month', data) AS DATE) AS mes FROM silver
+           WHERE data IS NOT NULL AND id_cliente IS NOT NULL),
+f AS (SELECT id_cliente, min(mes) AS coorte FROM a GROUP BY ALL),
+s AS (SELECT coorte, count(*) AS tamanho_coorte FROM f GROUP BY ALL)
+SELECT f.coorte, a.mes, CAST(datediff('month', f.coorte, a.mes) AS INTEGER) AS meses,
+       count(*) AS clientes_ativos, s.tamanho_coorte, count(*) / s.tamanho_coorte AS taxa_ativos
+FROM a JOIN f USING (id_cliente) JOIN s USING (coorte) GROUP BY f.coorte, a.mes, s.tamanho_coorte"""
+)
