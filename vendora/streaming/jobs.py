@@ -1,10 +1,12 @@
 """Streaming jobs over an input folder's landing table.
 
 The folder's ``vendas_entrada.parquet`` is read as a file stream, so the same
-job picks up further landing files put beside it. Each job runs until it has
-caught up (``availableNow``) and returns its result table; its checkpoint and
-layers live in the job's warehouse folder, so running it again resumes from
-the checkpoint and changes nothing.
+job picks up further landing files put beside it. One on-arrival load keeps
+Silver, Gold and the per-date arrival figures current together; each job
+below runs that load until it has caught up (``availableNow``) and returns
+one of its tables. The checkpoint and layers live in one warehouse folder per
+input folder, so running any of the jobs again resumes from the checkpoint
+and only processes files that arrived since.
 """
 
 from __future__ import annotations
@@ -24,7 +26,11 @@ from vendora.streaming.arrivals import (
 from vendora.plans.layers import read_layer
 
 
-def run_arrival_load(spark: SparkSession, directory: str, job: str, warehouse: str | None = None) -> ArrivalStore:
+LOAD_JOB = "on_arrival_load"
+
+
+def run_arrival_load(spark: SparkSession, directory: str, job: str = LOAD_JOB,
+                     warehouse: str | None = None) -> ArrivalStore:
     """Run the on-arrival load over the folder's landing table until caught up."""
     root = warehouse or job_warehouse(spark, directory, job)
     store = ArrivalStore(root)
@@ -37,17 +43,17 @@ def run_arrival_load(spark: SparkSession, directory: str, job: str, warehouse: s
 
 def load_new_files(spark: SparkSession, directory: str, *, warehouse: str | None = None) -> DataFrame:
     """Silver after loading every landing file once, as it arrived."""
-    return run_arrival_load(spark, directory, "load_new_files", warehouse).read_silver(spark)
+    return run_arrival_load(spark, directory, warehouse=warehouse).read_silver(spark)
 
 
 def streaming_daily_kpis(spark: SparkSession, directory: str, *, warehouse: str | None = None) -> DataFrame:
     """Gold kept current from the landing stream, rebuilt for every touched date."""
-    return run_arrival_load(spark, directory, "streaming_daily_kpis", warehouse).read_gold(spark)
+    return run_arrival_load(spark, directory, warehouse=warehouse).read_gold(spark)
 
 
 def streaming_freshness_by_date(spark: SparkSession, directory: str, *, warehouse: str | None = None) -> DataFrame:
     """Per sale date: rows arrived so far and their first and last arrival."""
-    return run_arrival_load(spark, directory, "streaming_freshness_by_date", warehouse).read_freshness(spark)
+    return run_arrival_load(spark, directory, warehouse=warehouse).read_freshness(spark)
 
 
 def arrival_volume_by_hour(spark: SparkSession, directory: str, *, warehouse: str | None = None) -> DataFrame:
