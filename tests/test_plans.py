@@ -53,3 +53,11 @@ def test_unused_lookups_are_pruned(spark):
 def test_no_python_in_plans(spark, name):
     text = _formatted(getattr(reporting, name)(spark, data_dir("sf0.001")))
     assert "Python" not in text and "ArrowEval" not in text and "BatchEval" not in text
+
+
+def test_reload_reads_bronze_through_pushed_part_filters(spark):
+    from vendora.functions.dates import parts_match
+
+    bronze = Inputs(spark, data_dir("sf0.001")).bronze.where(parts_match([dt.date(2024, 1, 10)]))
+    text = _formatted(bronze)
+    assert "PushedFilters" in text and "EqualTo(Mes,1)" in text and "EqualTo(Dia,10)" in text

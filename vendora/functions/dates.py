@@ -119,3 +119,15 @@ def date_param(value: dt.date | str | None) -> Column:
 def date_lit(value: dt.date) -> Column:
     """A date literal built from ISO text, which also holds for years before 1000."""
     return F.lit(value.isoformat()).cast("date")
+
+
+def parts_match(dates: list[dt.date], year: str = "Ano", month: str = "Mes", day: str = "Dia") -> Column:
+    """Rows whose raw parts spell one of ``dates``: exactly the rows whose strict date is in ``dates``.
+
+    Unlike a predicate on the derived date, this one compares bare columns, so
+    it is pushed into the Parquet scan and skips row groups by their statistics.
+    """
+    cond = F.lit(False)
+    for d in sorted(set(dates)):
+        cond = cond | ((F.col(year) == d.year) & (F.col(month) == d.month) & (F.col(day) == d.day))
+    return cond

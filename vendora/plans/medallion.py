@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vendora.functions.dates import date_lit
+from vendora.functions.dates import date_lit, parts_match
 from vendora.operators.cleanse import require_rows, to_silver
 from vendora.operators.kpis import customer_states, gold_daily_kpis
 from vendora.plans.layers import (
@@ -251,7 +251,10 @@ def reload_dates(
     layers = _layers(spark, directory, "reload_dates", warehouse)
     history = write_silver(spark, inputs.history.select(*SILVER_SCHEMA.fieldNames()), layers, database)
     write_gold(spark, gold_daily_kpis(history), layers, database)
-    return reload_silver_dates(spark, silver_from_inputs(inputs), dates, layers, database)
+    # Only Bronze rows whose raw parts spell a reloaded date are read and cleaned.
+    bronze = inputs.bronze.where(parts_match([d for d in dates if d is not None]))
+    new_silver = to_silver(bronze, inputs.states, inputs.products)
+    return reload_silver_dates(spark, new_silver, dates, layers, database)
 
 
 def silver_merge_history(
