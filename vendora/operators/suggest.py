@@ -28,23 +28,38 @@ def name_words(name: Column) -> Column:
 
 
 def training_documents(products: DataFrame, sales: DataFrame) -> DataFrame:
-    """(produto, categoria) documents: the dictionary plus sale lines with a known category."""
+    """Weighted (produto, categoria, peso) documents: the dictionary plus labelled sale lines.
+
+    Sale lines are first reduced to one row per distinct (name, category) with
+    their line count as weight, so the words of a name are split once however
+    many lines carry it.
+    """
     categories = bounded_broadcast(products.select(F.col("categoria").alias("__cat")).distinct())
-    labelled = sales.join(categories, sales["Categoria_produto"] == categories["__cat"], "inner").select(
-        F.col("Produto").alias("produto"), F.col("__cat").alias("categoria")
+    labelled = (
+        sales.join(categories, sales["Categoria_produto"] == categories["__cat"], "inner")
+        .groupBy(F.col("Produto").alias("produto"), F.col("__cat").alias("categoria"))
+        .agg(F.count(F.lit(1)).alias("peso"))
     )
-    return products.select("produto", "categoria").unionByName(labelled)
+    dictionary = products.select("produto", "categoria", F.lit(1).cast("bigint").alias("peso"))
+    return dictionary.unionByName(labelled)
 
 
 def fit(documents: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Per (word, category): log P(word | category) and the category's unseen-word log probability and prior."""
+    """Per (word, category): log P(word | category) and the category's unseen-word log probability and prior.
+
+    ``documents`` holds ``produto``, ``categoria`` and optionally ``peso``, the
+    number of documents the row stands for (1 when absent).
+    """
+    if "peso" not in documents.columns:
+        documents = documents.select("produto", "categoria", F.lit(1).cast("bigint").alias("peso"))
     docs = documents.where(F.col("produto").isNotNull() & F.col("categoria").isNotNull())
-    words = docs.select("categoria", F.explode(name_words(F.col("produto"))).alias("palavra"))
-    counts = words.groupBy("palavra", "categoria").agg(F.count(F.lit(1)).alias("n"))
-    per_cat = words.groupBy("categoria").agg(F.count(F.lit(1)).alias("n_cat"))
-    priors = docs.groupBy("categoria").agg(F.count(F.lit(1)).alias("docs"))
+    words = docs.select("categoria", "peso", F.explode(name_words(F.col("produto"))).alias("palavra"))
+    counts = words.groupBy("palavra", "categoria").agg(F.sum("peso").alias("n"))
+    per_cat = words.groupBy("categoria").agg(F.sum("peso").alias("n_cat"))
+    priors = docs.groupBy("categoria").agg(F.sum("peso").alias("docs"))
     vocab = words.agg(F.count_distinct("palavra").alias("v"))
-    total = docs.agg(F.count(F.lit(1)).alias("total"))
+    total = docs.agg(F.sum("peso").alias("total"))
+    # vocab and total are single-row global figures attached to each category.
     cat = (
         per_cat.join(priors, "categoria")
         .crossJoin(vocab)
