@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendora.functions.dates import date_from_parts, valid_time_text
-from vendora.functions.dates import date_param as _as_date
+from vendora.functions.dates import date_from_parts, date_param, valid_time_text
 from vendora.functions.money import line_revenue
 from vendora.operators.lookup import bounded_broadcast, unique_dictionary
 from vendora.operators.reports import revenue
@@ -26,7 +25,7 @@ def _rows() -> F.Column:
 
 def freshness_yesterday(silver: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """One row: Silver rows dated the day before ``as_of`` (0 when none)."""
-    day = F.date_sub(_as_date(as_of), 1)
+    day = F.date_sub(date_param(as_of), 1)
     return silver.where(F.col("data") == day).agg(_rows().alias("registros_hoje"))
 
 
@@ -58,7 +57,7 @@ def validation_suite(bronze: DataFrame, silver: DataFrame, as_of: dt.date | str
     Silver is scanned once for its three figures; a failing check is reported
     with ``aprovado`` false and never stops the others.
     """
-    day = F.date_sub(_as_date(as_of), 1)
+    day = F.date_sub(date_param(as_of), 1)
     s = silver.agg(
         F.count(F.when(F.col("data") == day, True)).alias("freshness"),
         F.count(F.when(F.col("categoria_produto").isNull(), True)).alias("null_categories"),

@@ -12,8 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendora.functions.dates import date_param as _as_date
-from vendora.functions.dates import month_start
+from vendora.functions.dates import date_param, month_start
 from vendora.functions.money import exact_sum, line_revenue, ratio_half_up
 
 
@@ -32,7 +31,7 @@ def top_products_month(gold: DataFrame, as_of: dt.date | str | None = None, k: i
     bare comparison on ``data`` prunes Gold's date partitions, and sort + limit
     plans as a single top-k.
     """
-    rows = gold.where(F.col("data") >= F.trunc(_as_date(as_of), "month"))
+    rows = gold.where(F.col("data") >= F.trunc(date_param(as_of), "month"))
     agg = rows.groupBy("produto", "categoria_produto").agg(
         F.sum("faturamento_total").alias("receita_total"),
         F.sum("total_itens_vendidos").cast("bigint").alias("unidades_vendidas"),
@@ -54,7 +53,7 @@ def daily_regional_revenue(
     end: dt.date | str = dt.date(2024, 1, 31),
 ) -> DataFrame:
     """Revenue and distinct customers per day and customer region over [start, end]."""
-    rows = silver.where(F.col("data").between(_as_date(start), _as_date(end)))
+    rows = silver.where(F.col("data").between(date_param(start), date_param(end)))
     agg = rows.groupBy("data", "regiao_cliente").agg(
         revenue().alias("faturamento"),
         F.count_distinct("id_cliente").alias("clientes_unicos"),
@@ -65,7 +64,7 @@ def daily_regional_revenue(
 
 
 def _trailing(silver: DataFrame, as_of: dt.date | str | None, days: int) -> DataFrame:
-    return silver.where(F.col("data") >= F.date_sub(_as_date(as_of), days))
+    return silver.where(F.col("data") >= F.date_sub(date_param(as_of), days))
 
 
 def average_ticket_by_channel(
@@ -304,7 +303,7 @@ def approx_ticket_quantiles_by_channel(silver: DataFrame, accuracy: int = 10_000
 def future_dated_rows(silver: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Sale dates later than ``as_of``, with their rows and revenue."""
     return (
-        silver.where(F.col("data") > _as_date(as_of))
+        silver.where(F.col("data") > date_param(as_of))
         .groupBy("data")
         .agg(F.count(F.lit(1)).alias("linhas"), revenue().alias("faturamento"))
     )
