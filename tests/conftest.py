@@ -14,7 +14,11 @@ TABLES = ["vendas_bronze", "vendas_entrada", "silver_historico", "produto_catego
 
 
 def data_dir(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    """Folder of one scale of the test tables; skips the test when that folder is absent."""
+    path = Path(os.environ["TEST_DATA_DIR"]) / scale
+    if not path.is_dir():
+        pytest.skip(f"no test tables at {path}")
+    return str(path)
 
 
 @pytest.fixture(scope="session")

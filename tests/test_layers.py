@@ -110,3 +110,14 @@ def test_register_again_sees_same_rows(spark):
     other = spark.newSession()
     register_table(other, medallion.SILVER_TABLE, f"{root}/silver", SILVER_SCHEMA, ["data"])
     assert other.table(medallion.SILVER_TABLE).count() == n
+
+
+def test_sorted_write_equals_rebalanced_write(spark):
+    d = data_dir("sf0.001")
+    inputs = Inputs(spark, d)
+    a, b = _root(spark), _root(spark)
+    for root, balance in ((a, "rebalance"), (b, "sorted")):
+        medallion.run_medallion(spark, inputs.bronze, inputs.states, inputs.products, medallion.Layers(root),
+                                balance=balance)
+    assert_same_rows(read_layer(spark, f"{b}/silver", SILVER_SCHEMA).collect(),
+                     read_layer(spark, f"{a}/silver", SILVER_SCHEMA).collect())

@@ -88,7 +88,8 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, duck, scale, name, job, sql):
-    result = job(spark, data_dir(scale))
+    directory = data_dir(scale)
+    result = job(spark, directory)
     expected = duck(scale).execute(sql)
     assert result.columns == [d[0] for d in expected.description]
     assert_same_rows(result.collect(), expected.fetchall(), ordered=name in ORDERED)

@@ -34,17 +34,31 @@ def write_layer(
     path: str,
     partition_by: list[str],
     mode: str = "replace",
+    balance: str = "rebalance",
 ) -> None:
     """Write a frame as Snappy Parquet partitioned by ``partition_by``.
 
     ``mode``: 'replace' replaces the whole layer, 'partitions' replaces only
     the partitions present in ``df`` (other partitions are kept, rerunning is
     idempotent), 'append' adds files.
+
+    ``balance``: 'rebalance' shuffles rows on the partition key so that each
+    partition gets well-sized files whatever the input order; 'sorted' skips
+    the shuffle and only sorts within each task, for input that is already
+    clustered by the key (such as daily drops), where moving the data would
+    cost more than it saves.
     """
     writer_modes = {"replace": "overwrite", "partitions": "overwrite", "append": "append"}
     if mode not in writer_modes:
         raise ValueError(f"unknown write mode {mode!r}")
-    balanced = df.hint("rebalance", *partition_by) if partition_by else df
+    if balance not in ("rebalance", "sorted"):
+        raise ValueError(f"unknown balance {balance!r}")
+    if not partition_by:
+        balanced = df
+    elif balance == "rebalance":
+        balanced = df.hint("rebalance", *partition_by)
+    else:
+        balanced = df.sortWithinPartitions(*partition_by)
     writer = balanced.write.mode(writer_modes[mode]).option("compression", "snappy")
     if mode == "partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -63,9 +63,11 @@ def silver_from_inputs(inputs: Inputs, lenient_dates: bool = False) -> DataFrame
     return to_silver(inputs.bronze, inputs.states, inputs.products, lenient_dates=lenient_dates)
 
 
-def write_silver(spark: SparkSession, silver: DataFrame, layers: Layers, database: str | None = None) -> DataFrame:
+def write_silver(
+    spark: SparkSession, silver: DataFrame, layers: Layers, database: str | None = None, balance: str = "rebalance"
+) -> DataFrame:
     """Replace the Silver layer, register it and return it as read from storage."""
-    write_layer(silver, layers.silver, ["data"], mode="replace")
+    write_layer(silver, layers.silver, ["data"], mode="replace", balance=balance)
     register_table(spark, SILVER_TABLE, layers.silver, SILVER_SCHEMA, ["data"], database)
     return read_layer(spark, layers.silver, SILVER_SCHEMA)
 
@@ -95,17 +97,19 @@ def run_medallion(
     database: str | None = None,
     name: str = BRONZE,
     with_customers: bool = True,
+    balance: str = "rebalance",
 ) -> DataFrame:
     """The daily job: guard, cleanse, write Silver, roll up from the written Silver, write Gold.
 
     Gold is built from Silver as read back from storage, so the lineage is cut
     after the Silver write and Bronze is scanned once. An empty Bronze raises
     before any write. Any failure is logged and re-raised. Returns Gold as
-    written.
+    written. ``balance='sorted'`` writes Silver without a shuffle, for Bronze
+    that is already clustered by day (see ``write_layer``).
     """
     try:
         require_rows(bronze, name)
-        silver = write_silver(spark, to_silver(bronze, states, products), layers, database)
+        silver = write_silver(spark, to_silver(bronze, states, products), layers, database, balance)
         gold = write_gold(spark, gold_daily_kpis(silver), layers, database)
         if with_customers:
             write_customers(spark, customer_states(silver), layers, database)
