@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 from vendora.operators import reports
 from vendora.plans import reporting
 from vendora.plans.medallion import silver_from_inputs
-from vendora.plans.reference_sql import with_silver
+from vendora.plans.expected_sql import with_silver
 from vendora.sources.tables import Inputs
 
 

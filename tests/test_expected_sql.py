@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, duck, scale, name, job, sql):
+def test_job_matches_expected_sql(spark, duck, scale, name, job, sql):
     directory = data_dir(scale)
     result = job(spark, directory)
     expected = duck(scale).execute(sql)

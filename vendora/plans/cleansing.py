@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vendora.functions.dates import date_from_parts, date_from_parts_lenient, time_of_day
 from vendora.operators.cleanse import impute_categories, recode_states, require_rows
 from vendora.operators.suggest import suggest_categories
-from vendora.plans.reference_sql import TIME_OK, strict_date
+from vendora.plans.expected_sql import TIME_OK, strict_date
 from vendora.schemas import BRONZE_COLUMNS
 from vendora.sources.tables import BRONZE, Inputs
 
@@ -58,7 +58,7 @@ def category_for_unknown_products(spark: SparkSession, directory: str) -> DataFr
     return suggest_categories(inputs.bronze, inputs.products)
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------------- expected-result SQL (DuckDB dialect)
 
 REQUIRE_NON_EMPTY_SQL = "SELECT * FROM vendas_bronze"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""Expected-result SQL (DuckDB dialect): what each job returns, stated independently.
 
 Each constant reads the input tables registered as views under their own
 names (``vendas_bronze``, ``estado_uf``, ...) and is compared with the Spark

@@ -26,7 +26,7 @@ from vendora.functions.dates import date_from_parts
 from vendora.operators.cleanse import to_silver
 from vendora.plans.layers import ensure_layer, read_layer, write_layer
 from vendora.plans.medallion import Layers, add_columns, silver_from_inputs, write_silver
-from vendora.plans.reference_sql import SILVER_SQL, accepted_sql, parsed_lines_sql, with_landed, with_silver
+from vendora.plans.expected_sql import SILVER_SQL, accepted_sql, parsed_lines_sql, with_landed, with_silver
 from vendora.plans.warehouse import job_warehouse
 from vendora.schemas import BRONZE_COLUMNS, LANDED_BRONZE_SCHEMA, QUARANTINE_SCHEMA
 from vendora.sources import landing
@@ -323,7 +323,7 @@ def evolve_schema_additive(spark: SparkSession, directory: str, *, warehouse: st
     return add_columns(spark, wider, layers)
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------------- expected-result SQL (DuckDB dialect)
 
 INGEST_CSV_FILES_SQL = f"SELECT * EXCLUDE (recebido_em, data) FROM ({accepted_sql(formato='csv')})"
 

@@ -27,7 +27,7 @@ from vendora.plans.layers import (
     register_table,
     write_layer,
 )
-from vendora.plans.reference_sql import with_silver
+from vendora.plans.expected_sql import with_silver
 from vendora.plans.warehouse import job_warehouse
 from vendora.schemas import CUSTOMER_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from vendora.sources.tables import BRONZE, Inputs
@@ -328,7 +328,7 @@ __all__ = [
 ]
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------------- expected-result SQL (DuckDB dialect)
 
 BRONZE_TO_SILVER_SQL = with_silver("SELECT * FROM silver")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendora.operators import kpis, quality, reports
 from vendora.plans.medallion import silver_from_inputs
-from vendora.plans.reference_sql import REVENUE, TIME_OK, strict_date, ticket_sql, with_silver
+from vendora.plans.expected_sql import REVENUE, TIME_OK, strict_date, ticket_sql, with_silver
 from vendora.sources.tables import Inputs
 
 
@@ -259,7 +259,7 @@ def gold_silver_reconciliation(spark: SparkSession, directory: str) -> DataFrame
     return quality.gold_silver_reconciliation(silver, kpis.gold_daily_kpis(silver))
 
 
-# ------------------------------------------- reference SQL (DuckDB dialect)
+# ------------------------------------------- expected-result SQL (DuckDB dialect)
 
 TOP_PRODUCTS_MONTH_SQL = with_silver(
     """SELECT produto, categoria_produto, sum(faturamento_total) AS receita_total,
