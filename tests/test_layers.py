@@ -121,3 +121,15 @@ def test_sorted_write_equals_rebalanced_write(spark):
                                 balance=balance)
     assert_same_rows(read_layer(spark, f"{b}/silver", SILVER_SCHEMA).collect(),
                      read_layer(spark, f"{a}/silver", SILVER_SCHEMA).collect())
+
+
+def test_landing_load_runs_once_and_registers(spark):
+    from vendora.plans import landing
+
+    d = data_dir("sf0.01")
+    root = _root(spark)
+    first = landing.landing_to_bronze(spark, d, warehouse=root).collect()
+    again = landing.landing_to_bronze(spark, d, warehouse=root).collect()
+    assert_same_rows(again, first)
+    assert spark.table(landing.BRONZE_TABLE).count() == len(first)
+    assert spark.table(landing.QUARANTINE_TABLE).count() == landing.LandingStore(root).read_quarantine(spark).count()

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from vendora.functions.dates import date_from_parts
 from vendora.operators.cleanse import to_silver
-from vendora.plans.layers import ensure_layer, read_layer, write_layer
+from vendora.plans.layers import ensure_layer, read_layer, register_table, write_layer
 from vendora.plans.medallion import Layers, add_columns, silver_from_inputs, write_silver
 from vendora.plans.expected_sql import SILVER_SQL, accepted_sql, parsed_lines_sql, with_landed, with_silver
 from vendora.plans.warehouse import job_warehouse
@@ -54,6 +54,10 @@ REGISTRY_SCHEMA = T.StructType(
 )
 
 
+BRONZE_TABLE = "bronze_entrada"
+QUARANTINE_TABLE = "quarentena_entrada"
+
+
 @dataclass(frozen=True)
 class LandingStore:
     """Folders of the landing store (see the module docstring)."""
@@ -86,6 +90,11 @@ class LandingStore:
     def read_registry(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.registry, REGISTRY_SCHEMA)
 
+    def register(self, spark: SparkSession, database: str | None = None) -> None:
+        """Make the loaded rows and the quarantine queryable by name."""
+        register_table(spark, BRONZE_TABLE, self.bronze, STORED_BRONZE_SCHEMA, ["data", "lote"], database)
+        register_table(spark, QUARANTINE_TABLE, self.quarantine, STORED_QUARANTINE_SCHEMA, ["lote"], database)
+
     def next_lote(self, spark: SparkSession) -> int:
         """Number for a new batch load: one more than the last registered load."""
         last = self.read_registry(spark).agg(F.max("lote")).first()[0]
@@ -275,6 +284,7 @@ def landing_to_bronze(spark: SparkSession, directory: str, *, warehouse: str | N
     store = _store(spark, directory, "landing_to_bronze", warehouse)
     store.ensure(spark)
     load_deliveries(spark, Inputs(spark, directory).landing, store, store.next_lote(spark))
+    store.register(spark)
     return store.read_bronze(spark).select(*LANDED_BRONZE_SCHEMA.fieldNames())
 
 
@@ -283,6 +293,7 @@ def malformed_lines_quarantine(spark: SparkSession, directory: str, *, warehouse
     store = _store(spark, directory, "malformed_lines_quarantine", warehouse)
     store.ensure(spark)
     load_deliveries(spark, Inputs(spark, directory).landing, store, store.next_lote(spark))
+    store.register(spark)
     return store.read_quarantine(spark).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
