@@ -85,16 +85,3 @@ def test_redelivery_in_later_batch_is_skipped(spark):
     assert store.read_silver(spark).count() == n
     assert store.read_registry(spark).count() == first.count()
 
-
-def test_delivery_split_across_batches_is_loaded_whole(spark, one_batch):
-    inputs = Inputs(spark, data_dir("sf0.01"))
-    root = _root(spark)
-    lines = inputs.landing
-    # Every delivery's lines are split in two halves that arrive in different batches.
-    lines.where(F.col("num_linha") % 2 == 0).coalesce(1).write.parquet(f"{root}/entrada/parte=0")
-    lines.where(F.col("num_linha") % 2 == 1).coalesce(1).write.parquet(f"{root}/entrada/parte=1")
-    store = ArrivalStore(f"{root}/camadas")
-    _run(spark, inputs, f"{root}/entrada/*", store, f"{root}/ck")
-    assert store.read_registry(spark).select("lote").distinct().count() == 1
-    assert_same_rows(store.read_silver(spark).collect(), one_batch[0])
-    assert_same_rows(store.read_gold(spark).collect(), one_batch[1])

@@ -107,31 +107,19 @@ def load_deliveries(
     """Load the not-yet-loaded files among ``lines`` into the store as load ``lote``.
 
     Within ``lines`` a path is taken at its earliest delivery; a path already
-    in the registry from another load is skipped, except for further lines of
-    the very delivery that was registered (a delivery split across loads),
-    which are loaded with that delivery's header check. Accepted lines go to
-    Bronze and rejected ones to the quarantine, then new paths are registered.
-    Returns the sale dates touched (None for rows without a date), which are
-    the Silver and Gold partitions to rebuild.
+    in the registry from another load is skipped, so running a load again, or
+    a later delivery of the same path, adds nothing. A delivery is the unit of
+    loading: all of its lines are expected in the same batch, as when each
+    delivered file lands as one file. Accepted lines go to Bronze and rejected
+    ones to the quarantine, then the new paths are registered. Returns the sale
+    dates touched (None for rows without a date), which are the Silver and Gold
+    partitions to rebuild.
     """
     store.ensure(spark)
-    registered = (
-        store.read_registry(spark)
-        .where(F.col("lote") != F.lit(lote))
-        .groupBy("arquivo")
-        .agg(F.min(F.struct("recebido_em", "cabecalho_ok")).alias("__reg"))
-    )
-    batch = landing.deliveries(lines)
-    judged = batch.join(registered, "arquivo", "left")
-    is_new = F.col("__reg").isNull() & F.col("primeira")
-    continues = F.col("__reg.recebido_em") == F.col("recebido_em")
-    take = judged.where(is_new | F.coalesce(continues, F.lit(False))).select(
-        "arquivo",
-        "recebido_em",
-        (F.col("cabecalho_ok") | F.coalesce(F.col("__reg.cabecalho_ok"), F.lit(False))).alias("cabecalho_ok"),
-        is_new.alias("__new"),
-    )
-    parsed = landing.parse_lines(lines.join(take.drop("__new"), ["arquivo", "recebido_em"], "inner")).persist()
+    loaded = store.read_registry(spark).where(F.col("lote") != F.lit(lote)).select("arquivo")
+    firsts = landing.deliveries(lines).where("primeira")
+    new = firsts.join(loaded, "arquivo", "left_anti").select("arquivo", "recebido_em", "cabecalho_ok")
+    parsed = landing.parse_lines(lines.join(new, ["arquivo", "recebido_em"], "inner")).persist()
     try:
         rows = landing.accepted_rows(parsed, keep=["recebido_em"]).select(
             "*", date_from_parts("Ano", "Mes", "Dia").alias("data"), F.lit(lote).cast("bigint").alias("lote")
@@ -145,8 +133,7 @@ def load_deliveries(
         touched = [r["data"] for r in rows.select("data").distinct().collect()]
     finally:
         parsed.unpersist()
-    new = take.where("__new").select("arquivo", "recebido_em", "cabecalho_ok", F.lit(lote).cast("bigint").alias("lote"))
-    write_layer(new, store.registry, ["lote"], mode="partitions")
+    write_layer(new.select("*", F.lit(lote).cast("bigint").alias("lote")), store.registry, ["lote"], mode="partitions")
     return touched
 
 
