@@ -46,17 +46,22 @@ def write_layer(
     partition gets well-sized files whatever the input order; 'sorted' skips
     the shuffle and only sorts within each task, for input that is already
     clustered by the key (such as daily drops), where moving the data would
-    cost more than it saves.
+    cost more than it saves; 'per_key' sends each key to one task (one file per
+    partition, written in parallel), for layers whose size per key is bounded,
+    such as rollups whose rows per date are bounded by the catalogue.
     """
     writer_modes = {"replace": "overwrite", "partitions": "overwrite", "append": "append"}
     if mode not in writer_modes:
         raise ValueError(f"unknown write mode {mode!r}")
-    if balance not in ("rebalance", "sorted"):
+    if balance not in ("rebalance", "sorted", "per_key"):
         raise ValueError(f"unknown balance {balance!r}")
     if not partition_by:
         balanced = df
     elif balance == "rebalance":
         balanced = df.hint("rebalance", *partition_by)
+    elif balance == "per_key":
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        balanced = df.repartition(tasks, *partition_by)
     else:
         balanced = df.sortWithinPartitions(*partition_by)
     writer = balanced.write.mode(writer_modes[mode]).option("compression", "snappy")

@@ -73,8 +73,12 @@ def write_silver(
 
 
 def write_gold(spark: SparkSession, gold: DataFrame, layers: Layers, database: str | None = None) -> DataFrame:
-    """Replace the Gold layer, register it and return it as read from storage."""
-    write_layer(gold, layers.gold, ["data"], mode="replace")
+    """Replace the Gold layer, register it and return it as read from storage.
+
+    Gold's rows per date are bounded by categories times products, so each
+    date is written by one task.
+    """
+    write_layer(gold, layers.gold, ["data"], mode="replace", balance="per_key")
     register_table(spark, GOLD_TABLE, layers.gold, GOLD_SCHEMA, ["data"], database)
     return read_layer(spark, layers.gold, GOLD_SCHEMA)
 
@@ -145,7 +149,7 @@ def reload_silver_dates(
 
     silver = read_layer(spark, layers.silver, SILVER_SCHEMA)
     gold = gold_daily_kpis(silver.where(date_literals(wanted)))
-    write_layer(gold, layers.gold, ["data"], mode="partitions")
+    write_layer(gold, layers.gold, ["data"], mode="partitions", balance="per_key")
     gold_dates = {r["data"] for r in read_layer(spark, layers.gold, GOLD_SCHEMA)
                   .where(date_literals(wanted)).select("data").distinct().collect()}
     clear_partitions(spark, gold_table, "data", [d for d in wanted if d not in loaded and d in gold_dates], GOLD_SCHEMA)

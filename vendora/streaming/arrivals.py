@@ -121,8 +121,8 @@ def rebuild_dates(
     bronze = store.read_bronze(spark).where(date_literals(dates))
     write_layer(to_silver(bronze.select(*BRONZE_COLUMNS), states, products), store.silver, ["data"], "partitions")
     silver = store.read_silver(spark).where(date_literals(dates))
-    write_layer(gold_daily_kpis(silver), store.gold, ["data"], "partitions")
-    write_layer(freshness_by_date(bronze), store.freshness, ["data"], "partitions")
+    write_layer(gold_daily_kpis(silver), store.gold, ["data"], "partitions", balance="per_key")
+    write_layer(freshness_by_date(bronze), store.freshness, ["data"], "partitions", balance="per_key")
 
 
 def batch_loader(
