@@ -77,8 +77,9 @@ def with_delivery(lines: DataFrame, only_first: bool = True) -> DataFrame:
 
 
 def _unquote(raw: Column) -> Column:
+    inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
     return (
-        F.when(raw.startswith('"'), F.regexp_replace(F.regexp_replace(raw, r'^"|"$', ""), '""', '"'))
+        F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
         .when(raw == "", F.lit(None).cast("string"))
         .otherwise(raw)
     )
@@ -111,11 +112,15 @@ def parse_lines(lines: DataFrame, extra_json: list[tuple[str, T.DataType]] | Non
     text = F.col("conteudo")
 
     csv_ok = F.coalesce(text.rlike(CSV_LINE_PATTERN), F.lit(False))
-    odd_quotes = (F.length(text) - F.length(F.regexp_replace(text, '"', ""))) % 2 == 1
+    odd_quotes = (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
     json_ok = F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}")
     accepted = F.when(is_csv, F.col("cabecalho_ok") & csv_ok).otherwise(F.coalesce(json_ok, F.lit(False)))
+    # The verdict is computed once per line and then referenced by column.
+    judged = data_lines.select(
+        "arquivo", "formato", "recebido_em", "num_linha", "conteudo", "cabecalho_ok", accepted.alias("aceita")
+    )
     reason = (
-        F.when(accepted, F.lit(None).cast("string"))
+        F.when(F.col("aceita"), F.lit(None).cast("string"))
         .when(is_csv & ~F.col("cabecalho_ok"), F.lit(BAD_HEADER))
         .when(is_csv & odd_quotes, F.lit(UNCLOSED_QUOTE))
         .when(is_csv, F.lit(FIELD_COUNT))
@@ -127,16 +132,16 @@ def parse_lines(lines: DataFrame, extra_json: list[tuple[str, T.DataType]] | Non
     json_schema = T.StructType(
         [T.StructField(n, T.VariantType() if isinstance(t, T.StringType) else t) for n, t in json_fields]
     )
-    staged = data_lines.select(
+    staged = judged.select(
         "arquivo",
         "formato",
         "recebido_em",
         "num_linha",
         "conteudo",
-        accepted.alias("aceita"),
+        "aceita",
         reason.alias("motivo"),
-        F.when(is_csv & accepted, F.regexp_extract_all(text, F.lit(CSV_FIELD_PATTERN), 1)).alias("__tokens"),
-        F.when(~is_csv & accepted, F.from_json(text, json_schema)).alias("__json"),
+        F.when(is_csv & F.col("aceita"), F.regexp_extract_all(text, F.lit(CSV_FIELD_PATTERN), 1)).alias("__tokens"),
+        F.when(~is_csv & F.col("aceita"), F.from_json(text, json_schema)).alias("__json"),
     )
     values = [
         F.when(is_csv, _csv_value(F.col("__tokens"), i + 1, dtype))
