@@ -18,6 +18,7 @@ from vendora.operators.cleanse import (
     to_silver,
 )
 from vendora.operators.kpis import gold_daily_kpis
+from tests.conftest import assert_same_rows
 from vendora.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_CONTRACT
 
 STATES = [("São Paulo", "SP", "Sudeste"), ("Pará", "PA", "Norte"), ("Mato Grosso", "MT", "Centro-Oeste"),
@@ -59,7 +60,7 @@ def test_silver_edge_rows(spark, dicts):
     assert silver.columns == SILVER_COLUMNS
     got = silver.select("id_venda", "data", F.date_format("horario", "yyyy-MM-dd HH:mm:ss").alias("h"),
                         "categoria_produto", "uf_cliente", "quantidade").collect()
-    assert [tuple(r) for r in got] == [
+    assert_same_rows(got, [
         (1, dt.date(2024, 1, 5), "1970-01-01 13:45:10", "Eletrônicos", "SP", 2),
         (1, dt.date(2024, 1, 5), "1970-01-01 13:45:10", "Eletrônicos", "SP", 1),
         (2, dt.date(2024, 1, 5), "1970-01-01 00:00:00", "Outros", "PA", 1),
@@ -69,7 +70,7 @@ def test_silver_edge_rows(spark, dicts):
         (6, None, None, "Eletrônicos", None, 1),
         (None, dt.date(2024, 1, 6), "1970-01-01 08:00:00", "Eletrodomésticos", "MT", -1),
         (7, dt.date(2024, 1, 8), "1970-01-01 10:00:00", "Eletrônicos", None, None),
-    ]
+    ])
 
 
 def test_lenient_dates(spark):
@@ -107,7 +108,7 @@ def test_recode_is_exact_and_erases_on_second_pass(spark, dicts):
     df = spark.createDataFrame([("São Paulo",), ("Sao Paulo",), ("são paulo",), ("SP",), (None,), ("São Paulo ",)],
                                "uf string")
     once = recode_states(df, states, column="uf")
-    assert [r.uf for r in once.collect()] == ["SP", None, None, None, None, None]
+    assert sorted(r.uf or "" for r in once.collect()) == ["", "", "", "", "", "SP"]
     assert [r.uf for r in recode_states(once, states, column="uf").collect()] == [None] * 6
 
 
@@ -123,8 +124,9 @@ def test_impute_keeps_existing_and_is_idempotent(spark, dicts):
     df = spark.createDataFrame([("Notebook", None), ("Notebook", ""), ("Notebook", "Outros"), ("notebook", None),
                                 ("Drone", None), (None, None)], "p string, c string")
     once = impute_categories(df, products, product="p", category="c")
-    assert [r.c for r in once.collect()] == ["Eletrônicos", "", "Outros", None, None, None]
-    assert once.collect() == impute_categories(once, products, product="p", category="c").collect()
+    assert_same_rows(once.collect(), [("Notebook", "Eletrônicos"), ("Notebook", ""), ("Notebook", "Outros"),
+                                      ("notebook", None), ("Drone", None), (None, None)])
+    assert_same_rows(impute_categories(once, products, product="p", category="c").collect(), once.collect())
 
 
 def test_gold_edge_rows(spark, dicts):

@@ -61,3 +61,13 @@ def test_reload_reads_bronze_through_pushed_part_filters(spark):
     bronze = Inputs(spark, data_dir("sf0.001")).bronze.where(parts_match([dt.date(2024, 1, 10)]))
     text = _formatted(bronze)
     assert "PushedFilters" in text and "EqualTo(Mes,1)" in text and "EqualTo(Dia,10)" in text
+
+
+def test_forced_broadcast_only_after_a_bounded_count(spark):
+    from vendora.operators.lookup import lookup
+
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    small = lookup(inputs.bronze, inputs.states, "UF_cliente", "estado", ["uf"], max_rows=100)
+    assert "broadcast" in _formatted(small).lower()
+    too_small_bound = lookup(inputs.bronze, inputs.states, "UF_cliente", "estado", ["uf"], max_rows=5)
+    assert too_small_bound.count() == inputs.bronze.count()

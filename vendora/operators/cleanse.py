@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendora.functions.dates import date_from_parts, date_from_parts_lenient, time_of_day
-from vendora.operators.lookup import lookup
+from vendora.operators.lookup import lookup, unique_dictionary
 from vendora.schemas import SILVER_COLUMNS, SILVER_CONTRACT
 
 log = logging.getLogger(__name__)
@@ -105,24 +105,29 @@ def to_silver(
 
     One output row per input row. ``data`` is the strict date of Ano, Mes and
     Dia (or the permissive reading when ``lenient_dates``), ``horario`` the
-    parsed time of day, ``uf_cliente`` the recoded state and
-    ``categoria_produto`` the imputed category; the other columns are copied
-    under their lower-case names, narrowed to int where the contract says so.
-    ``extra`` lists further Bronze columns to carry, lower-cased, after the 19.
+    parsed time of day, ``uf_cliente`` the recoded state (as
+    ``recode_states``) and ``categoria_produto`` the imputed category (as
+    ``impute_categories``); the other columns are copied under their
+    lower-case names, narrowed to int where the contract says so. ``extra``
+    lists further Bronze columns to carry, lower-cased, after the 19. Both
+    lookups are joined first and every column is produced by one projection.
     """
-    make_date = date_from_parts_lenient if lenient_dates else date_from_parts
-    with_dates = bronze.select(
-        *[F.col(c) for c in bronze.columns],
-        make_date("Ano", "Mes", "Dia").alias("__data"),
-        time_of_day("Horario").alias("__horario"),
-    )
-    cleaned = with_dates.transform(recode_states, states).transform(impute_categories, products)
-    typed = {dst: F.col(src).try_cast(typ).alias(dst) for src, dst, typ in SILVER_CONTRACT}
     missing = [src for src, _, _ in SILVER_CONTRACT if src not in bronze.columns]
     if missing:
         raise ContractError(f"missing source columns: {', '.join(missing)}")
-    typed["data"] = F.col("__data").alias("data")
-    typed["horario"] = F.col("__horario").alias("horario")
+    make_date = date_from_parts_lenient if lenient_dates else date_from_parts
+    st = unique_dictionary(states, "estado", ["uf"], "__uf_")
+    pc = unique_dictionary(products, "produto", ["categoria"], "__pc_")
+    joined = bronze.join(st, bronze["UF_cliente"] == st["__uf_estado"], "left").join(
+        pc, bronze["Produto"] == pc["__pc_produto"], "left"
+    )
+    typed = {dst: F.col(src).try_cast(typ).alias(dst) for src, dst, typ in SILVER_CONTRACT}
+    typed["data"] = make_date("Ano", "Mes", "Dia").alias("data")
+    typed["horario"] = time_of_day("Horario").alias("horario")
+    typed["uf_cliente"] = F.col("__uf_uf").alias("uf_cliente")
+    typed["categoria_produto"] = F.coalesce(F.col("Categoria_produto"), F.col("__pc_categoria")).alias(
+        "categoria_produto"
+    )
     out = [typed[c] for c in SILVER_COLUMNS]
     out += [F.col(c).alias(c.lower()) for c in (extra or [])]
-    return cleaned.select(*out)
+    return joined.select(*out)

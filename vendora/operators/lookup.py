@@ -1,12 +1,19 @@
-"""Dictionary lookups as joins, broadcast only behind a checked size."""
+"""Dictionary lookups as joins, broadcast only behind a checked size.
+
+By default the broadcast decision is Spark's: the planner broadcasts a side
+only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``,
+and adaptive execution checks the real size again at run time; anything
+larger takes a shuffled join. Callers that want a hard guarantee pass
+``max_rows``: the dictionary is then broadcast only after a bounded count
+proves it has at most that many rows.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dictionaries up to this many rows are broadcast to every task; larger ones
-# take a shuffled join instead.
+# A typical bound for dictionaries that are broadcast on a proven row count.
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -40,13 +47,17 @@ def lookup(
     key: str,
     values: list[str],
     prefix: str = "__lk_",
-    max_rows: int = MAX_BROADCAST_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Left join ``df`` to a dictionary on exact key equality.
 
     Adds ``prefix + value`` columns, NULL when the key is NULL or unknown. Every
     row of ``df`` is kept exactly once because the dictionary is made unique on
-    its key first.
+    its key first; being unique, it is also dropped from the plan by Catalyst
+    when no looked-up column is used. See the module docstring for
+    ``max_rows``.
     """
-    d = bounded_broadcast(unique_dictionary(dictionary, key, values, prefix), max_rows)
+    d = unique_dictionary(dictionary, key, values, prefix)
+    if max_rows is not None:
+        d = bounded_broadcast(d, max_rows)
     return df.join(d, df[left_key] == d[prefix + key], "left").drop(prefix + key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vendora.functions.dates import date_from_parts, date_param, valid_time_text
 from vendora.functions.money import line_revenue
-from vendora.operators.lookup import bounded_broadcast, unique_dictionary
+from vendora.operators.lookup import unique_dictionary
 from vendora.operators.reports import revenue
 from vendora.schemas import BRONZE_COLUMNS
 
@@ -106,7 +106,7 @@ def invalid_times_report(bronze: DataFrame) -> DataFrame:
 
 def unknown_products_report(bronze: DataFrame, products: DataFrame) -> DataFrame:
     """Product names absent from the dictionary (exact match), which imputation cannot fill."""
-    known = bounded_broadcast(unique_dictionary(products, "produto", [], "__k_"))
+    known = unique_dictionary(products, "produto", [], "__k_")
     unknown = bronze.where(F.col("Produto").isNotNull()).join(
         known, F.col("Produto") == known["__k_produto"], "left_anti"
     )
@@ -119,7 +119,7 @@ def unknown_products_report(bronze: DataFrame, products: DataFrame) -> DataFrame
 
 def unmapped_state_values(bronze: DataFrame, states: DataFrame) -> DataFrame:
     """Raw state values the recode cannot map (NULL included), with rows and customers."""
-    known = bounded_broadcast(unique_dictionary(states, "estado", [], "__k_"))
+    known = unique_dictionary(states, "estado", [], "__k_")
     unknown = bronze.join(known, F.col("UF_cliente") == known["__k_estado"], "left_anti")
     return unknown.groupBy(F.col("UF_cliente").alias("uf_origem")).agg(
         _rows().alias("linhas"), F.count_distinct("ID_cliente").alias("clientes")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendora.operators.lookup import bounded_broadcast, unique_dictionary
+from vendora.operators.lookup import unique_dictionary
 
 
 def name_words(name: Column) -> Column:
@@ -34,7 +34,7 @@ def training_documents(products: DataFrame, sales: DataFrame) -> DataFrame:
     their line count as weight, so the words of a name are split once however
     many lines carry it.
     """
-    categories = bounded_broadcast(products.select(F.col("categoria").alias("__cat")).distinct())
+    categories = products.select(F.col("categoria").alias("__cat")).distinct()
     labelled = (
         sales.join(categories, sales["Categoria_produto"] == categories["__cat"], "inner")
         .groupBy(F.col("Produto").alias("produto"), F.col("__cat").alias("categoria"))
@@ -111,7 +111,7 @@ def predict(names: DataFrame, model: DataFrame) -> DataFrame:
 
 def suggest_categories(sales: DataFrame, products: DataFrame) -> DataFrame:
     """For each sold product name missing from the dictionary: lines and a suggested category."""
-    known = bounded_broadcast(unique_dictionary(products, "produto", [], "__k_"))
+    known = unique_dictionary(products, "produto", [], "__k_")
     unknown = (
         sales.where(F.col("Produto").isNotNull())
         .join(known, sales["Produto"] == known["__k_produto"], "left_anti")
