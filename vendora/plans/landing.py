@@ -111,14 +111,15 @@ def load_deliveries(
     a later delivery of the same path, adds nothing. A delivery is the unit of
     loading: all of its lines are expected in the same batch, as when each
     delivered file lands as one file. Accepted lines go to Bronze and rejected
-    ones to the quarantine, then the new paths are registered. Returns the sale
+    ones to the quarantine, then the new paths are registered (last, so that
+    a load that fails before it is replayed in full). Returns the sale
     dates touched (None for rows without a date), which are the Silver and Gold
     partitions to rebuild.
     """
     store.ensure(spark)
     loaded = store.read_registry(spark).where(F.col("lote") != F.lit(lote)).select("arquivo")
     firsts = landing.deliveries(lines).where("primeira")
-    new = firsts.join(loaded, "arquivo", "left_anti").select("arquivo", "recebido_em", "cabecalho_ok")
+    new = firsts.join(loaded, "arquivo", "left_anti").select("arquivo", "recebido_em", "cabecalho_ok").persist()
     parsed = landing.parse_lines(lines.join(new, ["arquivo", "recebido_em"], "inner")).persist()
     try:
         rows = landing.accepted_rows(parsed, keep=["recebido_em"]).select(
@@ -131,9 +132,11 @@ def load_deliveries(
         write_layer(rejected, store.quarantine, ["lote"], mode="partitions")
         # One value per sale date: bounded by the calendar, not by the data volume.
         touched = [r["data"] for r in rows.select("data").distinct().collect()]
+        write_layer(new.select("*", F.lit(lote).cast("bigint").alias("lote")), store.registry, ["lote"],
+                    mode="partitions")
     finally:
         parsed.unpersist()
-    write_layer(new.select("*", F.lit(lote).cast("bigint").alias("lote")), store.registry, ["lote"], mode="partitions")
+        new.unpersist()
     return touched
 
 
@@ -152,18 +155,13 @@ def file_quality(lines: DataFrame) -> DataFrame:
     """Per delivery: lines, data lines, accepted and rejected lines, and whether it is a repeat."""
     d = landing.deliveries(lines)
     keys = ["arquivo", "recebido_em"]
-    is_header = (F.col("formato") == "csv") & (F.col("num_linha") == 0)
-    counts = lines.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("linhas"), F.count(F.when(~is_header, True)).alias("linhas_dados")
-    )
     parsed = landing.parse_lines(lines.join(d.select(*keys, "cabecalho_ok"), keys))
     verdicts = parsed.groupBy(*keys).agg(
         F.count(F.when(F.col("aceita"), True)).alias("aceitas"),
         F.count(F.when(~F.col("aceita"), True)).alias("rejeitadas"),
     )
     return (
-        d.join(counts, keys)
-        .join(verdicts, keys, "left")
+        d.join(verdicts, keys, "left")
         .select(
             "arquivo",
             "recebido_em",

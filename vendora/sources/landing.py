@@ -46,21 +46,27 @@ def deliveries(lines: DataFrame) -> DataFrame:
     """One row per delivery (arquivo, recebido_em) with its format, header check and order.
 
     ``cabecalho_ok`` is true when the delivery's line 0 is the CSV header;
-    ``primeira`` is true for the earliest delivery of each path. Both steps are
-    aggregations with map-side combine, so a file with a huge number of lines
-    only costs one partial row per task.
+    ``primeira`` is true for the earliest delivery of each path; ``linhas``
+    counts its lines and ``linhas_dados`` those other than a CSV header. The
+    lines are aggregated once, with map-side combine, so a file with a huge
+    number of lines only costs one partial row per task.
     """
+    is_header = (F.col("formato") == "csv") & (F.col("num_linha") == 0)
     per_delivery = lines.groupBy("arquivo", "recebido_em").agg(
         F.min("formato").alias("formato"),
         F.max(F.when(F.col("num_linha") == 0, F.col("conteudo") == F.lit(CSV_HEADER))).alias("__header"),
+        F.count(F.lit(1)).alias("linhas"),
+        F.count(F.when(~is_header, True)).alias("linhas_dados"),
     )
-    first = lines.groupBy("arquivo").agg(F.min("recebido_em").alias("__first"))
+    first = per_delivery.groupBy("arquivo").agg(F.min("recebido_em").alias("__first"))
     return per_delivery.join(first, "arquivo").select(
         "arquivo",
         "recebido_em",
         "formato",
         F.coalesce(F.col("__header"), F.lit(False)).alias("cabecalho_ok"),
         (F.col("recebido_em") == F.col("__first")).alias("primeira"),
+        "linhas",
+        "linhas_dados",
     )
 
 
@@ -70,7 +76,7 @@ def with_delivery(lines: DataFrame, only_first: bool = True) -> DataFrame:
     With ``only_first`` only the lines of each path's first delivery are kept,
     which is how a file is loaded exactly once.
     """
-    d = deliveries(lines).drop("formato")
+    d = deliveries(lines).select("arquivo", "recebido_em", "cabecalho_ok", "primeira")
     if only_first:
         d = d.where("primeira")
     return lines.join(d, ["arquivo", "recebido_em"], "inner")
