@@ -82,6 +82,7 @@ CASES = [
      reporting.DAILY_REVENUE_CHANGE_BY_CATEGORY_SQL),
     ("channel_text_variants", reporting.channel_text_variants, reporting.CHANNEL_TEXT_VARIANTS_SQL),
     ("customer_monthly_cohorts", reporting.customer_monthly_cohorts, reporting.CUSTOMER_MONTHLY_COHORTS_SQL),
+    ("late_arrivals_by_date", landing.late_arrivals_by_date, landing.LATE_ARRIVALS_BY_DATE_SQL),
 ]
 
 

@@ -240,6 +240,27 @@ def freshness_by_date(rows: DataFrame) -> DataFrame:
     )
 
 
+def late_arrivals(rows: DataFrame) -> DataFrame:
+    """Per sale date: rows that arrived after the date's first delivery, which forced a rebuild.
+
+    ``rows`` are accepted landing rows with ``data`` and ``recebido_em``. Only
+    dates with at least one late row are listed. Rows are first reduced to one
+    row per (date, delivery), so no date's rows are ever gathered in one task.
+    """
+    per_delivery = (
+        rows.where(F.col("data").isNotNull())
+        .groupBy("data", "arquivo", "recebido_em")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    first = per_delivery.groupBy("data").agg(F.min("recebido_em").alias("primeira_chegada"))
+    late = per_delivery.join(first, "data").where(F.col("recebido_em") > F.col("primeira_chegada"))
+    return late.groupBy("data", "primeira_chegada").agg(
+        F.sum("__n").cast("bigint").alias("linhas_tardias"),
+        F.count(F.lit(1)).alias("entregas_tardias"),
+        F.max("recebido_em").alias("ultima_chegada"),
+    )
+
+
 # ------------------------------------------------------- jobs over a folder
 
 
@@ -302,6 +323,11 @@ def dates_touched_by_arrivals(spark: SparkSession, directory: str) -> DataFrame:
     return dates_touched(Inputs(spark, directory).landing)
 
 
+def late_arrivals_by_date(spark: SparkSession, directory: str) -> DataFrame:
+    """Per sale date, the rows delivered after the date's first delivery (first deliveries only)."""
+    return late_arrivals(first_delivery_rows(Inputs(spark, directory).landing))
+
+
 def evolve_schema_additive(spark: SparkSession, directory: str, *, warehouse: str | None = None) -> DataFrame:
     """Widen Silver with the coupon field carried by JSON landing lines.
 
@@ -375,3 +401,10 @@ STREAMING_DAILY_KPIS_SQL = with_landed("SELECT * FROM gold")
 ARRIVAL_VOLUME_BY_HOUR_SQL = """SELECT time_bucket(INTERVAL 1 HOUR, recebido_em) AS janela_inicio,
        count(DISTINCT (arquivo, recebido_em)) AS entregas, count(DISTINCT arquivo) AS arquivos, count(*) AS linhas
 FROM vendas_entrada GROUP BY ALL"""
+
+LATE_ARRIVALS_BY_DATE_SQL = f"""WITH a AS ({accepted_sql()}),
+f AS (SELECT data, min(recebido_em) AS primeira_chegada FROM a WHERE data IS NOT NULL GROUP BY data)
+SELECT a.data, f.primeira_chegada, count(*) AS linhas_tardias,
+       count(DISTINCT (a.arquivo, a.recebido_em)) AS entregas_tardias, max(a.recebido_em) AS ultima_chegada
+FROM a JOIN f USING (data) WHERE a.recebido_em > f.primeira_chegada
+GROUP BY a.data, f.primeira_chegada"""
