@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.llm import repeats, simhash
+from vendora.llm import adaptive_rules, boilerplate, repeats, sharding, simhash
 from vendora.sources.tables import read_table
 
 
@@ -18,3 +18,34 @@ def near_duplicate_groups(spark: SparkSession, directory: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are linked by at most 4 differing bits."""
     groups = simhash.near_duplicates(read_table(spark, directory, "documents"), shingle_words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def balanced_shards(spark: SparkSession, directory: str) -> DataFrame:
+    """Deal all documents into 40 shards of nearly equal bytes, equal texts together."""
+    dealt = sharding.assign_shards(read_table(spark, directory, "documents"), shards=40)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def adaptive_quality_rules(spark: SparkSession, directory: str) -> DataFrame:
+    """Judge every document by limits that follow its language and source."""
+    judged = adaptive_rules.judge_documents(read_table(spark, directory, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def pages_without_boilerplate(spark: SparkSession, directory: str) -> DataFrame:
+    """The text of every web page without the lines that its site repeats on over a tenth of its pages."""
+    pages = read_table(spark, directory, "pages").select(
+        "page_id", boilerplate.url_host(F.col("url")).alias("host"), boilerplate.html_lines(F.col("html")).alias("lines")
+    )
+    cleaned = boilerplate.drop_boilerplate_lines(pages, F.col("host"), F.col("lines"), max_ratio=0.1, min_pages=3)
+    return cleaned.select(
+        "page_id",
+        "host",
+        F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size("kept_lines")).cast("long").alias("n_dropped"),
+        boilerplate.unescape(F.array_join("kept_lines", "\n")).alias("text"),
+    )

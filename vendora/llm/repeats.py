@@ -102,7 +102,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 def _positions(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The lists of column ``at``: text and position of each entry."""
     lists = batch.column("at")
-    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    sizes = np.diff(lists.offsets.to_numpy())  # a NULL list is empty
     return np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
 
 

@@ -24,8 +24,7 @@ _powers = np.ones((2, 1), np.uint64)
 
 def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Parts of a batch whose texts hold about ``most`` bytes; a longer text comes alone."""
-    sizes = batch.column(column).cast(pa.large_binary()).fill_null(b"")
-    ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset : sizes.offset + len(sizes) + 1]
+    _, ends = flat_bytes(batch.column(column))
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + most, "right")) - 1)
@@ -48,7 +47,7 @@ class Words:
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts on end, and where each text begins; NULL counts as empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    texts = texts.cast(pa.large_binary())  # a NULL takes no bytes
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if offsets[-1] == offsets[0]:
         return np.empty(0, np.uint8), offsets - offsets[0]
