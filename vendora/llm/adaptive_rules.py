@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SYMBOLS = "#*$%&|<>"
 SPACE = r"[\x20\x09-\x0D]"
 #: Measures held against a limit, with the least distance from the median that can fail.
-SHARES = {"symbol_share": 0.05, "capital_share": 0.15, "repeat_share": 0.1, "dup_line_share": 0.2}
+SHARES = {"symbol_share": 0.05, "capital_share": 0.15, "repeat_share": 0.35, "dup_line_share": 0.4}
 #: Groups with fewer documents use the limits of their language.
 LEAST_ROWS = 200
 
