@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.llm import adaptive_rules, boilerplate, repeats, sharding, simhash
+from vendora.llm import adaptive_rules, boilerplate, bpe, line_quality, repeats, sharding, simhash
 from vendora.sources.tables import read_table
 
 
@@ -49,3 +51,42 @@ def pages_without_boilerplate(spark: SparkSession, directory: str) -> DataFrame:
         (F.size("lines") - F.size("kept_lines")).cast("long").alias("n_dropped"),
         boilerplate.unescape(F.array_join("kept_lines", "\n")).alias("text"),
     )
+
+
+def encoded_texts(spark: SparkSession, directory: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token count and digests of every document encoded and decoded again with a word-level BPE vocabulary."""
+    texts = read_table(spark, directory, "documents").select("doc_id", "text")
+    coded = bpe.encode_texts(texts, tokenizer_file or default_tokenizer())
+    return coded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def default_tokenizer() -> str:
+    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def _id_remainder(parts: int) -> Column:
+    """Splits documents for held-out tests: the CRC32 of the id as text, modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, directory: str) -> line_quality.LineChain:
+    """The line model learned from the labelled documents outside the held-out third."""
+    return line_quality.train(docs, read_table(spark, directory, "labels"), learn_from=_id_remainder(3) != 1)
+
+
+def document_quality(spark: SparkSession, directory: str) -> DataFrame:
+    """Quality score of every document."""
+    docs = read_table(spark, directory, "documents").select("doc_id", "text")
+    scored = line_quality.with_quality(docs, quality_model(spark, docs, directory))
+    return scored.select(
+        "doc_id",
+        (_id_remainder(3) == 1).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
+    )
