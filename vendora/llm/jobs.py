@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.llm import adaptive_rules, boilerplate, bpe, line_quality, repeats, sharding, simhash
+from vendora.llm import adaptive_rules, boilerplate, bpe, line_quality, repeats, sharding, simhash, suffix_tree
 from vendora.sources.tables import read_table
 
 
@@ -90,3 +90,10 @@ def document_quality(spark: SparkSession, directory: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def language_model_scores(spark: SparkSession, directory: str) -> DataFrame:
+    """Score every document with a suffix tree learned from the nine tenths that are not held out."""
+    docs = read_table(spark, directory, "documents")
+    scored = suffix_tree.score_texts(docs, learn_from=_id_remainder(10) != 0)
+    return scored.withColumn("held_out", _id_remainder(10) == 0)

@@ -90,7 +90,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes of values[start:end], from one running sum over all values."""
     power, inverse = _powers_to(len(values))
     total = np.zeros(len(values) + 1, np.uint64)
@@ -100,10 +100,10 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes."""
-    return _range_hashes(words.data.astype(np.uint64) + np.uint64(1), words.starts, words.ends)
+    return range_hashes(words.data.astype(np.uint64) + np.uint64(1), words.starts, words.ends)
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hashes of every run of ``length`` consecutive words, by the run's first word."""
     starts = np.arange(max(0, len(hashes) - length + 1))
-    return _range_hashes(hashes, starts, starts + length)
+    return range_hashes(hashes, starts, starts + length)
