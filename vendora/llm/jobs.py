@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.llm import adaptive_rules, boilerplate, bpe, line_quality, repeats, sharding, simhash, suffix_tree
+from vendora.llm import adaptive_rules, boilerplate, bpe, leaks, licences, line_quality, repeats, sharding, simhash, suffix_tree
 from vendora.sources.tables import read_table
 
 
@@ -97,3 +97,17 @@ def language_model_scores(spark: SparkSession, directory: str) -> DataFrame:
     docs = read_table(spark, directory, "documents")
     scored = suffix_tree.score_texts(docs, learn_from=_id_remainder(10) != 0)
     return scored.withColumn("held_out", _id_remainder(10) == 0)
+
+
+def benchmark_leaks(spark: SparkSession, directory: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item: one row per pair."""
+    docs = read_table(spark, directory, "documents").select("doc_id", "text")
+    found = leaks.with_leaks(docs, read_table(spark, directory, "benchmark"))
+    found = found.select("doc_id", F.explode("leaks").alias("leak"))
+    return found.select("doc_id", F.col("leak.item_id").cast("long").alias("item_id"), "leak.score", "leak.overlap")
+
+
+def document_licences(spark: SparkSession, directory: str) -> DataFrame:
+    """Every licence that a document declares: one row per declaration."""
+    found = licences.with_licences(read_table(spark, directory, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.inline("licences"))

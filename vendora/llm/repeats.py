@@ -81,6 +81,11 @@ def anchor_positions(words: Words, hashes: np.ndarray, window: int) -> tuple[np.
     chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), stretch, np.maximum) == runs)
     text = words.text_of_word()
     chosen = chosen[(text[chosen] == text[chosen + run - 1]) & (np.diff(words.first)[text[chosen]] >= window)]
+    # One word over and over gives the same anchor at every place: one in each stretch is enough, and the last.
+    follows = np.append(False, (np.diff(chosen) == 1) & (runs[chosen[1:]] == runs[chosen[:-1]]))
+    place = np.arange(len(chosen))
+    spare = (place - np.maximum.accumulate(np.where(follows, 0, place))) % stretch > 0
+    chosen = chosen[~(spare & np.append(follows[1:], False))]
     return chosen, runs[chosen]
 
 
