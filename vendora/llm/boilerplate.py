@@ -11,7 +11,7 @@ MARKUP = r"(?s)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<[^>]*
 
 def html_lines(html: Column) -> Column:
     """The pieces of text between a page's tags, without surrounding white space or empty pieces."""
-    return F.array_remove(F.transform(F.split(html, MARKUP), lambda piece: F.trim(F.lit(" \t\r\n"), piece)), "")
+    return F.array_remove(F.transform(F.split(html, MARKUP), lambda piece: F.trim(piece, F.lit(" \t\r\n"))), "")
 
 
 def unescape(text: Column) -> Column:
