@@ -68,6 +68,23 @@ def test_json_rules(spark):
     assert got[("c.json", 2)].motivo == landing.BAD_JSON
 
 
+def test_only_one_whole_json_object_is_a_line(spark):
+    bad = ['{"ID_venda":1}{"ID_venda":2}', '{"ID_venda":1} lixo }', '{"ID_venda":1}}', "{'ID_venda':1}",
+           '{"ID_venda":1}],[{"ID_venda":2}', '{"ID_venda":1},"b":{"c":1}', "", "7"]
+    got = _parse(spark, [("d.json", "json", T0, i + 1, text) for i, text in enumerate(bad + [' {"ID_venda":1} '])])
+    assert [got[("d.json", i + 1)].motivo for i in range(len(bad))] == [landing.BAD_JSON] * len(bad)
+    assert got[("d.json", len(bad) + 1)].ID_venda == 1
+
+
+def test_prices_must_be_numbers(spark):
+    rows = [("a.csv", "csv", T0, 0, CSV_HEADER)]
+    rows += [("a.csv", "csv", T0, i + 1, GOOD.replace("49.9", v)) for i, v in enumerate(["49.9d", "NaN", "-1.5e2"])]
+    rows += [("c.json", "json", T0, i + 1, f'{{"Preco_unitario": {v}}}') for i, v in enumerate(['"NaN"', '"7"', "7"])]
+    got = _parse(spark, rows)
+    assert [got[("a.csv", i)].Preco_unitario for i in (1, 2, 3)] == [None, None, -150.0]
+    assert [got[("c.json", i)].Preco_unitario for i in (1, 2, 3)] == [None, None, 7.0]
+
+
 def test_first_delivery_only(spark):
     rows = [
         ("a.csv", "csv", T1, 0, CSV_HEADER), ("a.csv", "csv", T1, 1, GOOD),

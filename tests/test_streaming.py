@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from tests.conftest import assert_same_rows, data_dir
+from vendora.plans.landing import load_deliveries
 from vendora.plans.warehouse import shared_root
 from vendora.sources.tables import Inputs
 from vendora.streaming.arrivals import ArrivalStore, landing_stream, start_arrival_load
@@ -85,3 +86,32 @@ def test_redelivery_in_later_batch_is_skipped(spark):
     assert store.read_silver(spark).count() == n
     assert store.read_registry(spark).count() == first.count()
 
+
+
+def test_deliveries_split_across_batches_load_in_full(spark):
+    """Shuffled part files, one per batch, give the tables of one batch; a rerun adds nothing."""
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    root = _root(spark)
+    inputs.landing.repartition(4, F.rand(7)).write.parquet(f"{root}/partes")
+    inputs.landing.coalesce(1).write.parquet(f"{root}/inteira")
+    stores = []
+    for name in ("partes", "inteira"):
+        store = ArrivalStore(f"{root}/camadas_{name}")
+        _run(spark, inputs, f"{root}/{name}", store, f"{root}/ck_{name}")
+        stores.append(store)
+    split, whole = stores
+    rejected = ["arquivo", "num_linha", "formato", "conteudo", "motivo"]
+    for _ in range(2):
+        assert_same_rows(split.read_silver(spark).collect(), whole.read_silver(spark).collect())
+        assert_same_rows(split.read_gold(spark).collect(), whole.read_gold(spark).collect())
+        assert_same_rows(split.read_quarantine(spark).select(*rejected).collect(),
+                         whole.read_quarantine(spark).select(*rejected).collect())
+        assert load_deliveries(spark, inputs.landing, split, split.next_lote(spark)) == []
+
+
+def test_landing_table_may_be_a_folder(spark):
+    source = Inputs(spark, data_dir("sf0.001"))
+    root = _root(spark)
+    source.landing.repartition(3).write.parquet(f"{root}/vendas_entrada.parquet")
+    volume = jobs.arrival_volume_by_hour(spark, root, warehouse=f"{root}/volume")
+    assert volume.agg(F.sum("linhas")).first()[0] == source.landing.count()

@@ -49,6 +49,8 @@ REGISTRY_SCHEMA = T.StructType(
         T.StructField("arquivo", T.StringType(), True),
         T.StructField("recebido_em", T.TimestampType(), True),
         T.StructField("cabecalho_ok", T.BooleanType(), True),
+        T.StructField("linhas_dados", T.LongType(), True),
+        T.StructField("marca", T.LongType(), True),
         T.StructField("lote", T.LongType(), True),
     ]
 )
@@ -85,7 +87,12 @@ class LandingStore:
         return read_layer(spark, self.bronze, STORED_BRONZE_SCHEMA)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return read_layer(spark, self.quarantine, STORED_QUARANTINE_SCHEMA)
+        """Rejected lines; those that only waited for their file's header are left out once it has come."""
+        headed = self.read_registry(spark).where("cabecalho_ok").select("arquivo", "recebido_em").distinct()
+        stored = read_layer(spark, self.quarantine, STORED_QUARANTINE_SCHEMA)
+        waited = (F.col("q.motivo") == landing.BAD_HEADER) & (F.col("h.arquivo").isNotNull())
+        joined = stored.alias("q").join(headed.alias("h"), ["arquivo", "recebido_em"], "left")
+        return joined.where(~F.coalesce(waited, F.lit(False))).select(*[f"q.{c}" for c in stored.columns])
 
     def read_registry(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.registry, REGISTRY_SCHEMA)
@@ -104,42 +111,92 @@ class LandingStore:
 def load_deliveries(
     spark: SparkSession, lines: DataFrame, store: LandingStore, lote: int
 ) -> list[dt.date | None]:
-    """Load the not-yet-loaded files among ``lines`` into the store as load ``lote``.
-
-    Within ``lines`` a path is taken at its earliest delivery; a path already
-    in the registry from another load is skipped, so running a load again, or
-    a later delivery of the same path, adds nothing. A delivery is the unit of
-    loading: all of its lines are expected in the same batch, as when each
-    delivered file lands as one file. Accepted lines go to Bronze and rejected
-    ones to the quarantine, then the new paths are registered (last, so that
-    a load that fails before it is replayed in full). Returns the sale
-    dates touched (None for rows without a date), which are the Silver and Gold
-    partitions to rebuild.
+    """Load the not-yet-loaded lines among ``lines`` into the store as load ``lote``.
+
+    A path is loaded from one delivery: the earliest in the load that first
+    meets it. Later deliveries of the path add nothing. The lines of a delivery
+    may come in several loads, in any order: each load adds those that the
+    store does not hold, and CSV lines that came before their header wait in
+    the quarantine until it comes. The registry keeps the number and a mark of
+    each delivery's lines, so a load that repeats a whole delivery is told by
+    these two alone.
+
+    Accepted lines go to Bronze and rejected ones to the quarantine, then the
+    deliveries are registered (last, so that a load that fails before it is
+    replayed in full). Returns the sale dates touched (None for rows without a
+    date), which are the Silver and Gold partitions to rebuild.
     """
     store.ensure(spark)
-    loaded = store.read_registry(spark).where(F.col("lote") != F.lit(lote)).select("arquivo")
-    firsts = landing.deliveries(lines).where("primeira")
-    new = firsts.join(loaded, "arquivo", "left_anti").select("arquivo", "recebido_em", "cabecalho_ok").persist()
-    parsed = landing.parse_lines(lines.join(new, ["arquivo", "recebido_em"], "inner")).persist()
+    keys = ["arquivo", "recebido_em"]
+    new = _deliveries_to_load(store.read_registry(spark).where(F.col("lote") != lote), landing.deliveries(lines)).persist()
+    # Counting fills the cache, so the joins below know how small the list is.
+    known, headers = new.agg(F.count_if("conhecida"), F.count_if("cabecalho_novo")).first()
+    fresh = lines.join(new.select(*keys, "cabecalho_ok"), keys)
+    if known:
+        fresh = fresh.join(_stored_lines(spark, store, lote, new.where("conhecida").select(*keys)), [*keys, "num_linha"], "left_anti")
+    waiting = None
+    if headers:
+        held = read_layer(spark, store.quarantine, STORED_QUARANTINE_SCHEMA).where(
+            (F.col("lote") != lote) & (F.col("motivo") == landing.BAD_HEADER)
+        )
+        waiting = held.join(new.where("cabecalho_novo").select(*keys), keys).withColumn("cabecalho_ok", F.lit(True))
+    to_parse = fresh if waiting is None else fresh.unionByName(waiting.select(*fresh.columns))
+    parsed = landing.parse_lines(to_parse).persist()
+    this_load = F.lit(lote).cast("bigint").alias("lote")
     try:
         rows = landing.accepted_rows(parsed, keep=["recebido_em"]).select(
-            "*", date_from_parts("Ano", "Mes", "Dia").alias("data"), F.lit(lote).cast("bigint").alias("lote")
+            "*", date_from_parts("Ano", "Mes", "Dia").alias("data"), this_load
         )
         write_layer(rows, store.bronze, ["data", "lote"], mode="partitions")
-        rejected = landing.rejected_lines(parsed, keep=["recebido_em"]).select(
-            "*", F.lit(lote).cast("bigint").alias("lote")
-        )
+        rejected = landing.rejected_lines(parsed, keep=["recebido_em"]).select("*", this_load)
         write_layer(rejected, store.quarantine, ["lote"], mode="partitions")
         # One value per sale date: bounded by the calendar, not by the data volume.
         touched = [r["data"] for r in rows.select("data").distinct().collect()]
-        write_layer(new.select("*", F.lit(lote).cast("bigint").alias("lote")), store.registry, ["lote"],
-                    mode="partitions")
+        added = landing.deliveries(fresh.drop("cabecalho_ok")).select(*keys, "linhas_dados", "marca")
+        registered = new.select(*keys, "cabecalho_ok").join(added, keys, "left").select(
+            *keys, "cabecalho_ok", F.coalesce("linhas_dados", F.lit(0)).alias("linhas_dados"), F.coalesce("marca", F.lit(0)).alias("marca"), this_load
+        )
+        write_layer(registered, store.registry, ["lote"], mode="partitions")
     finally:
         parsed.unpersist()
         new.unpersist()
     return touched
 
 
+def _deliveries_to_load(registry: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Arrived deliveries of new paths, and registered ones that may bring further lines.
+
+    ``conhecida`` tells the latter, ``cabecalho_novo`` those whose header comes
+    only now.
+    """
+    loaded = registry.groupBy("arquivo").agg(
+        F.min("recebido_em").alias("__carregada"),
+        F.bool_or("cabecalho_ok").alias("__cabecalho"),
+        F.sum("linhas_dados").alias("__linhas"),
+        F.bit_xor("marca").alias("__marca"),
+    )
+    known = F.col("__carregada").isNotNull()
+    headed = F.coalesce("__cabecalho", F.lit(False))
+    complete = (F.col("linhas_dados") == F.col("__linhas")) & (F.col("marca") == F.col("__marca")) & (headed | ~F.col("cabecalho_ok"))
+    wanted = F.when(known, (F.col("recebido_em") == F.col("__carregada")) & ~complete).otherwise(F.col("primeira"))
+    return arrived.join(loaded, "arquivo", "left").where(wanted).select(
+        "arquivo",
+        "recebido_em",
+        (F.col("cabecalho_ok") | headed).alias("cabecalho_ok"),
+        known.alias("conhecida"),
+        (known & F.col("cabecalho_ok") & ~headed).alias("cabecalho_novo"),
+    )
+
+
+def _stored_lines(spark: SparkSession, store: LandingStore, lote: int, deliveries: DataFrame) -> DataFrame:
+    """Lines of the given deliveries that other loads put into Bronze or the quarantine."""
+    columns = ["arquivo", "recebido_em", "num_linha", "lote"]
+    stored = store.read_bronze(spark).select(*columns).union(
+        read_layer(spark, store.quarantine, STORED_QUARANTINE_SCHEMA).select(*columns)
+    )
+    return stored.where(F.col("lote") != lote).drop("lote").join(deliveries, ["arquivo", "recebido_em"], "left_semi")
+
+
 def first_delivery_rows(lines: DataFrame) -> DataFrame:
     """Accepted lines of each path's first delivery with recebido_em and strict date."""
     parsed = landing.parse_lines(landing.with_delivery(lines, only_first=True))
@@ -336,7 +393,7 @@ def evolve_schema_additive(spark: SparkSession, directory: str, *, warehouse: st
     way and appended after ``cupom`` is registered. Older rows read NULL.
     """
     inputs = Inputs(spark, directory)
-    layers = Layers(warehouse or job_warehouse(spark, directory, "evolve_schema_additive"))
+    layers = Layers(warehouse or job_warehouse(spark, directory, "evolve_schema_additive")).staged("cupom")
     write_silver(spark, silver_from_inputs(inputs), layers)
     json_lines = inputs.landing.where(F.col("formato") == "json")
     parsed = landing.parse_lines(landing.with_delivery(json_lines), extra_json=[("Cupom", T.StringType())])

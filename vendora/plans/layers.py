@@ -120,14 +120,13 @@ def register_table(
     return qualified
 
 
-def clear_partitions(spark: SparkSession, table: str, column: str, dates: list[dt.date], schema: T.StructType) -> None:
+def clear_partitions(spark: SparkSession, table: str, column: str, dates: list[dt.date | None], schema: T.StructType) -> None:
     """Empty the given date partitions of a registered table (static partition overwrite)."""
     others = [f for f in schema.fields if f.name != column]
     empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in others)
     for d in dates:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = DATE'{d.isoformat()}') SELECT {empty} WHERE false"
-        )
+        value = "NULL" if d is None else f"DATE'{d.isoformat()}'"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {value}) SELECT {empty} WHERE false")
 
 
 def evolve_table(spark: SparkSession, table: str, new_schema: T.StructType) -> list[str]:

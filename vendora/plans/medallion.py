@@ -20,6 +20,7 @@ from vendora.functions.dates import date_lit, parts_match
 from vendora.operators.cleanse import require_rows, to_silver
 from vendora.operators.kpis import customer_states, gold_daily_kpis
 from vendora.plans.layers import (
+    SchemaChangeError,
     clear_partitions,
     date_literals,
     evolve_table,
@@ -41,9 +42,22 @@ CUSTOMER_TABLE = "gold_clientes"
 
 @dataclass(frozen=True)
 class Layers:
-    """Locations of the written layers under one warehouse folder."""
+    """Locations of the written layers under one warehouse folder, and their names in the catalog."""
 
     root: str
+    suffix: str = ""
+
+    @property
+    def silver_table(self) -> str:
+        return SILVER_TABLE + self.suffix
+
+    @property
+    def gold_table(self) -> str:
+        return GOLD_TABLE + self.suffix
+
+    def staged(self, job: str) -> Layers:
+        """Layers of their own for a job that starts from stored history, so that it never replaces these."""
+        return Layers(f"{self.root}/{job}", f"_{job}")
 
     @property
     def silver(self) -> str:
@@ -68,7 +82,7 @@ def write_silver(
 ) -> DataFrame:
     """Replace the Silver layer, register it and return it as read from storage."""
     write_layer(silver, layers.silver, ["data"], mode="replace", balance=balance)
-    register_table(spark, SILVER_TABLE, layers.silver, SILVER_SCHEMA, ["data"], database)
+    register_table(spark, layers.silver_table, layers.silver, SILVER_SCHEMA, ["data"], database)
     return read_layer(spark, layers.silver, SILVER_SCHEMA)
 
 
@@ -79,7 +93,7 @@ def write_gold(spark: SparkSession, gold: DataFrame, layers: Layers, database: s
     date is written by one task.
     """
     write_layer(gold, layers.gold, ["data"], mode="replace", balance="per_key")
-    register_table(spark, GOLD_TABLE, layers.gold, GOLD_SCHEMA, ["data"], database)
+    register_table(spark, layers.gold_table, layers.gold, GOLD_SCHEMA, ["data"], database)
     return read_layer(spark, layers.gold, GOLD_SCHEMA)
 
 
@@ -126,18 +140,18 @@ def run_medallion(
 def reload_silver_dates(
     spark: SparkSession,
     new_silver: DataFrame,
-    dates: list[dt.date],
+    dates: list[dt.date | None],
     layers: Layers,
     database: str | None = None,
 ) -> DataFrame:
     """Replace the Silver partitions of ``dates`` with ``new_silver``'s rows of those dates.
 
-    Other dates are untouched. A date with no new rows ends empty. Gold is then
+    None stands for the rows without a date. Other dates are untouched. A date with no new rows ends empty. Gold is then
     rebuilt for those dates only. Returns Silver as read from storage.
     """
-    silver_table = register_table(spark, SILVER_TABLE, layers.silver, SILVER_SCHEMA, ["data"], database)
-    gold_table = register_table(spark, GOLD_TABLE, layers.gold, GOLD_SCHEMA, ["data"], database)
-    wanted = sorted(set(dates))
+    silver_table = register_table(spark, layers.silver_table, layers.silver, SILVER_SCHEMA, ["data"], database)
+    gold_table = register_table(spark, layers.gold_table, layers.gold, GOLD_SCHEMA, ["data"], database)
+    wanted = sorted(set(dates) - {None}) + [None] * (None in dates)
     rows = new_silver.where(date_literals(wanted))
     write_layer(rows, layers.silver, ["data"], mode="partitions")
     present = {r["data"] for r in read_layer(spark, layers.silver, SILVER_SCHEMA)
@@ -170,7 +184,7 @@ def merge_silver(
     partition overwrite, so it needs no list of dates and no driver-side work.
     """
     write_layer(new_silver, layers.silver, ["data"], mode="partitions")
-    register_table(spark, SILVER_TABLE, layers.silver, SILVER_SCHEMA, ["data"], database)
+    register_table(spark, layers.silver_table, layers.silver, SILVER_SCHEMA, ["data"], database)
     return read_layer(spark, layers.silver, SILVER_SCHEMA)
 
 
@@ -186,7 +200,12 @@ def add_columns(
     then the rows are appended to their date partitions. Older files read NULL
     for the new columns. Returns Silver with the widened schema.
     """
-    table = register_table(spark, SILVER_TABLE, layers.silver, SILVER_SCHEMA, ["data"], database)
+    arriving = {f.name: f.dataType for f in wider.schema.fields}
+    dropped = [f.name for f in SILVER_SCHEMA.fields if f.name not in arriving]
+    changed = [f.name for f in SILVER_SCHEMA.fields if arriving.get(f.name, f.dataType) != f.dataType]
+    if dropped or changed:
+        raise SchemaChangeError(f"dropped columns {dropped}, changed types {changed}")
+    table = register_table(spark, layers.silver_table, layers.silver, SILVER_SCHEMA, ["data"], database)
     base = [f for f in SILVER_SCHEMA.fields]
     extra = [f for f in wider.schema.fields if f.name not in SILVER_SCHEMA.fieldNames()]
     schema = T.StructType(base + [T.StructField(f.name, f.dataType, True) for f in extra])
@@ -242,7 +261,7 @@ def reload_dates(
     spark: SparkSession,
     directory: str,
     *,
-    dates: list[dt.date] | None = None,
+    dates: list[dt.date | None] | None = None,
     as_of: dt.date | None = None,
     warehouse: str | None = None,
     database: str | None = None,
@@ -256,11 +275,12 @@ def reload_dates(
     as_of = as_of or dt.date.today()
     dates = list(dates) if dates is not None else [as_of - dt.timedelta(days=1)]
     inputs = Inputs(spark, directory)
-    layers = _layers(spark, directory, "reload_dates", warehouse)
+    layers = _layers(spark, directory, "reload_dates", warehouse).staged("reload_dates")
     history = write_silver(spark, inputs.history.select(*SILVER_SCHEMA.fieldNames()), layers, database)
     write_gold(spark, gold_daily_kpis(history), layers, database)
     # Only Bronze rows whose raw parts spell a reloaded date are read and cleaned.
-    bronze = inputs.bronze.where(parts_match([d for d in dates if d is not None]))
+    # Rows without a date can have any parts, so they need all of Bronze.
+    bronze = inputs.bronze if None in dates else inputs.bronze.where(parts_match(dates))
     new_silver = to_silver(bronze, inputs.states, inputs.products)
     return reload_silver_dates(spark, new_silver, dates, layers, database)
 
@@ -270,7 +290,7 @@ def silver_merge_history(
 ) -> DataFrame:
     """Merge the Silver of ``vendas_bronze`` into ``silver_historico`` date by date."""
     inputs = Inputs(spark, directory)
-    layers = _layers(spark, directory, "silver_merge_history", warehouse)
+    layers = _layers(spark, directory, "silver_merge_history", warehouse).staged("silver_merge_history")
     write_silver(spark, inputs.history.select(*SILVER_SCHEMA.fieldNames()), layers, database)
     return merge_silver(spark, silver_from_inputs(inputs), layers, database)
 
@@ -291,7 +311,7 @@ def pruned_date_scan(
     dates are never opened.
     """
     inputs = Inputs(spark, directory)
-    layers = _layers(spark, directory, "pruned_date_scan", warehouse)
+    layers = _layers(spark, directory, "pruned_date_scan", warehouse).staged("pruned_date_scan")
     write_silver(spark, inputs.history.select(*SILVER_SCHEMA.fieldNames()), layers, database)
     return read_layer(spark, layers.silver, SILVER_SCHEMA).where(F.col("data").between(date_lit(start), date_lit(end)))
 

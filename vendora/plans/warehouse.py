@@ -18,13 +18,12 @@ class WarehouseNotConfigured(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session."""
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:  # a remote session has no SparkContext; fall back to the setting
-        root = None
-    root = root or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder that ``spark.checkpoint.dir`` names.
+
+    The setting comes first: Spark adds a folder of its own for each session,
+    while layers, registries and stream progress must outlive the session.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise WarehouseNotConfigured(
             "set spark.checkpoint.dir to a shared folder, or pass warehouse= to the job"

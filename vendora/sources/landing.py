@@ -35,6 +35,9 @@ CSV_LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{{len(BRONZE_FIELDS) - 1}}}\z"
 # Each field with the separator that ends it, captured for extraction.
 CSV_FIELD_PATTERN = rf'("(?:[^"]|"")*+"|[^",]*+)(?:,|\z)'
 
+# A decimal number, with spaces around it at most.
+NUMBER_PATTERN = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+
 # Short, stable reasons for rejected lines.
 BAD_HEADER = "cabecalho_invalido"
 UNCLOSED_QUOTE = "aspas_nao_fechadas"
@@ -47,7 +50,8 @@ def deliveries(lines: DataFrame) -> DataFrame:
 
     ``cabecalho_ok`` is true when the delivery's line 0 is the CSV header;
     ``primeira`` is true for the earliest delivery of each path; ``linhas``
-    counts its lines and ``linhas_dados`` those other than a CSV header. The
+    counts its lines, ``linhas_dados`` those other than a CSV header and
+    ``marca`` tells one set of their line numbers from another. The
     lines are aggregated once, with map-side combine, so a file with a huge
     number of lines only costs one partial row per task.
     """
@@ -57,6 +61,7 @@ def deliveries(lines: DataFrame) -> DataFrame:
         F.max(F.when(F.col("num_linha") == 0, F.col("conteudo") == F.lit(CSV_HEADER))).alias("__header"),
         F.count(F.lit(1)).alias("linhas"),
         F.count(F.when(~is_header, True)).alias("linhas_dados"),
+        F.coalesce(F.bit_xor(F.when(~is_header, F.xxhash64("num_linha"))), F.lit(0)).alias("marca"),
     )
     first = per_delivery.groupBy("arquivo").agg(F.min("recebido_em").alias("__first"))
     return per_delivery.join(first, "arquivo").select(
@@ -67,6 +72,7 @@ def deliveries(lines: DataFrame) -> DataFrame:
         (F.col("recebido_em") == F.col("__first")).alias("primeira"),
         "linhas",
         "linhas_dados",
+        "marca",
     )
 
 
@@ -95,15 +101,32 @@ def _csv_value(tokens: Column, position: int, dtype: T.DataType) -> Column:
     text = _unquote(F.try_element_at(tokens, F.lit(position)))
     if isinstance(dtype, T.StringType):
         return text
+    if isinstance(dtype, T.DoubleType):  # a cast would also take words and type suffixes, such as NaN or 49.9d
+        return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
     return text.try_cast(dtype)
 
 
 def _json_value(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    if isinstance(dtype, T.DoubleType):  # a text such as "NaN" would otherwise read as a number
+        return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
     return value
 
 
+def _one_json_object(text: Column) -> Column:
+    """True when the text is one whole JSON object and nothing else.
+
+    A reader stops after the first value, so what follows it only shows when
+    the text stands inside something that must be closed: as the only element
+    of a list and as the value of a key.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", strict)
+    keyed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v variant", strict)["v"]
+    return (F.size(listed) == 1) & F.schema_of_variant(keyed).startswith("OBJECT")
+
+
 def parse_lines(lines: DataFrame, extra_json: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
     """Parse landing lines into typed Bronze values with an accept flag and reason.
 
@@ -119,7 +142,7 @@ def parse_lines(lines: DataFrame, extra_json: list[tuple[str, T.DataType]] | Non
 
     csv_ok = F.coalesce(text.rlike(CSV_LINE_PATTERN), F.lit(False))
     odd_quotes = (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
-    json_ok = F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}")
+    json_ok = _one_json_object(text)
     accepted = F.when(is_csv, F.col("cabecalho_ok") & csv_ok).otherwise(F.coalesce(json_ok, F.lit(False)))
     # The verdict is computed once per line and then referenced by column.
     judged = data_lines.select(
@@ -132,11 +155,11 @@ def parse_lines(lines: DataFrame, extra_json: list[tuple[str, T.DataType]] | Non
         .when(is_csv, F.lit(FIELD_COUNT))
         .otherwise(F.lit(BAD_JSON))
     )
-    # Text fields are read as VARIANT so that their JSON type can be checked: a
+    # Text and prices are read as VARIANT so that their JSON type can be checked: a
     # number where text is expected gives NULL instead of the number's digits.
     json_fields = [(f.name, f.dataType) for f in BRONZE_SCHEMA.fields] + list(extra_json)
     json_schema = T.StructType(
-        [T.StructField(n, T.VariantType() if isinstance(t, T.StringType) else t) for n, t in json_fields]
+        [T.StructField(n, T.VariantType() if isinstance(t, (T.StringType, T.DoubleType)) else t) for n, t in json_fields]
     )
     staged = judged.select(
         "arquivo",

@@ -15,8 +15,10 @@ with the batch id as the load number (``lote``):
 Every write replaces partitions keyed by the batch id or by the touched
 dates, so a batch that is replayed after a failure (Spark replays the same
 data under the same id) gives the same tables, and the result does not
-depend on how deliveries are grouped into batches. Progress lives in the
-stream's checkpoint, so a restarted query skips what it already committed.
+depend on how deliveries, or the lines of one, are grouped into batches.
+Progress lives in the stream's checkpoint, so a restarted query skips what it
+already committed. A store belongs to one checkpoint: a new one would number
+its batches from zero again and replace the loads of the old one.
 """
 
 from __future__ import annotations

@@ -29,13 +29,18 @@ from vendora.plans.layers import read_layer
 LOAD_JOB = "on_arrival_load"
 
 
+def _landing_glob(directory: str) -> str:
+    """A pattern for the landing table, which a file stream then reads whether it is one file or a folder of them."""
+    return f"{directory.rstrip('/')}/{LANDING}.parque[t]"
+
+
 def run_arrival_load(spark: SparkSession, directory: str, job: str = LOAD_JOB,
                      warehouse: str | None = None) -> ArrivalStore:
     """Run the on-arrival load over the folder's landing table until caught up."""
     root = warehouse or job_warehouse(spark, directory, job)
     store = ArrivalStore(root)
     inputs = Inputs(spark, directory)
-    stream = landing_stream(spark, directory, f"{LANDING}.parquet")
+    stream = landing_stream(spark, _landing_glob(directory))
     query = start_arrival_load(spark, stream, store, f"{root}/_checkpoint", inputs.states, inputs.products)
     query.awaitTermination()
     return store
@@ -59,6 +64,6 @@ def streaming_freshness_by_date(spark: SparkSession, directory: str, *, warehous
 def arrival_volume_by_hour(spark: SparkSession, directory: str, *, warehouse: str | None = None) -> DataFrame:
     """Lines, files and deliveries arriving per UTC hour, from the landing stream."""
     root = warehouse or job_warehouse(spark, directory, "arrival_volume_by_hour")
-    stream = landing_stream(spark, directory, f"{LANDING}.parquet")
+    stream = landing_stream(spark, _landing_glob(directory))
     start_arrival_monitor(spark, stream, f"{root}/chegadas", f"{root}/_checkpoint").awaitTermination()
     return arrival_volume(read_layer(spark, f"{root}/chegadas", ARRIVALS_SCHEMA))
