@@ -60,6 +60,7 @@ def test_reload_replaces_only_chosen_dates(spark):
     root = _root(spark)
     day, empty_day = dt.date(2024, 1, 10), dt.date(2023, 8, 1)
     history = Inputs(spark, d).history
+    layers = medallion.Layers(root).staged("reload_dates")
     out = medallion.reload_dates(spark, d, dates=[day, empty_day], warehouse=root)
     out_rows = out.collect()
     expected_other = history.where(~F.col("data").isin(day, empty_day) | F.col("data").isNull())
@@ -68,15 +69,31 @@ def test_reload_replaces_only_chosen_dates(spark):
     assert out.where(F.col("data") == empty_day).count() == 0
     new_rows = medallion.silver_from_inputs(Inputs(spark, d)).where(F.col("data") == day)
     assert_same_rows(out.where(F.col("data") == day).collect(), new_rows.collect())
-    gold = read_layer(spark, f"{root}/gold", GOLD_SCHEMA)
+    gold = read_layer(spark, layers.gold, GOLD_SCHEMA)
     assert gold.where(F.col("data") == empty_day).count() == 0
     assert gold.where(F.col("data") == day).agg(F.sum("qtd_pedidos")).first()[0] == new_rows.where(
         F.col("id_venda").isNotNull()).count()
     again = medallion.reload_silver_dates(spark, medallion.silver_from_inputs(Inputs(spark, d)), [day, empty_day],
-                                          medallion.Layers(root))
+                                          layers)
     assert_same_rows(again.collect(), out_rows)
 
 
+def test_jobs_over_history_leave_stored_silver_alone(spark):
+    d = data_dir("sf0.001")
+    root = _root(spark)
+    medallion.full_medallion_run(spark, d, warehouse=root)
+    stored = spark.table(medallion.SILVER_TABLE).count()
+    history = Inputs(spark, d).history
+    medallion.pruned_date_scan(spark, d, warehouse=root)
+    undated = medallion.reload_dates(spark, d, dates=[None], warehouse=root).where("data is null").count()
+    assert undated == medallion.silver_from_inputs(Inputs(spark, d)).where("data is null").count()
+    assert history.count() > 0 and spark.table(medallion.SILVER_TABLE).count() == stored
+    assert read_layer(spark, f"{root}/silver", SILVER_SCHEMA).count() == stored
+    text = history.limit(1).withColumn("quantidade", F.col("quantidade").cast("string"))
+    with pytest.raises(SchemaChangeError):
+        medallion.add_columns(spark, text, medallion.Layers(root))
+
+
 def test_merge_row_count_law(spark):
     d = data_dir("sf0.01")
     inputs = Inputs(spark, d)
