@@ -150,3 +150,45 @@ def test_landing_load_runs_once_and_registers(spark):
     assert_same_rows(again, first)
     assert spark.table(landing.BRONZE_TABLE).count() == len(first)
     assert spark.table(landing.QUARANTINE_TABLE).count() == landing.LandingStore(root).read_quarantine(spark).count()
+
+
+def test_added_column_survives_the_next_daily_run(spark):
+    d = data_dir("sf0.001")
+    root = _root(spark)
+    medallion.full_medallion_run(spark, d, warehouse=root)
+    row = read_layer(spark, f"{root}/silver", SILVER_SCHEMA).where("data is not null").limit(1)
+    wider = medallion.add_columns(spark, row.withColumn("cupom", F.lit("X1")), medallion.Layers(root))
+    assert wider.where("cupom = 'X1'").count() == 1
+    with pytest.raises(SchemaChangeError):
+        medallion.add_columns(spark, row, medallion.Layers(root))  # lacks cupom
+    medallion.full_medallion_run(spark, d, warehouse=root)
+    assert spark.table(medallion.SILVER_TABLE).columns == [c for c in SILVER_SCHEMA.fieldNames() if c != "data"] + ["cupom", "data"]
+    medallion.full_medallion_run(spark, d, warehouse=_root(spark))
+    assert "cupom" not in spark.table(medallion.SILVER_TABLE).columns
+
+
+def test_checks_are_reported_after_a_load(spark, caplog):
+    d = data_dir("sf0.001")
+    inputs = Inputs(spark, d)
+    silver = medallion.silver_from_inputs(inputs)
+    day = silver.where("data is not null").agg(F.max("data")).first()[0]
+    assert "freshness" not in medallion.report_checks(inputs.bronze, silver, day + dt.timedelta(days=1))
+    assert "freshness" in medallion.report_checks(inputs.bronze, silver, day + dt.timedelta(days=2))
+    with caplog.at_level("WARNING", "vendora"):
+        medallion.full_medallion_run(spark, d, warehouse=_root(spark))
+    assert "check invalid_states failed" in caplog.text
+
+
+def test_reports_follow_changed_inputs(spark):
+    from vendora.plans import reporting
+
+    root = f"{_root(spark)}/tabelas"
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    for name, table in (("estado_uf", inputs.states), ("produto_categoria", inputs.products), ("vendas_bronze", inputs.bronze)):
+        table.write.parquet(f"{root}/{name}.parquet")
+    day = dt.date(2024, 3, 1)
+    rows = lambda: reporting.future_dated_rows(spark, root, as_of=day).agg(F.sum("linhas")).first()[0]
+    before = rows()
+    assert before == medallion.silver_from_inputs(inputs).where(F.col("data") > F.lit(day)).count()
+    inputs.bronze.write.mode("append").parquet(f"{root}/vendas_bronze.parquet")
+    assert rows() == 2 * before

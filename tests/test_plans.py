@@ -36,6 +36,14 @@ def test_top_products_is_a_single_top_k(spark):
     assert "TakeOrderedAndProject" in text
 
 
+@pytest.mark.parametrize("name,option", [("top_products_month", "as_of"), ("daily_regional_revenue", "start"),
+                                         ("average_ticket_by_channel", "as_of"), ("future_dated_rows", "as_of"),
+                                         ("approx_distinct_sales_by_channel", "as_of")])
+def test_date_bounded_reports_open_only_their_partitions(spark, name, option):
+    report = getattr(reporting, name)(spark, data_dir("sf0.001"), **{option: dt.date(2024, 1, 15)})
+    assert "PartitionFilters: [isnotnull(data" in _formatted(report)
+
+
 def test_silver_lookups_are_broadcast(spark):
     text = _formatted(medallion.silver_from_inputs(Inputs(spark, data_dir("sf0.001"))))
     assert len(re.findall(r"^\(\d+\) BroadcastHashJoin", text, re.M)) == 2

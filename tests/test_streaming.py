@@ -109,6 +109,20 @@ def test_deliveries_split_across_batches_load_in_full(spark):
         assert load_deliveries(spark, inputs.landing, split, split.next_lote(spark)) == []
 
 
+def test_a_batch_leaves_older_undated_files_alone(spark):
+    inputs = Inputs(spark, data_dir("sf0.01"))
+    root = _root(spark)
+    store = ArrivalStore(f"{root}/camadas")
+    cut = inputs.landing.agg(F.percentile_approx("recebido_em", 0.5)).first()[0]
+    files = []
+    for part in (F.col("recebido_em") <= F.lit(cut), F.col("recebido_em") > F.lit(cut)):
+        inputs.landing.where(part).coalesce(1).write.mode("append").parquet(f"{root}/entrada")
+        _run(spark, inputs, f"{root}/entrada", store, f"{root}/ck")
+        undated = store.read_silver(spark).where("data is null").select("_metadata.file_path", "_metadata.file_modification_time")
+        files.append({tuple(r) for r in undated.distinct().collect()})
+    assert files[0] and files[0] < files[1]
+
+
 def test_landing_table_may_be_a_folder(spark):
     source = Inputs(spark, data_dir("sf0.001"))
     root = _root(spark)

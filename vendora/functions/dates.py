@@ -127,7 +127,10 @@ def parts_match(dates: list[dt.date], year: str = "Ano", month: str = "Mes", day
     Unlike a predicate on the derived date, this one compares bare columns, so
     it is pushed into the Parquet scan and skips row groups by their statistics.
     """
+    days: dict[tuple[int, int], set[int]] = {}
+    for d in dates:
+        days.setdefault((d.year, d.month), set()).add(d.day)
     cond = F.lit(False)
-    for d in sorted(set(dates)):
-        cond = cond | ((F.col(year) == d.year) & (F.col(month) == d.month) & (F.col(day) == d.day))
+    for (y, m), chosen in sorted(days.items()):
+        cond = cond | ((F.col(year) == y) & (F.col(month) == m) & F.col(day).isin(sorted(chosen)))
     return cond

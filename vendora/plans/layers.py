@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,23 @@ def register_table(
     return qualified
 
 
+def registered_schema(
+    spark: SparkSession, name: str, path: str, base: T.StructType, database: str | None = None
+) -> T.StructType:
+    """``base`` followed by the columns that the layer's registered table has gained since.
+
+    A table of that name that points at another folder does not count.
+    """
+    qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
+    if not spark.catalog.tableExists(qualified):
+        return base
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").select("data_type").first()
+    if place is None or urlparse(place[0]).path.rstrip("/") != urlparse(path).path.rstrip("/"):
+        return base
+    added = [f for f in spark.table(qualified).schema.fields if f.name not in base.fieldNames()]
+    return T.StructType(list(base.fields) + added)
+
+
 def clear_partitions(spark: SparkSession, table: str, column: str, dates: list[dt.date | None], schema: T.StructType) -> None:
     """Empty the given date partitions of a registered table (static partition overwrite)."""
     others = [f for f in schema.fields if f.name != column]

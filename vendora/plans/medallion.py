@@ -19,19 +19,21 @@ from pyspark.sql import types as T
 from vendora.functions.dates import date_lit, parts_match
 from vendora.operators.cleanse import require_rows, to_silver
 from vendora.operators.kpis import customer_states, gold_daily_kpis
+from vendora.operators.quality import validation_suite
 from vendora.plans.layers import (
-    SchemaChangeError,
     clear_partitions,
     date_literals,
     evolve_table,
+    layer_exists,
     read_layer,
     register_table,
+    registered_schema,
     write_layer,
 )
 from vendora.plans.expected_sql import with_silver
 from vendora.plans.warehouse import job_warehouse
 from vendora.schemas import CUSTOMER_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
-from vendora.sources.tables import BRONZE, Inputs
+from vendora.sources.tables import BRONZE, PRODUCTS, STATES, Inputs, table_path
 
 log = logging.getLogger(__name__)
 
@@ -80,12 +82,23 @@ def silver_from_inputs(inputs: Inputs, lenient_dates: bool = False) -> DataFrame
 def write_silver(
     spark: SparkSession, silver: DataFrame, layers: Layers, database: str | None = None, balance: str = "rebalance"
 ) -> DataFrame:
-    """Replace the Silver layer, register it and return it as read from storage."""
-    write_layer(silver, layers.silver, ["data"], mode="replace", balance=balance)
-    register_table(spark, layers.silver_table, layers.silver, SILVER_SCHEMA, ["data"], database)
+    """Replace the Silver layer, register it and return its 19 columns as read from storage.
+
+    Columns that the table has gained since stay in it, NULL for the new rows.
+    """
+    schema = registered_schema(spark, layers.silver_table, layers.silver, SILVER_SCHEMA, database)
+    added = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields[len(SILVER_SCHEMA) :]]
+    write_layer(silver.select(*SILVER_SCHEMA.fieldNames(), *added), layers.silver, ["data"], balance=balance)
+    register_table(spark, layers.silver_table, layers.silver, schema, ["data"], database)
     return read_layer(spark, layers.silver, SILVER_SCHEMA)
 
 
+def _register_silver(spark: SparkSession, layers: Layers, database: str | None) -> tuple[str, T.StructType]:
+    """Register the stored Silver with all its columns; returns the table's name and schema."""
+    schema = registered_schema(spark, layers.silver_table, layers.silver, SILVER_SCHEMA, database)
+    return register_table(spark, layers.silver_table, layers.silver, schema, ["data"], database), schema
+
+
 def write_gold(spark: SparkSession, gold: DataFrame, layers: Layers, database: str | None = None) -> DataFrame:
     """Replace the Gold layer, register it and return it as read from storage.
 
@@ -123,7 +136,8 @@ def run_medallion(
     after the Silver write and Bronze is scanned once. An empty Bronze raises
     before any write. Any failure is logged and re-raised. Returns Gold as
     written. ``balance='sorted'`` writes Silver without a shuffle, for Bronze
-    that is already clustered by day (see ``write_layer``).
+    that is already clustered by day (see ``write_layer``). The quality checks
+    run last, over the stored Silver; a failed check is logged and stops nothing.
     """
     try:
         require_rows(bronze, name)
@@ -131,12 +145,23 @@ def run_medallion(
         gold = write_gold(spark, gold_daily_kpis(silver), layers, database)
         if with_customers:
             write_customers(spark, customer_states(silver), layers, database)
+        report_checks(bronze, silver)
         return gold
     except Exception:
         log.exception("medallion run over %s failed", name)
         raise
 
 
+def report_checks(bronze: DataFrame, silver: DataFrame, as_of: dt.date | None = None) -> list[str]:
+    """Log the quality checks over the stored layers; returns the names of those that fail."""
+    failed = []
+    for check, value, passed in validation_suite(bronze, silver, as_of).collect():
+        log.log(logging.INFO if passed else logging.WARNING, "check %s %s: %s", check, "passed" if passed else "failed", value)
+        if not passed:
+            failed.append(check)
+    return failed
+
+
 def reload_silver_dates(
     spark: SparkSession,
     new_silver: DataFrame,
@@ -149,7 +174,7 @@ def reload_silver_dates(
     None stands for the rows without a date. Other dates are untouched. A date with no new rows ends empty. Gold is then
     rebuilt for those dates only. Returns Silver as read from storage.
     """
-    silver_table = register_table(spark, layers.silver_table, layers.silver, SILVER_SCHEMA, ["data"], database)
+    silver_table, schema = _register_silver(spark, layers, database)
     gold_table = register_table(spark, layers.gold_table, layers.gold, GOLD_SCHEMA, ["data"], database)
     wanted = sorted(set(dates) - {None}) + [None] * (None in dates)
     rows = new_silver.where(date_literals(wanted))
@@ -158,7 +183,7 @@ def reload_silver_dates(
                .where(date_literals(wanted)).select("data").distinct().collect()}
     loaded = {r["data"] for r in rows.select("data").distinct().collect()}
     stale = [d for d in wanted if d not in loaded and d in present]
-    clear_partitions(spark, silver_table, "data", stale, SILVER_SCHEMA)
+    clear_partitions(spark, silver_table, "data", stale, schema)
     spark.sql(f"ALTER TABLE {silver_table} RECOVER PARTITIONS")
 
     silver = read_layer(spark, layers.silver, SILVER_SCHEMA)
@@ -184,7 +209,7 @@ def merge_silver(
     partition overwrite, so it needs no list of dates and no driver-side work.
     """
     write_layer(new_silver, layers.silver, ["data"], mode="partitions")
-    register_table(spark, layers.silver_table, layers.silver, SILVER_SCHEMA, ["data"], database)
+    _register_silver(spark, layers, database)
     return read_layer(spark, layers.silver, SILVER_SCHEMA)
 
 
@@ -200,16 +225,10 @@ def add_columns(
     then the rows are appended to their date partitions. Older files read NULL
     for the new columns. Returns Silver with the widened schema.
     """
-    arriving = {f.name: f.dataType for f in wider.schema.fields}
-    dropped = [f.name for f in SILVER_SCHEMA.fields if f.name not in arriving]
-    changed = [f.name for f in SILVER_SCHEMA.fields if arriving.get(f.name, f.dataType) != f.dataType]
-    if dropped or changed:
-        raise SchemaChangeError(f"dropped columns {dropped}, changed types {changed}")
-    table = register_table(spark, layers.silver_table, layers.silver, SILVER_SCHEMA, ["data"], database)
-    base = [f for f in SILVER_SCHEMA.fields]
-    extra = [f for f in wider.schema.fields if f.name not in SILVER_SCHEMA.fieldNames()]
-    schema = T.StructType(base + [T.StructField(f.name, f.dataType, True) for f in extra])
-    evolve_table(spark, table, schema)
+    table, current = _register_silver(spark, layers, database)
+    evolve_table(spark, table, wider.schema)
+    extra = [T.StructField(f.name, f.dataType, True) for f in wider.schema.fields if f.name not in current.fieldNames()]
+    schema = T.StructType(list(current.fields) + extra)
     write_layer(wider.select(*schema.fieldNames()), layers.silver, ["data"], mode="append")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return read_layer(spark, layers.silver, schema)
@@ -222,6 +241,29 @@ def _layers(spark: SparkSession, directory: str, job: str, warehouse: str | None
     return Layers(warehouse or job_warehouse(spark, directory, job))
 
 
+def _input_state(spark: SparkSession, directory: str) -> str:
+    """A mark of the files that Silver is made from: their paths, sizes and times of change, not their content."""
+    paths = [table_path(directory, name) for name in (BRONZE, STATES, PRODUCTS)]
+    files = spark.read.format("binaryFile").load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return "-".join(str(v) for v in files.agg(F.count("*"), F.sum(mark)).first())
+
+
+def stored_layers(spark: SparkSession, directory: str, warehouse: str | None = None) -> Layers:
+    """Silver and Gold of the folder's tables for reports to read.
+
+    They are written on first use and again once an input file has changed.
+    The inputs' mark is written last, so an interrupted write is done again.
+    """
+    layers = Layers(warehouse or job_warehouse(spark, directory, "reports"))
+    state, record = _input_state(spark, directory), f"{layers.root}/entradas"
+    if not layer_exists(spark, record) or spark.read.schema("estado string").parquet(record).first()[0] != state:
+        write_layer(silver_from_inputs(Inputs(spark, directory)), layers.silver, ["data"])
+        write_layer(gold_daily_kpis(read_layer(spark, layers.silver, SILVER_SCHEMA)), layers.gold, ["data"], balance="per_key")
+        write_layer(spark.createDataFrame([(state,)], "estado string"), record, [])
+    return layers
+
+
 def bronze_to_silver(
     spark: SparkSession, directory: str, *, warehouse: str | None = None, database: str | None = None
 ) -> DataFrame:

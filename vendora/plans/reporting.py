@@ -1,9 +1,10 @@
 """Report and quality jobs over an input folder.
 
-Each job reads the folder's tables lazily, derives Silver (and Gold) in the
-same plan where the report needs them, and returns the report. Catalyst prunes
-the plan to the columns a report uses: a report that never touches the state
-code, for instance, never joins the state dictionary.
+Reports bounded by date, Gold reports and checks of the layers read the stored
+Silver and Gold, which are written when missing or out of date, and open only
+the date partitions they need. The others read whole tables and derive Silver
+in the same plan, pruned to the columns they use: a report that never touches
+the state code never joins the state dictionary.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vendora.operators import kpis, quality, reports
-from vendora.plans.medallion import silver_from_inputs
+from vendora.plans.layers import read_layer
+from vendora.plans.medallion import silver_from_inputs, stored_layers
 from vendora.plans.expected_sql import REVENUE, TIME_OK, strict_date, ticket_sql, with_silver
+from vendora.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from vendora.sources.tables import Inputs
 
 
@@ -22,8 +25,12 @@ def _silver(spark: SparkSession, directory: str) -> DataFrame:
     return silver_from_inputs(Inputs(spark, directory))
 
 
-def _gold(spark: SparkSession, directory: str) -> DataFrame:
-    return kpis.gold_daily_kpis(_silver(spark, directory))
+def _stored_silver(spark: SparkSession, directory: str) -> DataFrame:
+    return read_layer(spark, stored_layers(spark, directory).silver, SILVER_SCHEMA)
+
+
+def _stored_gold(spark: SparkSession, directory: str) -> DataFrame:
+    return read_layer(spark, stored_layers(spark, directory).gold, GOLD_SCHEMA)
 
 
 # ------------------------------------------------------------------- reports
@@ -31,7 +38,7 @@ def _gold(spark: SparkSession, directory: str) -> DataFrame:
 
 def top_products_month(spark: SparkSession, directory: str, *, as_of: dt.date | None = None) -> DataFrame:
     """Top 10 products by revenue from the first day of ``as_of``'s month (default today), from Gold."""
-    return reports.top_products_month(_gold(spark, directory), as_of)
+    return reports.top_products_month(_stored_gold(spark, directory), as_of)
 
 
 def daily_regional_revenue(
@@ -42,21 +49,21 @@ def daily_regional_revenue(
     end: dt.date = dt.date(2024, 1, 31),
 ) -> DataFrame:
     """Daily revenue and distinct customers per region over [start, end]."""
-    return reports.daily_regional_revenue(_silver(spark, directory), start, end)
+    return reports.daily_regional_revenue(_stored_silver(spark, directory), start, end)
 
 
 def average_ticket_by_channel(
     spark: SparkSession, directory: str, *, as_of: dt.date | None = None, days: int = 30
 ) -> DataFrame:
     """Average ticket and distinct sales per channel over the trailing ``days`` days."""
-    return reports.average_ticket_by_channel(_silver(spark, directory), as_of, days)
+    return reports.average_ticket_by_channel(_stored_silver(spark, directory), as_of, days)
 
 
 def approx_distinct_sales_by_channel(
     spark: SparkSession, directory: str, *, as_of: dt.date | None = None, days: int = 30
 ) -> DataFrame:
     """Trailing average ticket per channel with an approximate distinct sale count."""
-    return reports.approx_distinct_sales_by_channel(_silver(spark, directory), as_of, days)
+    return reports.approx_distinct_sales_by_channel(_stored_silver(spark, directory), as_of, days)
 
 
 def customers_by_state(spark: SparkSession, directory: str) -> DataFrame:
@@ -66,7 +73,7 @@ def customers_by_state(spark: SparkSession, directory: str) -> DataFrame:
 
 def gold_rollup_month_category(spark: SparkSession, directory: str) -> DataFrame:
     """Gold re-aggregated to month and category."""
-    return kpis.gold_rollup_month_category(_gold(spark, directory))
+    return kpis.gold_rollup_month_category(_stored_gold(spark, directory))
 
 
 def monthly_revenue_by_category(spark: SparkSession, directory: str) -> DataFrame:
@@ -146,7 +153,7 @@ def approx_ticket_quantiles_by_channel(spark: SparkSession, directory: str) -> D
 
 def future_dated_rows(spark: SparkSession, directory: str, *, as_of: dt.date | None = None) -> DataFrame:
     """Silver dates later than ``as_of`` (default today)."""
-    return reports.future_dated_rows(_silver(spark, directory), as_of)
+    return reports.future_dated_rows(_stored_silver(spark, directory), as_of)
 
 
 def history_vs_new_overlap(spark: SparkSession, directory: str) -> DataFrame:
@@ -190,15 +197,13 @@ def invalid_state_codes(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, directory: str) -> DataFrame:
-    """Row counts of Bronze and of the Silver built from it."""
-    inputs = Inputs(spark, directory)
-    return quality.layer_row_counts(inputs.bronze, silver_from_inputs(inputs))
+    """Row counts of Bronze and of the stored Silver."""
+    return quality.layer_row_counts(Inputs(spark, directory).bronze, _stored_silver(spark, directory))
 
 
 def validation_suite(spark: SparkSession, directory: str, *, as_of: dt.date | None = None) -> DataFrame:
     """The four quality checks with their figures and pass flags."""
-    inputs = Inputs(spark, directory)
-    return quality.validation_suite(inputs.bronze, silver_from_inputs(inputs), as_of)
+    return quality.validation_suite(Inputs(spark, directory).bronze, _stored_silver(spark, directory), as_of)
 
 
 def invalid_dates_report(spark: SparkSession, directory: str) -> DataFrame:
@@ -254,9 +259,8 @@ def column_completeness_by_date(spark: SparkSession, directory: str) -> DataFram
 
 
 def gold_silver_reconciliation(spark: SparkSession, directory: str) -> DataFrame:
-    """Per date, Silver's figures next to the sums of Gold."""
-    silver = _silver(spark, directory)
-    return quality.gold_silver_reconciliation(silver, kpis.gold_daily_kpis(silver))
+    """Per date, the stored Silver's figures next to the sums of the stored Gold."""
+    return quality.gold_silver_reconciliation(_stored_silver(spark, directory), _stored_gold(spark, directory))
 
 
 # ------------------------------------------- expected-result SQL (DuckDB dialect)

@@ -7,10 +7,10 @@ with the batch id as the load number (``lote``):
 1. files not loaded by another batch are parsed; accepted rows go to the
    landing Bronze (partitioned by sale date and lote), rejected lines to the
    quarantine, and the paths to the registry (see ``vendora.plans.landing``);
-2. the Silver partitions of every sale date the batch touched are rebuilt
-   from Bronze's partitions of those dates;
-3. the Gold partitions and the per-date arrival figures of those dates are
-   rebuilt from the new Silver and Bronze.
+2. the batch's rows are cleaned into Silver, partitioned by sale date and
+   lote, and their arrival figures are written under the lote, so a batch
+   writes its own rows only;
+3. the Gold partitions of the sale dates it touched are rebuilt from Silver.
 
 Every write replaces partitions keyed by the batch id or by the touched
 dates, so a batch that is replayed after a failure (Spark replays the same
@@ -47,8 +47,10 @@ FRESHNESS_SCHEMA = T.StructType(
         T.StructField("linhas", T.LongType(), True),
         T.StructField("primeira_chegada", T.TimestampType(), True),
         T.StructField("ultima_chegada", T.TimestampType(), True),
+        T.StructField("lote", T.LongType(), True),
     ]
 )
+ARRIVED_SILVER_SCHEMA = T.StructType(list(SILVER_SCHEMA.fields) + [T.StructField("lote", T.LongType(), True)])
 ARRIVALS_SCHEMA = T.StructType(
     [
         T.StructField("janela_inicio", T.TimestampType(), True),
@@ -92,9 +94,9 @@ class ArrivalStore(LandingStore):
 
     def ensure(self, spark: SparkSession) -> None:
         super().ensure(spark)
-        ensure_layer(spark, self.silver, SILVER_SCHEMA, ["data"])
+        ensure_layer(spark, self.silver, ARRIVED_SILVER_SCHEMA, ["data", "lote"])
         ensure_layer(spark, self.gold, GOLD_SCHEMA, ["data"])
-        ensure_layer(spark, self.freshness, FRESHNESS_SCHEMA, ["data"])
+        ensure_layer(spark, self.freshness, FRESHNESS_SCHEMA, ["lote"])
 
     def read_silver(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.silver, SILVER_SCHEMA)
@@ -103,28 +105,35 @@ class ArrivalStore(LandingStore):
         return read_layer(spark, self.gold, GOLD_SCHEMA)
 
     def read_freshness(self, spark: SparkSession) -> DataFrame:
-        return read_layer(spark, self.freshness, FRESHNESS_SCHEMA)
+        """Per sale date: lines so far and their first and last arrival, over all batches."""
+        return read_layer(spark, self.freshness, FRESHNESS_SCHEMA).groupBy("data").agg(
+            F.sum("linhas").alias("linhas"),
+            F.min("primeira_chegada").alias("primeira_chegada"),
+            F.max("ultima_chegada").alias("ultima_chegada"),
+        )
 
 
-def rebuild_dates(
+def add_to_layers(
     spark: SparkSession,
     store: ArrivalStore,
+    lote: int,
     dates: list[dt.date | None],
     states: DataFrame,
     products: DataFrame,
 ) -> None:
-    """Rebuild Silver, Gold and arrival figures for the given sale dates from Bronze.
+    """Add the rows of load ``lote`` to Silver and the arrival figures, and renew Gold for their sale dates.
 
-    Reads only Bronze's partitions of those dates; rows never leave their
-    date, so every rebuilt date has rows and replaces its old partition.
+    Rows that earlier loads wrote are only read, for Gold.
     """
     if not dates:
         return
-    bronze = store.read_bronze(spark).where(date_literals(dates))
-    write_layer(to_silver(bronze.select(*BRONZE_COLUMNS), states, products), store.silver, ["data"], "partitions")
+    this_load = F.lit(lote).cast("bigint").alias("lote")
+    bronze = store.read_bronze(spark).where(F.col("lote") == lote)
+    silver = to_silver(bronze.select(*BRONZE_COLUMNS), states, products).select("*", this_load)
+    write_layer(silver, store.silver, ["data", "lote"], "partitions")
     silver = store.read_silver(spark).where(date_literals(dates))
     write_layer(gold_daily_kpis(silver), store.gold, ["data"], "partitions", balance="per_key")
-    write_layer(freshness_by_date(bronze), store.freshness, ["data"], "partitions", balance="per_key")
+    write_layer(freshness_by_date(bronze).select("*", this_load), store.freshness, ["lote"], "partitions")
 
 
 def batch_loader(
@@ -144,7 +153,7 @@ def batch_loader(
         touched = load_deliveries(spark, batch, store, batch_id)
         if after_step:
             after_step("bronze", batch_id)
-        rebuild_dates(spark, store, touched, states, products)
+        add_to_layers(spark, store, batch_id, touched, states, products)
         if after_step:
             after_step("layers", batch_id)
         log.info("batch %s touched %d dates", batch_id, len(touched))
