@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from vendora.plans import cleansing, landing, medallion, reporting
+from vendora.plans import cleansing, customers, landing, medallion, nightly, reporting
 from vendora.streaming import jobs as streaming_jobs
 
 ORDERED = {"top_products_month", "daily_regional_revenue", "average_ticket_by_channel", "customers_by_state"}
@@ -83,6 +83,11 @@ CASES = [
     ("channel_text_variants", reporting.channel_text_variants, reporting.CHANNEL_TEXT_VARIANTS_SQL),
     ("customer_monthly_cohorts", reporting.customer_monthly_cohorts, reporting.CUSTOMER_MONTHLY_COHORTS_SQL),
     ("late_arrivals_by_date", landing.late_arrivals_by_date, landing.LATE_ARRIVALS_BY_DATE_SQL),
+    ("customer_master", customers.customer_master, customers.CUSTOMER_MASTER_SQL),
+    ("customer_rfm_scores", customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
+    ("products_bought_together", customers.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("channel_normalisation", customers.channel_normalisation, customers.CHANNEL_NORMALISATION_SQL),
+    ("nightly_incremental_run", nightly.nightly_incremental_run, nightly.NIGHTLY_INCREMENTAL_RUN_SQL),
 ]
 
 
