@@ -132,6 +132,13 @@ def test_boilerplate_lines_go_by_site(spark):
     assert got == {i: ["", f"story {i}"] for i in range(10)} | {10: ["menu", "alone"], 11: None}
 
 
+def test_boilerplate_removal_allows_its_own_names_as_columns(spark):
+    pages = spark.createDataFrame([("a", "menu", "x", 1, 2)] * 4, "_site string, text string, site string, kept_lines int, count int")
+    kept = boilerplate.drop_boilerplate_lines(pages, F.col("_site"), F.split("text", "\n"))
+    assert kept.columns == ["_site", "text", "site", "count", "kept_lines"]
+    assert [r.kept_lines for r in kept.collect()] == [[]] * 4
+
+
 def test_html_lines_leave_out_scripts(spark):
     html = '<p>One <b>two</b></p><script>var x = "<p>no</p>"</script><!-- no --><div> three\n</div>'
     row = spark.createDataFrame([(html, "HTTPS://www.Site.example:80/x")], "html string, url string")

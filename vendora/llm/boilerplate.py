@@ -37,19 +37,21 @@ def drop_boilerplate_lines(
     Lines are compared by a 64-bit hash. A host has at most (mean lines per
     page) / ``max_ratio`` such lines, so its list stays short however large it
     is. NULL hosts form one site; a page with NULL lines keeps NULL. Every
-    input column and row is kept.
+    input column and row is kept, but a column called kept_lines is replaced.
     """
-    listed = pages.select("*", host.alias("_host"), lines.alias("_lines"))
+    names = [c for c in pages.columns if c != "kept_lines"]
+    numbered = [f"_{i}" for i in range(len(names))]  # no input name can clash with those used here
+    listed = pages.select(*[F.col(f"`{c}`") for c in names], host, lines).toDF(*numbered, "_host", "_lines")
     per_page = listed.select("_host", F.array_distinct(_line_keys(F.col("_lines"))).alias("keys"))
     totals = per_page.groupBy("_host").agg(F.count("*").alias("pages"))
     counts = per_page.select("_host", F.explode("keys").alias("key")).where("key is not null").groupBy("_host", "key").count()
     common = counts.where(F.col("count") >= min_pages).alias("c").join(totals.alias("t"), F.expr("c._host <=> t._host"))
-    common = common.where(F.col("count") > F.col("pages") * max_ratio).groupBy(F.col("c._host").alias("site"))
+    common = common.where(F.col("count") > F.col("pages") * max_ratio).groupBy(F.col("c._host").alias("_site"))
     common = common.agg(F.collect_set("key").alias("_common"))
-    joined = listed.join(common, F.col("_host").eqNullSafe(F.col("site")), "left")
+    joined = listed.join(common, F.col("_host").eqNullSafe(F.col("_site")), "left")
     stays = F.filter("_lines", lambda line: ~F.coalesce(F.array_contains("_common", F.xxhash64(line)), F.lit(False)))
     kept = F.when(F.col("_common").isNull(), F.col("_lines")).otherwise(stays)
-    return joined.select(*[F.col(f"`{c}`") for c in pages.columns], kept.alias("kept_lines"))
+    return joined.select(*[F.col(n).alias(c) for n, c in zip(numbered, names)], kept.alias("kept_lines"))
 
 
 def _line_keys(lines: Column) -> Column:
