@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def variant_key(text: str) -> str:
@@ -15,7 +16,7 @@ def variant_key(text: str) -> str:
     return "".join(c for c in letters if not unicodedata.combining(c) and not c.isspace())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _variant_keys(texts: pd.Series) -> pd.Series:
     return texts.map(variant_key)
 
