@@ -35,6 +35,19 @@ def spelling_rules(df: DataFrame, columns: list[str]) -> DataFrame:
     return keyed.join(best, ["coluna", "chave"]).select("coluna", "antigo", F.col("best.antigo").alias("novo"), "linhas").where("antigo <> novo")
 
 
+def matched_values(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The dictionary value of every distinct text that is a variant of an entry's name.
+
+    ``texts`` has one column and ``dictionary`` two, name and value. An entry of
+    exactly the same text comes first, then the lowest value. Returns texto and
+    valor; texts that match no entry are left out.
+    """
+    asked = texts.toDF("texto").where("texto is not null").distinct().withColumn("chave", _variant_keys("texto"))
+    known = dictionary.toDF("nome", "valor").where("nome is not null and valor is not null").withColumn("chave", _variant_keys("nome"))
+    best = F.min(F.struct((F.col("nome") != F.col("texto")).alias("other"), "valor")).alias("best")
+    return asked.join(known, "chave").groupBy("texto").agg(best).select("texto", "best.valor")
+
+
 def apply_spelling(df: DataFrame, rules: DataFrame, columns: list[str]) -> DataFrame:
     """Replace texts by the rules; rows and other columns stay as they are."""
     result = df

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendora.operators import customers
+from vendora.operators import customers, forecast
 from vendora.operators.spelling import apply_spelling, spelling_rules
 from vendora.plans.expected_sql import with_silver
 from vendora.plans.layers import read_layer, register_table, write_layer
@@ -41,6 +41,11 @@ def products_bought_together(spark: SparkSession, directory: str) -> DataFrame:
     return customers.products_bought_together(silver_from_inputs(Inputs(spark, directory)))
 
 
+def demand_forecast_by_product(spark: SparkSession, directory: str, *, as_of: dt.date | None = None) -> DataFrame:
+    """Units that each product will sell in the next 28 days, for restocking."""
+    return forecast.demand_forecast(read_layer(spark, stored_layers(spark, directory).silver, SILVER_SCHEMA), as_of)
+
+
 def channel_normalisation(
     spark: SparkSession, directory: str, *, warehouse: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -97,14 +102,25 @@ FROM items x JOIN items y ON x.id_venda = y.id_venda AND x.id_produto < y.id_pro
 )
 
 
-def _spelling_cte(column: str) -> str:
+DEMAND_FORECAST_BY_PRODUCT_SQL = with_silver(
+    """WITH sold AS (SELECT id_produto,
+         CAST(coalesce(sum(quantidade) FILTER (WHERE data >= current_date - 28), 0) AS BIGINT) AS unidades_28d,
+         coalesce(sum(quantidade) FILTER (WHERE data >= current_date - 168), 0) AS u
+  FROM silver WHERE id_produto IS NOT NULL AND data < current_date GROUP BY id_produto)
+SELECT id_produto, unidades_28d, CASE WHEN sum(u) OVER () > 0
+    THEN greatest(sum(unidades_28d) OVER (), 0) * greatest(u, 0) / sum(u) OVER () ELSE 0.0 END AS unidades_previstas FROM sold"""
+)
+
+
+def spelling_cte(column: str) -> str:
+    """Each text of a Silver column with the spelling that replaces it."""
     key = f"regexp_replace(strip_accents(lower({column})), '\\s', '', 'g')"
     return f"""r_{column} AS (SELECT {column} AS antigo, first({column}) OVER (PARTITION BY {key} ORDER BY count(*) DESC, {column}) AS novo
   FROM silver WHERE {column} IS NOT NULL GROUP BY {column})"""
 
 
 CHANNEL_NORMALISATION_SQL = with_silver(
-    f"""WITH {_spelling_cte('canal_venda')}, {_spelling_cte('categoria_produto')}
+    f"""WITH {spelling_cte('canal_venda')}, {spelling_cte('categoria_produto')}
 SELECT s.* REPLACE (c.novo AS canal_venda, k.novo AS categoria_produto)
 FROM silver s LEFT JOIN r_canal_venda c ON s.canal_venda = c.antigo LEFT JOIN r_categoria_produto k ON s.categoria_produto = k.antigo"""
 )

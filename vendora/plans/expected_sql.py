@@ -72,8 +72,12 @@ CSV_HEADER_TEXT = (
     "Preco_unitario,Quantidade,Metodo_pagamento,ID_cliente,Nome_cliente,Genero_cliente,Idade_cliente,"
     "Cidade_cliente,UF_cliente,Regiao_cliente,Avaliacao"
 )
-_F = '(?:"(?:[^"]|"")*"|[^",]*)'
-CSV_LINE_RE = f"{_F}(?:,{_F}){{20}}"
+
+
+def _field_re(sep: str) -> str:
+    return f'(?:"(?:[^"]|"")*"|[^"{sep}]*)'
+
+
 
 _BRONZE_TYPES = [
     ("ID_venda", "BIGINT"), ("Ano", "BIGINT"), ("Mes", "BIGINT"), ("Dia", "BIGINT"), ("Horario", "VARCHAR"),
@@ -85,8 +89,9 @@ _BRONZE_TYPES = [
 ]
 
 
-def _csv_field(i: int, name: str, typ: str) -> str:
-    raw = f"regexp_extract(conteudo, '^(?:{_F},){{{i}}}({_F})', 1)"
+def _csv_field(i: int, name: str, typ: str, sep: str) -> str:
+    field = _field_re(sep)
+    raw = f"regexp_extract(conteudo, '^(?:{field}{sep}){{{i}}}({field})', 1)"
     text = f"(CASE WHEN {raw} LIKE '\"%' THEN replace(substr({raw}, 2, length({raw}) - 2), '\"\"', '\"') " \
            f"WHEN {raw} = '' THEN NULL ELSE {raw} END)"
     if typ == "VARCHAR":
@@ -106,9 +111,9 @@ def _json_field(name: str, typ: str) -> str:
     return f"CASE WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST({v} AS DOUBLE) END"
 
 
-def _typed_columns(extra_json: list[tuple[str, str]] = ()) -> str:
+def _typed_columns(extra_json: list[tuple[str, str]], sep: str) -> str:
     cols = [
-        f"CASE WHEN NOT aceita THEN NULL WHEN formato = 'csv' THEN {_csv_field(i, n, t)} "
+        f"CASE WHEN NOT aceita THEN NULL WHEN formato = 'csv' THEN {_csv_field(i, n, t, sep)} "
         f"ELSE {_json_field(n, t)} END AS {n}"
         for i, (n, t) in enumerate(_BRONZE_TYPES)
     ]
@@ -116,19 +121,20 @@ def _typed_columns(extra_json: list[tuple[str, str]] = ()) -> str:
     return ",\n       ".join(cols)
 
 
-def parsed_lines_sql(first_only: bool = True, extra_json: list[tuple[str, str]] = ()) -> str:
+def parsed_lines_sql(first_only: bool = True, extra_json: list[tuple[str, str]] = (), sep: str = ",") -> str:
     """Data lines of the landing table with ``aceita``, ``motivo`` and the typed Bronze columns."""
+    line = f"{_field_re(sep)}(?:{sep}{_field_re(sep)}){{20}}"
     first_join = "JOIN firsts f USING (arquivo, recebido_em)" if first_only else ""
     return f"""
 WITH firsts AS (SELECT arquivo, min(recebido_em) AS recebido_em FROM vendas_entrada GROUP BY arquivo),
 hdr AS (SELECT arquivo, recebido_em,
-               coalesce(bool_or(num_linha = 0 AND conteudo = '{CSV_HEADER_TEXT}'), false) AS cabecalho_ok
+               coalesce(bool_or(num_linha = 0 AND conteudo = '{CSV_HEADER_TEXT.replace(',', sep)}'), false) AS cabecalho_ok
         FROM vendas_entrada GROUP BY ALL),
 lines AS (SELECT v.*, h.cabecalho_ok FROM vendas_entrada v {first_join}
           JOIN hdr h USING (arquivo, recebido_em)
           WHERE NOT (v.formato = 'csv' AND v.num_linha = 0)),
 judged AS (SELECT *, CASE WHEN formato = 'csv'
-                          THEN cabecalho_ok AND coalesce(regexp_full_match(conteudo, '{CSV_LINE_RE}'), false)
+                          THEN cabecalho_ok AND coalesce(regexp_full_match(conteudo, '{line}'), false)
                           ELSE CASE WHEN coalesce(json_valid(conteudo), false) THEN json_type(conteudo) = 'OBJECT' ELSE false END END AS aceita
            FROM lines)
 SELECT arquivo, formato, recebido_em, num_linha, conteudo, aceita,
@@ -138,7 +144,7 @@ SELECT arquivo, formato, recebido_em, num_linha, conteudo, aceita,
                  THEN 'aspas_nao_fechadas'
             WHEN formato = 'csv' THEN 'numero_de_campos'
             ELSE 'json_invalido' END AS motivo,
-       {_typed_columns(extra_json)}
+       {_typed_columns(extra_json, sep)}
 FROM judged"""
 
 

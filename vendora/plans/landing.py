@@ -56,6 +56,9 @@ REGISTRY_SCHEMA = T.StructType(
 )
 
 
+#: What tells one landing line from all others.
+LINE_KEYS = ["arquivo", "recebido_em", "num_linha"]
+
 BRONZE_TABLE = "bronze_entrada"
 QUARANTINE_TABLE = "quarentena_entrada"
 
@@ -87,12 +90,17 @@ class LandingStore:
         return read_layer(spark, self.bronze, STORED_BRONZE_SCHEMA)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        """Rejected lines; those that only waited for their file's header are left out once it has come."""
+        """Rejected lines, without those that have since been replayed or whose file's missing header has come."""
         headed = self.read_registry(spark).where("cabecalho_ok").select("arquivo", "recebido_em").distinct()
         stored = read_layer(spark, self.quarantine, STORED_QUARANTINE_SCHEMA)
         waited = (F.col("q.motivo") == landing.BAD_HEADER) & (F.col("h.arquivo").isNotNull())
         joined = stored.alias("q").join(headed.alias("h"), ["arquivo", "recebido_em"], "left")
-        return joined.where(~F.coalesce(waited, F.lit(False))).select(*[f"q.{c}" for c in stored.columns])
+        left = joined.where(~F.coalesce(waited, F.lit(False))).select(*[f"q.{c}" for c in stored.columns])
+        return left.join(self.read_replayed(spark).select(*LINE_KEYS), LINE_KEYS, "left_anti").select(*stored.columns)
+
+    def read_replayed(self, spark: SparkSession) -> DataFrame:
+        """Bronze rows that replays have recovered from the quarantine; their loads are numbered below zero."""
+        return self.read_bronze(spark).where("lote < 0")
 
     def read_registry(self, spark: SparkSession) -> DataFrame:
         return read_layer(spark, self.registry, REGISTRY_SCHEMA)

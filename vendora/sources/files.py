@@ -8,7 +8,7 @@ with their raw text instead of failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,3 +62,37 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
         .json(path)
     )
     return _finish(df)
+
+
+def line_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream of the lines of all .csv and .json files under ``folder``, with where each was found.
+
+    Lines end in a line feed. Files that keep an old time of change when they
+    are copied into the folder are taken in as well.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True).option("pathGlobFilter", "*.{csv,json}")
+    lines = reader.option("lineSep", "\n").option("maxFileAge", "36500d").text(folder)
+    return lines.select(
+        F.col("value").alias("conteudo"),
+        F.col("_metadata.file_path").alias("arquivo"),
+        F.col("_metadata.file_modification_time").alias("recebido_em"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    )
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Landing lines from one batch of ``line_file_stream``: numbered from 0 in CSV files, from 1 in JSON files.
+
+    Spark reads a large file in blocks, each by one task from top to bottom. So
+    a line's number is its place in the block plus the lines of the blocks
+    before it, and no file has to be gathered or sorted.
+    """
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    blocks = placed.groupBy("arquivo", "_block").agg(F.min("_place").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("arquivo").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("arquivo", "_block", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    kind = F.when(F.col("arquivo").endswith(".csv"), "csv").otherwise("json")
+    number = F.col("_before") + F.col("_place") - F.col("_first") + F.when(kind == "csv", 0).otherwise(1)
+    return placed.join(blocks, ["arquivo", "_block"]).select(
+        "arquivo", kind.alias("formato"), "recebido_em", number.cast("int").alias("num_linha"), "conteudo"
+    )

@@ -27,13 +27,25 @@ from pyspark.sql import types as T
 
 from vendora.schemas import BRONZE_FIELDS, BRONZE_SCHEMA, CSV_HEADER
 
-# One CSV field: a quoted text with "" for a quote, or bare text without quotes
-# or commas. Possessive quantifiers keep matching linear on long lines.
-_FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
-# A whole valid data line: exactly as many fields as Bronze has columns.
-CSV_LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{{len(BRONZE_FIELDS) - 1}}}\z"
-# Each field with the separator that ends it, captured for extraction.
-CSV_FIELD_PATTERN = rf'("(?:[^"]|"")*+"|[^",]*+)(?:,|\z)'
+
+def _field_pattern(separator: str) -> str:
+    """One CSV field: a quoted text with "" for a quote, or bare text without quotes or separators.
+
+    Possessive quantifiers keep matching linear on long lines.
+    """
+    return rf'"(?:[^"]|"")*+"|[^"{separator}]*+'
+
+
+def csv_line_pattern(separator: str) -> str:
+    """A whole valid data line: exactly as many fields as Bronze has columns."""
+    field = f"(?:{_field_pattern(separator)})"
+    return rf"^{field}(?:{separator}{field}){{{len(BRONZE_FIELDS) - 1}}}\z"
+
+
+def csv_field_pattern(separator: str) -> str:
+    """Each field with the separator that ends it, captured for extraction."""
+    return rf"({_field_pattern(separator)})(?:{separator}|\z)"
+
 
 # A decimal number, with spaces around it at most.
 NUMBER_PATTERN = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
@@ -127,20 +139,23 @@ def _one_json_object(text: Column) -> Column:
     return (F.size(listed) == 1) & F.schema_of_variant(keyed).startswith("OBJECT")
 
 
-def parse_lines(lines: DataFrame, extra_json: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, extra_json: list[tuple[str, T.DataType]] | None = None, separator: str = ","
+) -> DataFrame:
     """Parse landing lines into typed Bronze values with an accept flag and reason.
 
     Input: landing lines plus ``cabecalho_ok`` (see ``with_delivery``). CSV
     header lines (line 0) are dropped. Output: the landing columns, ``aceita``,
     ``motivo`` (NULL when accepted) and the 21 Bronze columns, plus any
-    ``extra_json`` keys read from JSON lines (NULL for CSV lines).
+    ``extra_json`` keys read from JSON lines (NULL for CSV lines). ``separator``,
+    a comma or a semicolon, stands between the fields of CSV lines.
     """
     extra_json = extra_json or []
     is_csv = F.col("formato") == "csv"
     data_lines = lines.where(~(is_csv & (F.col("num_linha") == 0)))
     text = F.col("conteudo")
 
-    csv_ok = F.coalesce(text.rlike(CSV_LINE_PATTERN), F.lit(False))
+    csv_ok = F.coalesce(text.rlike(csv_line_pattern(separator)), F.lit(False))
     odd_quotes = (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
     json_ok = _one_json_object(text)
     accepted = F.when(is_csv, F.col("cabecalho_ok") & csv_ok).otherwise(F.coalesce(json_ok, F.lit(False)))
@@ -169,7 +184,7 @@ def parse_lines(lines: DataFrame, extra_json: list[tuple[str, T.DataType]] | Non
         "conteudo",
         "aceita",
         reason.alias("motivo"),
-        F.when(is_csv & F.col("aceita"), F.regexp_extract_all(text, F.lit(CSV_FIELD_PATTERN), 1)).alias("__tokens"),
+        F.when(is_csv & F.col("aceita"), F.regexp_extract_all(text, F.lit(csv_field_pattern(separator)), 1)).alias("__tokens"),
         F.when(~is_csv & F.col("aceita"), F.from_json(text, json_schema)).alias("__json"),
     )
     values = [

@@ -142,15 +142,17 @@ def batch_loader(
     states: DataFrame,
     products: DataFrame,
     after_step: Callable[[str, int], None] | None = None,
+    to_lines: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the on-arrival load.
 
+    ``to_lines`` turns a batch into landing lines, for streams that carry others.
     ``after_step(step, batch_id)`` is called after each stage ('bronze',
     'layers'), for progress reporting.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = load_deliveries(spark, batch, store, batch_id)
+        touched = load_deliveries(spark, to_lines(batch) if to_lines else batch, store, batch_id)
         if after_step:
             after_step("bronze", batch_id)
         add_to_layers(spark, store, batch_id, touched, states, products)
@@ -171,10 +173,11 @@ def start_arrival_load(
     available_now: bool = True,
     processing_time: str | None = None,
     after_step: Callable[[str, int], None] | None = None,
+    to_lines: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start the on-arrival load; with ``available_now`` it stops once caught up."""
     store.ensure(spark)
-    writer = stream.writeStream.foreachBatch(batch_loader(spark, store, states, products, after_step)).option(
+    writer = stream.writeStream.foreachBatch(batch_loader(spark, store, states, products, after_step, to_lines)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

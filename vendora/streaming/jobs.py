@@ -13,7 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vendora.plans.expected_sql import BRONZE_NAMES, parsed_lines_sql
 from vendora.plans.warehouse import job_warehouse
+from vendora.schemas import LANDED_BRONZE_SCHEMA
+from vendora.sources.files import line_file_stream, numbered_lines
 from vendora.sources.tables import LANDING, Inputs
 from vendora.streaming.arrivals import (
     ARRIVALS_SCHEMA,
@@ -24,6 +27,7 @@ from vendora.streaming.arrivals import (
     start_arrival_monitor,
 )
 from vendora.plans.layers import read_layer
+from vendora.streaming.replay import replay_semicolon_files
 
 
 LOAD_JOB = "on_arrival_load"
@@ -67,3 +71,34 @@ def arrival_volume_by_hour(spark: SparkSession, directory: str, *, warehouse: st
     stream = landing_stream(spark, _landing_glob(directory))
     start_arrival_monitor(spark, stream, f"{root}/chegadas", f"{root}/_checkpoint").awaitTermination()
     return arrival_volume(read_layer(spark, f"{root}/chegadas", ARRIVALS_SCHEMA))
+
+
+def replay_quarantined_files(spark: SparkSession, directory: str, *, warehouse: str | None = None) -> DataFrame:
+    """Load the landing files, then recover those quarantined only for their semicolons; returns the recovered rows."""
+    inputs = Inputs(spark, directory)
+    store = run_arrival_load(spark, directory, "replay_quarantined_files", warehouse)
+    replay_semicolon_files(spark, inputs.landing, store, inputs.states, inputs.products)
+    return store.read_replayed(spark).select(*LANDED_BRONZE_SCHEMA.fieldNames())
+
+
+def load_files_from_folder(
+    spark: SparkSession, files: str, states: DataFrame, products: DataFrame, warehouse: str
+) -> ArrivalStore:
+    """Load the CSV and JSON files under the folder ``files``, each once, into the store at ``warehouse``.
+
+    Files that arrive later are taken in by the next call, which goes on where
+    this one ended.
+    """
+    store = ArrivalStore(warehouse)
+    stream = line_file_stream(spark, files)
+    start_arrival_load(
+        spark, stream, store, f"{warehouse}/_checkpoint", states, products, to_lines=numbered_lines
+    ).awaitTermination()
+    return store
+
+
+# ------------------------------------------- expected-result SQL (DuckDB dialect)
+
+# With a semicolon as separator, only files with a semicolon header have accepted lines.
+REPLAY_QUARANTINED_FILES_SQL = f"""SELECT {BRONZE_NAMES}, arquivo, num_linha
+FROM ({parsed_lines_sql(sep=";")}) WHERE aceita AND formato = 'csv'"""
