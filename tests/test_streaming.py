@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -11,9 +12,11 @@ from pyspark.sql.utils import StreamingQueryException
 from tests.conftest import assert_same_rows, data_dir
 from vendora.plans.landing import load_deliveries
 from vendora.plans.warehouse import shared_root
+from vendora.schemas import CSV_HEADER, LANDING_SCHEMA
 from vendora.sources.tables import Inputs
 from vendora.streaming.arrivals import ArrivalStore, landing_stream, start_arrival_load
 from vendora.streaming import jobs
+from vendora.streaming.replay import replay_semicolon_files
 
 
 def _root(spark) -> str:
@@ -129,3 +132,21 @@ def test_landing_table_may_be_a_folder(spark):
     source.landing.repartition(3).write.parquet(f"{root}/vendas_entrada.parquet")
     volume = jobs.arrival_volume_by_hour(spark, root, warehouse=f"{root}/volume")
     assert volume.agg(F.sum("linhas")).first()[0] == source.landing.count()
+
+
+def test_replay_takes_lines_out_of_the_quarantine_once(spark):
+    """The file, written with semicolons, is made up for the test; its second line is cut short."""
+    sale = '1;2024;5;3;"10:00:00";"Site";;1;"Mesa; 2 m";;49,9;2;"Pix";7;"Ana";;30;"Recife";"Pernambuco";;5'
+    when = dt.datetime(2024, 5, 4)
+    texts = [CSV_HEADER.replace(",", ";"), sale, "2;2024"]
+    lines = spark.createDataFrame([("a.csv", "csv", when, n, t) for n, t in enumerate(texts)], LANDING_SCHEMA)
+    inputs, store = Inputs(spark, data_dir("sf0.001")), ArrivalStore(_root(spark))
+    store.ensure(spark)
+    load_deliveries(spark, lines, store, 0)
+    assert store.read_quarantine(spark).count() == 2
+    for _ in range(2):
+        replay_semicolon_files(spark, lines, store, inputs.states, inputs.products)
+        assert [r.num_linha for r in store.read_quarantine(spark).collect()] == [2]
+        row = store.read_silver(spark).collect()
+        assert [(r.produto, r.preco_unitario, r.uf_cliente) for r in row] == [("Mesa; 2 m", None, "PE")]
+        assert store.read_gold(spark).count() == 1

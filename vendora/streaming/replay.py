@@ -51,6 +51,7 @@ def replay_semicolon_files(
         add_to_layers(spark, store, lote, touched, states, products)
         # No new lines of these deliveries: the registry's figures of them stay as they are.
         none = [F.lit(False).alias("cabecalho_ok"), F.lit(0).cast("long").alias("linhas_dados"), F.lit(0).cast("long").alias("marca")]
-        write_layer(rows.select(*delivery).distinct().select(*delivery, *none, this_load), store.registry, ["lote"], mode="partitions")
+        stored = store.read_bronze(spark).where(F.col("lote") == lote).select(*delivery).distinct()
+        write_layer(stored.select(*delivery, *none, this_load), store.registry, ["lote"], mode="partitions")
     finally:
         rows.unpersist()
