@@ -25,8 +25,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, directory: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
-    """Drop the lines that a source repeats in over a tenth of its documents; every document stays."""
-    cleaned = boilerplate.drop_boilerplate_lines(docs, F.col("source"), F.split("text", "\n"), max_ratio=0.1, min_pages=3)
+    """Drop the lines that a source repeats in over a tenth of its different documents; every document stays.
+
+    Copies count once: the next stage keeps one of them, which must still have its text.
+    """
+    cleaned = boilerplate.drop_boilerplate_lines(
+        docs, F.col("source"), F.split("text", "\n"), max_ratio=0.1, min_pages=3, count_copies=False
+    )
     text = F.array_join("kept_lines", "\n")
     return cleaned.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
 

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vendora.llm import adaptive_rules, boilerplate, leaks, licences, line_quality, repeats, sharding, simhash, suffix_tree
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, hash int, at int, shard int, _host int"
@@ -139,6 +140,13 @@ def test_boilerplate_removal_allows_its_own_names_as_columns(spark):
     assert [r.kept_lines for r in kept.collect()] == [[]] * 4
 
 
+def test_copies_of_a_text_do_not_make_it_boilerplate(spark):
+    texts = [f"menu\nstory {i}" for i in range(20)] + ["menu\nalpha beta\ngamma delta"] * 10
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, _docs(spark, list(enumerate(texts))), "")
+    got = {r.doc_id: r.text for r in cleaned.collect()}
+    assert got == {i: f"story {i}" for i in range(20)} | {i: "alpha beta\ngamma delta" for i in range(20, 30)}
+
+
 def test_html_lines_leave_out_scripts(spark):
     html = '<p>One <b>two</b></p><script>var x = "<p>no</p>"</script><!-- no --><div> three\n</div>'
     row = spark.createDataFrame([(html, "HTTPS://www.Site.example:80/x")], "html string, url string")

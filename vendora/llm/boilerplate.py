@@ -27,7 +27,7 @@ def url_host(url: Column) -> Column:
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, host: Column, lines: Column, max_ratio: float = 0.1, min_pages: int = 3
+    pages: DataFrame, host: Column, lines: Column, max_ratio: float = 0.1, min_pages: int = 3, count_copies: bool = True
 ) -> DataFrame:
     """Add ``kept_lines``: each page's lines without those on more than ``max_ratio`` of its host's pages.
 
@@ -38,11 +38,16 @@ def drop_boilerplate_lines(
     page) / ``max_ratio`` such lines, so its list stays short however large it
     is. NULL hosts form one site; a page with NULL lines keeps NULL. Every
     input column and row is kept, but a column called kept_lines is replaced.
+
+    Without ``count_copies``, pages of a host with the same lines count as one
+    page, so that a text is not taken for boilerplate because it has many copies.
     """
     names = [c for c in pages.columns if c != "kept_lines"]
     numbered = [f"_{i}" for i in range(len(names))]  # no input name can clash with those used here
     listed = pages.select(*[F.col(f"`{c}`") for c in names], host, lines).toDF(*numbered, "_host", "_lines")
     per_page = listed.select("_host", F.array_distinct(_line_keys(F.col("_lines"))).alias("keys"))
+    if not count_copies:
+        per_page = per_page.distinct()
     totals = per_page.groupBy("_host").agg(F.count("*").alias("pages"))
     counts = per_page.select("_host", F.explode("keys").alias("key")).where("key is not null").groupBy("_host", "key").count()
     common = counts.where(F.col("count") >= min_pages).alias("c").join(totals.alias("t"), F.expr("c._host <=> t._host"))
