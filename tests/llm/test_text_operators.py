@@ -211,6 +211,100 @@ def test_licences_by_sentence_rules():
     assert named("You may not have a license to fish.") == [] and named(None) == [] and named("") == []
 
 
+GNU_HEADER = """This {0} is free software{1} you can redistribute it and/or modify
+it under the terms of the GNU {2}General Public License as published by
+the Free Software Foundation{3} either version {4} of the License, or
+(at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {2}General Public License for more details.
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED.
+"""
+ADVERTISING = """
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement:
+     This product includes software developed by the organization.
+"""
+NAMES = """
+{}. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+AND FITNESS.
+"""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+
+
+@pytest.mark.parametrize(
+    "text, licence, rule",
+    [
+        (MIT, "MIT", "mit-grant mit-condition as-is"),
+        (ISC, "ISC", "isc-grant as-is"),
+        (BSD.format(""), "BSD", "bsd-redistribution as-is"),
+        (BSD.format(NAMES.format(3)), "BSD", "bsd-redistribution as-is"),
+        (BSD.format(ADVERTISING + NAMES.format(4)), "BSD", "bsd-redistribution bsd-advertising as-is"),
+        (GNU_HEADER.format("program", ":", "", ",", 3), "GPL-3.0-or-later", "gpl-free-software gpl-no-warranty"),
+        (GNU_HEADER.format("program", ";", "", ";", 2), "GPL-2.0-or-later", "gpl-free-software gpl-no-warranty"),
+        (GNU_HEADER.format("library", ";", "Lesser ", ";", 2.1), "LGPL", "lgpl-free-software"),
+        (APACHE, "Apache-2.0", "apache-2-notice apache-2-comply"),
+        (MPL, "MPL-2.0", "mpl-2-notice"),
+        ("# SPDX-License-Identifier: MIT\nimport os\n", "MIT", "spdx"),
+        ("/* A file.\n * SPDX-License-Identifier: GPL-2.0-only OR Apache-2.0 */\nint x;", "GPL-2.0-only OR Apache-2.0", "spdx"),
+        ("Licensed under the GNU General Public License, version 3.0.", "GPL-3.0", "gpl-3-notice"),
+        ("Licensed under the GNU General Public License, version 2.", "GPL-2.0", "gpl-2-notice"),
+        ("Licensed under a Creative Commons BY-SA 4.0 International License.", "CC-BY-SA-4.0", "cc-notice"),
+    ],
+)
+def test_licences_in_their_original_wording(text, licence, rule):
+    for around in ("{}", "A title\n\n{}\n\nMore text follows."):
+        assert [(x["licence"], x["rule"]) for x in licences.declared_licences(around.format(text))] == [(licence, rule)]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_encoding_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
