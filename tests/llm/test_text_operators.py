@@ -125,6 +125,21 @@ def test_measures_equal_counting_in_python(spark, texts):
         assert (got[d].n_words, got[d].word_chars, got[d].n_repeat_words, got[d].n_dup_lines) == expected
 
 
+def _kept_by_source(spark, sizes, capitals):
+    """Whether a text with so many capitals is kept in a source of few capitals and in one of many."""
+    rng = random.Random(8)
+    text = lambda n: " ".join(w.capitalize() if i < n else w for i, w in enumerate(_words(rng, 60, 10_000)))
+    rows = [(text(i % most), source) for source, most in (("calm", 4), ("loud", 60)) for i in range(sizes[source])]
+    rows += [(text(capitals), "calm"), (text(capitals), "loud")]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    judged = adaptive_rules.judge_documents(docs).where(F.col("doc_id") >= len(rows) - 2)
+    return {r.source: r.kept for r in judged.collect()}
+
+
+def test_sources_judge_the_same_text_by_their_own_limits(spark):
+    assert _kept_by_source(spark, {"calm": 300, "loud": 300}, capitals=25) == {"calm": False, "loud": True}
+
+
 def test_boilerplate_lines_go_by_site(spark):
     rows = [("a", i, f"menu\nmenu\n\nstory {i}") for i in range(10)] + [("b", 10, "menu\nalone"), (None, 11, None)]
     pages = spark.createDataFrame(rows, "host string, pages int, text string")

@@ -1,6 +1,7 @@
 """Quality rules whose limits follow each language and source.
 
-Limits come from quantile sketches of every document's measures. Sketches merge,
+Limits come from quantile sketches of the measures of all documents that pass
+the base rules. Sketches merge,
 so a small source borrows its language's merged sketch, and each limit is one
 row per group however many documents the group has.
 """
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 #: Characters that mark markup and debris rather than prose.
 SYMBOLS = "#*$%&|<>"
 SPACE = r"[\x20\x09-\x0D]"
-#: Measures held against a limit, with the least distance from the median that can fail.
-SHARES = {"symbol_share": 0.05, "capital_share": 0.15, "repeat_share": 0.35, "dup_line_share": 0.4}
+#: Measures held against a limit, with the distance above the third quartile that passes where a group has next to no
+#: spread: most texts have no symbols or repeats at all, and one chance repeat is a large share of a short text.
+SHARES = {"symbol_share": 0.05, "capital_share": 0.01, "repeat_share": 0.35, "dup_line_share": 0.4}
 #: Groups with fewer documents use the limits of their language.
 LEAST_ROWS = 200
 
@@ -77,13 +79,13 @@ def _covered(keys: Column) -> Column:
     return F.get(F.transform(F.transform(ordered, repeated), cover), F.lit(0))
 
 
-def judge_documents(docs: DataFrame, spread: float = 4.0) -> DataFrame:
+def judge_documents(docs: DataFrame, spread: float = 8.0) -> DataFrame:
     """Judge every document by fixed base rules and by the limits of its language and source.
 
     ``docs`` has doc_id, text, lang and source; NULL languages and sources are
     groups of their own. A document fails a share when it lies further above
-    the group's median than ``spread`` times the distance from the median to
-    the third quartile, and further than the share's least distance. Returns
+    the group's third quartile than ``spread`` times the distance between its
+    quartiles; groups without such a distance use the share's own. Returns
     doc_id, lang, source, the measures, ``base_failed`` and ``kept``. Empty
     and NULL texts fail the base rules.
     """
@@ -99,8 +101,8 @@ def judge_documents(docs: DataFrame, spread: float = 4.0) -> DataFrame:
         .withColumn("dup_line_share", part("n_dup_lines", "n_lines"))
         .checkpoint()
     )
-    limits = _limits(measured, spread).alias("l")
-    judged = measured.alias("m").join(limits, F.expr("m.lang <=> l.lang and m.source <=> l.source"))
+    limits = _limits(measured.where(~F.col("base_failed")), spread).alias("l")
+    judged = measured.alias("m").join(limits, F.expr("m.lang <=> l.lang and m.source <=> l.source"), "left")
     fine = ~F.col("base_failed")
     for share in SHARES:
         fine = fine & (F.col(f"m.{share}") <= F.col(f"l.{share}"))
@@ -117,6 +119,6 @@ def _limits(measured: DataFrame, spread: float) -> DataFrame:
     limits = []
     for share, least in SHARES.items():
         sketch = F.when(F.col("s.rows") >= LEAST_ROWS, F.col(f"s.{share}")).otherwise(F.col(f"g.{share}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        limits.append((middle + F.greatest((upper - middle) * spread, F.lit(least))).alias(share))
+        lower, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        limits.append((upper + F.greatest((upper - lower) * spread, F.lit(least))).alias(share))
     return both.select("s.lang", "s.source", *limits)
