@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.llm import adaptive_rules, boilerplate, bpe, leaks, licences, line_quality, repeats, sharding, simhash, suffix_tree
+from vendora.llm import (
+    adaptive_rules,
+    boilerplate,
+    bpe,
+    conversation_trie,
+    leaks,
+    licences,
+    line_quality,
+    mixing,
+    repeats,
+    sharding,
+    simhash,
+    spelling_variants,
+    suffix_tree,
+)
 from vendora.sources.tables import read_table
 
 
@@ -111,3 +125,36 @@ def document_licences(spark: SparkSession, directory: str) -> DataFrame:
     """Every licence that a document declares: one row per declaration."""
     found = licences.with_licences(read_table(spark, directory, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.inline("licences"))
+
+
+def source_mix(spark: SparkSession, directory: str) -> DataFrame:
+    """A training mix of one and a half times all words, the sources weighing 5, 2 and 1 in turn, none taken over twice."""
+    mixed = mixing.mix_sources(read_table(spark, directory, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def word_variants(spark: SparkSession, directory: str) -> DataFrame:
+    """The likely intended form of every word of seven letters or more in the documents."""
+    found = read_table(spark, directory, "documents").select(F.explode(spelling_variants.long_words(F.col("text"), 7)).alias("word"))
+    return spelling_variants.group_variants(found, least_length=7, least_count=2, ratio=10)
+
+
+def shared_beginnings(spark: SparkSession, directory: str) -> DataFrame:
+    """Every distinct beginning of the conversations, with the characters that storing it once would save."""
+    return beginnings(conversation_trie.gather_turns(read_table(spark, directory, "conversations")))
+
+
+def beginnings(conversations: DataFrame) -> DataFrame:
+    """The trie of gathered conversations, each node with a digest of the conversations that end there."""
+    nodes, members = conversation_trie.prefix_trie(conversations)
+    joined = nodes.join(conversation_trie.member_digests(members), ["conv_id", "depth"], "left")
+    return joined.select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
