@@ -140,6 +140,35 @@ def test_sources_judge_the_same_text_by_their_own_limits(spark):
     assert _kept_by_source(spark, {"calm": 300, "loud": 300}, capitals=25) == {"calm": False, "loud": True}
 
 
+def test_verdicts_equal_limits_from_sorted_values(spark):
+    """Exact quantiles in plain Python; two copies of the table are judged like one."""
+    rng = random.Random(12)
+    rows = []
+    for source, odd in (("plain", 0.0), ("marked", 0.3), ("shouting", 0.0), (None, 0.1)):
+        for _ in range(rng.choice([40, 90])):
+            words = [w.upper() if source == "shouting" and rng.random() < 0.5 else w for w in _words(rng, rng.randrange(45, 120), 3000)]
+            words += ["###"] * (rng.randrange(1, 60) if rng.random() < odd else 0) + words[:3] * rng.randrange(3)
+            rows.append((len(rows), "\n".join(" ".join(words[k : k + 9]) for k in range(0, len(words), 9)), rng.choice(["en", None]), source))
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, lang string, source string, _counted int, kept int")
+    got = adaptive_rules.judge_documents(docs).toPandas().replace({np.nan: None})
+    kept = dict(zip(got["doc_id"], ~got["base_failed"].astype(bool)))
+    at = lambda values, q: sorted(values)[max(int(np.ceil(q * len(values))) - 1, 0)]
+    for shares in (["symbol_share"], ["capital_share", "repeat_share", "dup_line_share"]):
+        left = got[[kept[d] for d in got["doc_id"]]]
+        for row in got.itertuples():
+            lang = left[[x == row.lang for x in left["lang"]]]
+            own = lang[[x == row.source for x in lang["source"]]]
+            weight = len(own) / (len(own) + adaptive_rules.EVEN_SHARE * len(lang)) if len(lang) else 0
+            for share in shares:
+                quantile, times = adaptive_rules.SHARES[share]
+                if kept[row.doc_id]:
+                    median, upper = (weight * at(own[share], q) + (1 - weight) * at(lang[share], q) for q in (0.5, quantile))
+                    kept[row.doc_id] = getattr(row, share) <= upper + times * (upper - median) + adaptive_rules.FLOOR
+    assert {r.doc_id: r.kept for r in got.itertuples()} == kept and 0 < sum(kept.values()) < len(kept)
+    twice = adaptive_rules.judge_documents(docs.union(docs)).select("doc_id", "kept").distinct().collect()
+    assert {r.doc_id: r.kept for r in twice} == kept and len(twice) == len(kept)
+
+
 def test_boilerplate_lines_go_by_site(spark):
     rows = [("a", i, f"menu\nmenu\n\nstory {i}") for i in range(10)] + [("b", 10, "menu\nalone"), (None, 11, None)]
     pages = spark.createDataFrame(rows, "host string, pages int, text string")
@@ -162,8 +191,42 @@ def test_copies_of_a_text_do_not_make_it_boilerplate(spark):
     assert got == {i: f"story {i}" for i in range(20)} | {i: "alpha beta\ngamma delta" for i in range(20, 30)}
 
 
+def test_near_copies_keep_their_text_in_the_corpus(spark):
+    """A third of a source are near copies of one text; the shared menu still goes."""
+    rng = random.Random(9)
+    base = [" ".join(_words(rng, 12)) for _ in range(30)]
+    texts = ["menu of the site\n" + "\n".join(" ".join(_words(rng, 12)) for _ in range(8)) for _ in range(40)]
+    for k in range(20):
+        texts.append("menu of the site\n" + "\n".join([*base[:k], base[k] + " changed", *base[k + 1 :]]))
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, _docs(spark, list(enumerate(texts))), "")
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {i: t.partition("\n")[2] for i, t in enumerate(texts)}
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_corpus_pipeline_from_end_to_end(spark, tmp_path):
+    rng = random.Random(10)
+    good = lambda lines: "\n".join(" ".join(_words(rng, 12, 5000)).capitalize() + "." for _ in range(lines))
+    bad = lambda: "\n".join(" ".join(w + "&&&" for w in _words(rng, 12)) for _ in range(5))
+    item, near = good(4), good(30)
+    texts = [good(rng.randrange(3, 12)) for _ in range(40)] + [bad() for _ in range(40)]
+    texts += [near.replace(near.split()[k], "changed", 1) for k in range(0, 100, 10)] + [good(3) + "\n" + item, None, ""]
+    _docs(spark, list(enumerate(texts))).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(d, int(d < 40)) for d in range(80)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(range(40)) <= set(got) and not set(got) & set(range(40, 80)) and 90 not in got
+    copies = [got[d].decoded_text for d in range(80, 90) if d in got]
+    assert copies and all(len(text.split()) > 300 for text in copies)
+
+
+def test_html_lines_go_on_behind_inline_tags(spark):
+    html = '<ul><li>Click <a href="/x">here</a> to read <B>more</B> of <!-- x -->part 0</li><li><blockquote>Two</blockquote>three<br/>four</li></ul>'
+    row = spark.createDataFrame([(html,), (None,)], "html string").select(boilerplate.html_lines(F.col("html"))).collect()
+    assert [r[0] for r in row] == [["Click here to read more of part 0", "Two", "three", "four"], None]
+
+
 def test_html_lines_leave_out_scripts(spark):
-    html = '<p>One <b>two</b></p><script>var x = "<p>no</p>"</script><!-- no --><div> three\n</div>'
+    html = '<p>One</p><p><b>two</b></p><script>var x = "<p>no</p>"</script><!-- no --><div> three\n</div>'
     row = spark.createDataFrame([(html, "HTTPS://www.Site.example:80/x")], "html string, url string")
     got = row.select(boilerplate.html_lines(F.col("html")), boilerplate.url_host(F.col("url"))).first()
     assert list(got) == [["One", "two", "three"], "site.example"]

@@ -177,19 +177,19 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file))
     others = [c for c in docs.columns if c not in (text_column, "token_ids", "decoded_text")]
-    rows = docs.select(*[F.col(f"`{c}`") for c in others], F.col(text_column).cast("string").alias("_text"))
-    out = rows.drop("_text").withColumns({"token_ids": F.lit(b""), "decoded_text": F.lit("")}).schema
-    return rows.mapInArrow(partial(_encode_batches, vocabulary=vocabulary), out)
+    rows = docs.select(*[F.col(f"`{c}`") for c in others], F.col(text_column).cast("string").alias(text_column))
+    out = rows.drop(text_column).withColumns({"token_ids": F.lit(b""), "decoded_text": F.lit("")}).schema
+    return rows.mapInArrow(partial(_encode_batches, vocabulary=vocabulary, column=text_column), out)
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
+def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary, column: str) -> Iterator[pa.RecordBatch]:
     bpe = None
-    for batch in (part for whole in batches for part in slices(whole, "_text")):
+    for batch in (part for whole in batches for part in slices(whole, column)):
         bpe = bpe or WordBpe(vocabulary.value)
-        ids, first, decoded = bpe.encode([t or "" for t in batch.column("_text").to_pylist()])
+        ids, first, decoded = bpe.encode([t or "" for t in batch.column(column).to_pylist()])
         packed = ids.astype("<u4").tobytes()
         borders = (4 * first).tolist()
-        columns = [c for name, c in zip(batch.schema.names, batch.columns) if name != "_text"]
+        columns = [c for name, c in zip(batch.schema.names, batch.columns) if name != column]
         columns += [pa.array([packed[a:b] for a, b in zip(borders, borders[1:])], pa.binary()), pa.array(decoded, pa.string())]
-        names = [name for name in batch.schema.names if name != "_text"] + ["token_ids", "decoded_text"]
+        names = [name for name in batch.schema.names if name != column] + ["token_ids", "decoded_text"]
         yield pa.RecordBatch.from_arrays(columns, names)

@@ -163,23 +163,21 @@ def _scale(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(float(ab[0]), 1e-3), float(ab[1])
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, learn_from: Column, most_texts: int = 4000, most_lines: int = 64
-) -> LineChain:
+def train(docs: DataFrame, labels: DataFrame, learn_from: Column, most_texts: int = 4000) -> LineChain:
     """Fit the line model on labelled texts.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); rows without either are
-    left out. Only rows for which ``learn_from`` holds are used, at most
-    ``most_texts`` of them chosen by a hash of their id, and of each text at
-    most its first ``most_lines`` lines. These two bound what is gathered for
-    fitting; scoring always reads whole texts.
+    left out, and so are documents labelled both ways. Only rows for which
+    ``learn_from`` holds are used, at most ``most_texts`` of them chosen by a
+    hash of their id, which bounds what is gathered for fitting. Their texts are
+    learned from as a whole. Without labels every score is 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & learn_from)
-    chosen = usable.select("doc_id", "quality").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
+    chosen = usable.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
+    chosen = chosen.where("quality = most").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
     # At most most_texts rows of two numbers.
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-    schema = "quality int, features binary, size binary"
-    rows = texts.select("quality", "text").mapInArrow(partial(_training_rows, most=most_lines), schema).collect()
+    rows = texts.select("quality", "text").mapInArrow(_training_rows, "quality int, features binary, size binary").collect()
     rows = sorted((r for r in rows if r.size), key=lambda r: (r.features, r.quality))
     features = np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(-1, FEATURES)
     size = np.frombuffer(b"".join(r.size for r in rows), np.int64)
@@ -187,10 +185,10 @@ def train(
     return fit(features.astype(float), size, first, np.array([r.quality for r in rows], np.int64))
 
 
-def _training_rows(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in slices(whole, "text")):
         features, size, first = line_features(batch.column("text"))
-        spans = [(a, min(b, a + most)) for a, b in zip(first[:-1], first[1:])]
+        spans = list(zip(first[:-1], first[1:]))
         columns = [
             batch.column("quality").cast(pa.int32()),
             pa.array([features[a:b].tobytes() for a, b in spans], pa.binary()),

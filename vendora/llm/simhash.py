@@ -45,6 +45,8 @@ def near_duplicates(
     groups = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
+    # Stored, because Spark splits the rows of a frequent fingerprint only if neither side of the join is an aggregation on it.
+    groups = groups.checkpoint()
     return prints.join(groups, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
