@@ -19,36 +19,41 @@ from vendora.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
-    """Drop documents that the line model, learned from the labelled ones, finds more likely bad than good."""
+    """Drop documents that the line model, learned from the labelled ones, finds more likely bad than good.
+
+    NULL and empty texts get the share of good ones among the labelled texts.
+    """
     scored = line_quality.with_quality(docs, jobs.quality_model(spark, docs, directory))
     return scored.where("quality_score >= 0.5").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
-    """Drop the lines that a source repeats in over a tenth of its different documents; every document stays.
+    """Drop the lines that a source repeats in over a tenth of its documents; every document stays.
 
-    Copies count once: the next stage keeps one of them, which must still have its text.
+    Documents with over four fifths of such lines are copies or near copies of
+    each other and do not count: the next stage keeps one of them, which must
+    still have its text. NULL and empty texts stay as they are.
     """
     cleaned = boilerplate.drop_boilerplate_lines(
-        docs, F.col("source"), F.split("text", "\n"), max_ratio=0.1, min_pages=3, count_copies=False
+        docs, F.col("source"), F.split("text", "\n"), max_ratio=0.1, min_pages=3, copies_share=0.8
     )
     text = F.array_join("kept_lines", "\n")
     return cleaned.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates; all texts without a word are one group."""
     return simhash.keep_one_per_group(docs, shingle_words=4, max_bits=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; NULL and empty texts hold none."""
     found = leaks.with_leaks(docs, read_table(spark, directory, "benchmark"))
     return found.where(F.size("leaks") == 0).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, directory: str) -> DataFrame:
-    """Token ids of every document that is left."""
+    """Token ids of every document that is left; NULL texts count as empty."""
     return bpe.encode_texts(docs, jobs.default_tokenizer()).withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
     )
