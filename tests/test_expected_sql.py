@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from vendora.plans import cleansing, conformed, customers, landing, medallion, nightly, reporting
+from vendora.plans import cleansing, conformed, customers, landing, medallion, nightly, reporting, upkeep
 from vendora.streaming import jobs as streaming_jobs
 
 ORDERED = {"top_products_month", "daily_regional_revenue", "average_ticket_by_channel", "customers_by_state"}
@@ -91,6 +91,10 @@ CASES = [
     ("conformed_silver", conformed.conformed_silver, conformed.CONFORMED_SILVER_SQL),
     ("replay_quarantined_files", streaming_jobs.replay_quarantined_files, streaming_jobs.REPLAY_QUARANTINED_FILES_SQL),
     ("nightly_incremental_run", nightly.nightly_incremental_run, nightly.NIGHTLY_INCREMENTAL_RUN_SQL),
+    ("unique_customers_by_period", upkeep.unique_customers_by_period, upkeep.UNIQUE_CUSTOMERS_BY_PERIOD_SQL),
+    ("state_at_sale", upkeep.state_at_sale, upkeep.STATE_AT_SALE_SQL),
+    ("sales_lookup", upkeep.sales_lookup, upkeep.SALES_LOOKUP_SQL),
+    ("unusual_load_volume", upkeep.unusual_load_volume, upkeep.UNUSUAL_LOAD_VOLUME_SQL),
 ]
 
 

@@ -7,7 +7,7 @@ from vendora.functions.dates import (
     time_of_day,
     valid_time_text,
 )
-from vendora.functions.money import exact_sum, line_revenue, ratio_half_up
+from vendora.functions.money import exact_sum, line_revenue, money_sum, ratio_half_up
 
 __all__ = [
     "date_from_parts",
@@ -16,6 +16,7 @@ __all__ = [
     "time_of_day",
     "valid_time_text",
     "line_revenue",
+    "money_sum",
     "exact_sum",
     "ratio_half_up",
 ]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def line_revenue(quantity: str = "quantidade", price: str = "preco_unitario") -> Column:
     """Value of one sale line: units times unit price, NULL when either is NULL.
 
-    Summing it with ``F.sum`` skips the NULL lines and gives NULL when there is
-    no line with both values, which is the revenue rule of every report.
+    Summing it skips the NULL lines and gives NULL when there is no line with
+    both values, which is the revenue rule of every report.
     """
     return F.col(quantity) * F.col(price)
 
@@ -20,6 +20,11 @@ def exact_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(38,6)"))
 
 
+def money_sum(value: Column) -> Column:
+    """``exact_sum`` as a double: the same total, to the last digit, in whatever order rows are added."""
+    return exact_sum(value).cast("double")
+
+
 def ratio_half_up(total: Column, count: Column, places: int = 2) -> Column:
     """``total / count`` rounded half away from zero to ``places`` decimals, computed exactly.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendora.functions.dates import month_start
-from vendora.functions.money import line_revenue
+from vendora.functions.money import line_revenue, money_sum
 
 
 def gold_daily_kpis(silver: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def gold_daily_kpis(silver: DataFrame) -> DataFrame:
     """
     return silver.groupBy("data", "categoria_produto", "produto").agg(
         F.sum("quantidade").cast("bigint").alias("total_itens_vendidos"),
-        F.sum(line_revenue()).alias("faturamento_total"),
+        money_sum(line_revenue()).alias("faturamento_total"),
         F.count("id_venda").alias("qtd_pedidos"),
     )
 
@@ -33,6 +33,6 @@ def gold_rollup_month_category(gold: DataFrame) -> DataFrame:
     """Re-aggregate Gold to (month, category); each measure skips NULLs."""
     return gold.groupBy(month_start("data").alias("mes"), "categoria_produto").agg(
         F.sum("total_itens_vendidos").cast("bigint").alias("unidades"),
-        F.sum("faturamento_total").alias("faturamento"),
+        money_sum(F.col("faturamento_total")).alias("faturamento"),
         F.sum("qtd_pedidos").cast("bigint").alias("pedidos"),
     )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendora.functions.dates import date_from_parts, date_param, valid_time_text
-from vendora.functions.money import line_revenue
+from vendora.functions.money import line_revenue, money_sum
 from vendora.operators.lookup import unique_dictionary
 from vendora.operators.reports import revenue
 from vendora.schemas import BRONZE_COLUMNS
@@ -226,7 +226,7 @@ def gold_silver_reconciliation(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Per date, Silver's units, revenue and id count next to the sums of Gold's measures."""
     s = silver.groupBy("data").agg(
         F.sum("quantidade").cast("bigint").alias("unidades_silver"),
-        F.sum(line_revenue()).alias("faturamento_silver"),
+        money_sum(line_revenue()).alias("faturamento_silver"),
         F.count("id_venda").alias("linhas_com_id"),
     )
     g = gold.groupBy("data").agg(
@@ -264,3 +264,60 @@ __all__ = [
     "gold_silver_reconciliation",
     "revenue",
 ]
+
+
+def compare_rows(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per ``data``: how many rows are missing from the stored table, and how many it has too many.
+
+    Rows are equal if all columns of ``expected`` are, NULL equal to NULL;
+    repeats count. Dates are compared by a sum of row hashes first, which does
+    not depend on order and moves no rows; only dates that differ are then
+    compared row by row, by two 64-bit hashes.
+    """
+    columns = [c for c in expected.columns if c != "data"]
+    gaps = [F.col(c).isNull() for c in columns]  # a hash passes over NULL, so its place counts as well
+    marks = {"m1": F.xxhash64(*columns, *gaps), "m2": F.xxhash64(*gaps, *columns[::-1])}
+    sides = [df.select("data", *[m.alias(n) for n, m in marks.items()]) for df in (expected, stored)]
+    totals = [F.count("*").alias("linhas"), *[F.sum(F.col(m).cast("decimal(20,0)")).alias(m) for m in marks]]
+    left, right = (side.groupBy("data").agg(*totals).alias(name) for side, name in zip(sides, "eg"))
+    dates = left.join(right, F.expr("e.data <=> g.data"), "full").select(
+        F.coalesce("e.data", "g.data").alias("data"),
+        F.coalesce("e.linhas", F.lit(0)).alias("linhas_esperadas"),
+        F.coalesce("g.linhas", F.lit(0)).alias("linhas_gravadas"),
+        F.expr("e.m1 <=> g.m1 and e.m2 <=> g.m2 and e.linhas <=> g.linhas").alias("iguais"),
+    ).checkpoint()
+    differ = dates.where("not iguais").select(F.col("data").alias("_data"))
+    signed = sides[0].withColumn("n", F.lit(1)).union(sides[1].withColumn("n", F.lit(-1)))
+    signed = signed.join(differ, F.col("data").eqNullSafe(F.col("_data")), "left_semi")
+    rows = signed.groupBy("data", *marks).agg(F.sum("n").alias("n")).groupBy("data").agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("faltam"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("sobram")
+    )
+    return dates.alias("d").join(rows.alias("r"), F.expr("d.data <=> r.data"), "left").select(
+        "d.data",
+        "linhas_esperadas",
+        "linhas_gravadas",
+        F.coalesce("faltam", F.lit(0)).alias("faltam"),
+        F.coalesce("sobram", F.lit(0)).alias("sobram"),
+        "iguais",
+    )
+
+
+def unusual_volume(counts: DataFrame, start: dt.date | str, end: dt.date | str, times: float = 5) -> DataFrame:
+    """Flag dates from ``start`` to ``end`` with far fewer or more rows than their weekday usually has.
+
+    ``counts`` has data and linhas; dates without rows count as 0. A date is
+    held against the same weekday of the eight weeks before it: ``esperado`` is
+    their median and ``desvio`` the median distance from it, and only a date
+    further than ``times`` the latter away is flagged. Medians keep one bad
+    load from hiding the next.
+    """
+    first, last = date_param(start), date_param(end)
+    calendar = counts.sparkSession.range(1).select(F.explode(F.sequence(F.date_sub(first, 56), last)).alias("data"))
+    filled = calendar.join(counts, "data", "left").select("data", F.coalesce("linhas", F.lit(0)).alias("linhas"))
+    before = Window.partitionBy(F.weekday("data")).orderBy("data").rowsBetween(-8, -1)
+    median = lambda values: (F.get(F.array_sort(values), F.lit(3)) + F.get(F.array_sort(values), F.lit(4))) / 2
+    judged = filled.withColumn("antes", F.collect_list("linhas").over(before)).withColumn("esperado", median(F.col("antes")))
+    judged = judged.withColumn("desvio", median(F.transform("antes", lambda n: F.abs(n - F.col("esperado")))))
+    distance = F.col("linhas") - F.col("esperado")
+    kind = F.when(distance < -times * F.col("desvio"), "pouco").when(distance > times * F.col("desvio"), "muito").otherwise("normal")
+    return judged.where(F.col("data") >= first).select("data", "linhas", "esperado", "desvio", kind.alias("situacao"))

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendora.functions.dates import date_param, month_start
-from vendora.functions.money import exact_sum, line_revenue, ratio_half_up
+from vendora.functions.money import exact_sum, line_revenue, money_sum, ratio_half_up
 
 
 def revenue() -> Column:
     """Sum of line values, skipping lines without units or price; NULL if none."""
-    return F.sum(line_revenue())
+    return money_sum(line_revenue())
 
 
 # ---------------------------------------------------------------- Gold reports
@@ -33,7 +33,7 @@ def top_products_month(gold: DataFrame, as_of: dt.date | str | None = None, k: i
     """
     rows = gold.where(F.col("data") >= F.trunc(date_param(as_of), "month"))
     agg = rows.groupBy("produto", "categoria_produto").agg(
-        F.sum("faturamento_total").alias("receita_total"),
+        money_sum(F.col("faturamento_total")).alias("receita_total"),
         F.sum("total_itens_vendidos").cast("bigint").alias("unidades_vendidas"),
         F.sum("qtd_pedidos").cast("bigint").alias("num_pedidos"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -48,6 +48,44 @@ def matched_values(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     return asked.join(known, "chave").groupBy("texto").agg(best).select("texto", "best.valor")
 
 
+def nearest_names(texts: DataFrame, names: DataFrame, codes: DataFrame, edits: int = 2) -> DataFrame:
+    """Read mistyped names: (texto, valor, edicoes) for each distinct text that is near enough to one value.
+
+    ``texts`` has one column; ``names`` and ``codes`` have two, text and value.
+    Case, accents and white space do not count. A text equal to a code has its
+    value with 0 edits; any other that of the name that the fewest inserted,
+    removed or replaced letters lead to, if that takes at most ``edits`` and no
+    other value is as near. Texts without such a value are left out.
+
+    Two texts within that many edits become equal when each loses as many
+    letters or fewer, so they meet in a join on what is left of them.
+    """
+    asked = texts.toDF("texto").where("texto is not null").distinct().withColumn("chave", _variant_keys("texto"))
+    known = names.toDF("nome", "valor").dropna().withColumn("nome", _variant_keys("nome"))
+    longest = known.agg(F.max(F.length("nome"))).first()[0] or 0
+    exact = codes.toDF("nome", "valor").dropna().withColumn("nome", _variant_keys("nome"))
+    exact = asked.join(exact, F.col("chave") == F.col("nome")).groupBy("texto").agg(F.min("valor").alias("valor"), F.lit(0).alias("edicoes"))
+    short = asked.where(F.length("chave") <= longest + edits).join(exact, "texto", "left_anti")
+    rest = lambda df, column: df.withColumn("resto", F.explode(_shortened(F.col(column), edits)))
+    met = rest(short, "chave").join(rest(known, "nome"), "resto").select("texto", "chave", "nome", "valor").distinct()
+    met = met.withColumn("edicoes", F.levenshtein("chave", "nome")).where(F.col("edicoes") <= edits)
+    best = met.groupBy("texto", "edicoes").agg(F.min("valor").alias("valor"), F.count_distinct("valor").alias("n"))
+    best = best.groupBy("texto").agg(F.min(F.struct("edicoes", "valor", "n")).alias("b")).where("b.n = 1")
+    return exact.union(best.select("texto", "b.valor", "b.edicoes"))
+
+
+def _shortened(text: Column, letters: int) -> Column:
+    """The text and all that is left of it when up to ``letters`` of its letters are removed."""
+    without = lambda t: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))),
+        lambda k: F.concat(F.substring(t, F.lit(1), k - 1), F.substring(t, k + 1, F.length(t))),
+    )
+    found = F.array(text)
+    for _ in range(letters):
+        found = F.array_distinct(F.concat(found, F.flatten(F.transform(found, without))))
+    return found
+
+
 def apply_spelling(df: DataFrame, rules: DataFrame, columns: list[str]) -> DataFrame:
     """Replace texts by the rules; rows and other columns stay as they are."""
     result = df
