@@ -282,6 +282,53 @@ def test_leaks_need_question_and_answer(spark):
     assert got == {0: [], 1: [], 2: [], 3: ["1"], 4: [], 5: ["1", "2"]}
 
 
+@pytest.mark.parametrize("per_pass", [leaks.ITEMS_PER_PASS, 7])
+def test_leaks_equal_bm25_over_all_pairs(spark, monkeypatch, per_pass):
+    """The same items are found with the same scores in however many passes the benchmark is searched."""
+    monkeypatch.setattr(leaks, "ITEMS_PER_PASS", per_pass)
+    rng = random.Random(13)
+    items = [" ".join(_words(rng, rng.randrange(8, 25), 300)) + ". " + " ".join(_words(rng, rng.randrange(3, 9), 300)) for _ in range(60)]
+    texts = [None, "", "one"]
+    for k in range(60):
+        copied = items[k].split()
+        for _ in range(rng.randrange(3)):
+            copied[rng.randrange(len(copied))] = "other"
+        texts.append(" ".join([*_words(rng, rng.randrange(90), 300), *copied, *_words(rng, rng.randrange(90), 300)]))
+    plain = lambda text: text.replace(".", " ").lower().split()
+    found = Counter(w for item in items for w in set(plain(item)))
+    lengths = [len(plain(item)) for item in items]
+    longest, mean = max(lengths), sum(lengths) / len(lengths)
+    shingles = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or {tuple(words)}
+    expected = {}
+    for d, text in enumerate(texts):
+        words = plain(text or "")
+        passages = [set(words[i : i + 2 * longest]) for i in range(0, len(words), longest)]
+        for k, item in enumerate(items):
+            count = Counter(plain(item))
+            weight = lambda w: np.log(1 + (60 - found[w] + 0.5) / (found[w] + 0.5)) * count[w] * 2.2 / (count[w] + 1.2 * (0.25 + 0.75 * lengths[k] / mean))
+            score = max((sum(weight(w) for w in count.keys() & p) for p in passages), default=0) / sum(map(weight, count))
+            question, answer = map(plain, item.split(". "))
+            parts = [question, answer] if min(len(question), len(answer)) >= 5 else [question + answer]
+            overlap = min(len(shingles(p) & shingles(words)) / len(shingles(p)) for p in parts)
+            if score >= 0.5 and overlap >= 0.6:
+                expected[d, str(k)] = (round(score, 4), round(overlap, 4))
+    docs = _docs(spark, list(enumerate(texts))).withColumnsRenamed({"shard": "_before", "at": "leaks"})
+    benchmark = spark.createDataFrame(list(enumerate(items)) * 2, "item_id int, text string")
+    rows = leaks.with_leaks(docs, benchmark, threshold=0.5, overlap=0.6).collect()
+    assert {(r.doc_id, x.item_id): (round(x.score, 4), round(x.overlap, 4)) for r in rows for x in r.leaks} == expected
+    assert len(expected) > 20
+
+
+def test_leak_index_stays_small():
+    """Posting lists of 5,000 items of 60 words, most of them rare."""
+    rng = np.random.default_rng(1)
+    items = [(k, " ".join(f"w{w}" for w in np.minimum(rng.zipf(1.2, 60), 200_000))) for k in range(5000)]
+    terms, found = np.unique(np.concatenate([np.unique(leaks.item_terms(text)) for _, text in items]), return_counts=True)
+    index = leaks.build_index(items, leaks.Statistics(5000, 60.0, 60, terms, found))
+    arrays = [index.terms, index.table_row, index.table, index.first, index.blocks, index.bounds, *index.block_terms, *index.impacts]
+    assert sum(a.nbytes for a in arrays) + sum(p.nbytes for parts in index.parts for p in parts) < 50e6
+
+
 def test_licences_by_sentence_rules():
     named = lambda text: [x["licence"] for x in licences.declared_licences(text)]
     assert named("Some prose.\nReleased under the MIT License.") == ["MIT"]

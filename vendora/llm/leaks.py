@@ -1,10 +1,11 @@
 """Find benchmark items inside training texts, by BM25 search and an overlap check.
 
-The index holds the benchmark. Every text is read as overlapping passages, each
-a query. Items stand in blocks; a block's greatest impact per term bounds what
-a passage can score in it, and blocks that cannot reach the threshold are
-skipped, as in block-max WAND. The others are scored in full, and an item above
-the threshold is a leak only if the text holds its question and its answer.
+The index holds the benchmark as posting lists. Every text is read as
+overlapping passages, each a query. Items stand in blocks; a block's greatest
+impact per term bounds what a passage can score in it, and blocks that cannot
+reach the threshold are skipped, as in block-max WAND. The others are scored in
+full, and an item above the threshold is a leak only if the text holds its
+question and its answer.
 """
 
 from __future__ import annotations
@@ -23,10 +24,23 @@ from vendora.llm.words import NOT_ALPHANUMERIC, slices, split, run_hashes, word_
 K1, B = 1.2, 0.75
 #: Items per block of the index.
 BLOCK = 8
-#: Benchmark items searched for in one pass over the texts.
-ITEMS_PER_PASS = 5000
+#: Benchmark items searched for in one pass over the texts, about.
+ITEMS_PER_PASS = 10_000
 #: Consecutive words compared in the overlap check.
 SHINGLE = 5
+#: A term in more than one of so many blocks has its bounds in a table instead of a list.
+COMMON = 8
+
+
+@dataclass
+class Statistics:
+    """What scores depend on besides the item itself, taken over the whole benchmark."""
+
+    items: int
+    mean_length: float
+    longest: int
+    terms: np.ndarray  # sorted hashes
+    found: np.ndarray  # in how many items each term occurs
 
 
 @dataclass
@@ -35,33 +49,55 @@ class ItemIndex:
 
     ids: list
     terms: np.ndarray  # sorted hashes
-    impacts: np.ndarray  # [term, item]
-    bounds: np.ndarray  # [term, block]
+    table_row: np.ndarray  # each term's row in the table of bounds, -1 if it has a list
+    table: np.ndarray  # [row, block]: greatest impact of a common term
+    first: np.ndarray  # where each term's list begins
+    blocks: np.ndarray
+    bounds: np.ndarray
+    block_terms: list[np.ndarray]
+    impacts: list[np.ndarray]  # of each block: [term, item]
     parts: list[list[np.ndarray]]  # shingles of each item's question and answer
     passage: int  # words per half passage: the longest item fits into any two
 
 
-def build_index(items: list[tuple]) -> ItemIndex:
+def item_terms(text: str | None) -> np.ndarray:
+    """Hashes of a text's words, in order."""
+    return word_hashes(split(pa.array([text or ""]), NOT_ALPHANUMERIC, lower=True))
+
+
+def build_index(items: list[tuple], whole: Statistics) -> ItemIndex:
     """Index (id, text) pairs; items without a word are left out."""
-    words = split(pa.array([text or "" for _, text in items], pa.string()), NOT_ALPHANUMERIC, lower=True)
-    hashes, filled = word_hashes(words), np.flatnonzero(np.diff(words.first))
-    terms, term = np.unique(hashes, return_inverse=True)
-    item = words.text_of_word()
-    counts = np.zeros((len(terms), len(items)), np.float32)
-    np.add.at(counts, (term, item), 1)
-    counts = counts[:, filled]
-    length = np.maximum(counts.sum(0), 1)
-    found = (counts > 0).sum(1, keepdims=True)
-    idf = np.log(1 + (len(filled) - found + 0.5) / (found + 0.5))
-    impacts = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length * len(length) / max(length.sum(), 1)))
-    impacts = (impacts / np.maximum(impacts.sum(0), 1e-9)).astype(np.float32)
-    blocks = -(-len(filled) // BLOCK)
-    padded = np.zeros((len(terms), blocks * BLOCK), np.float32)
-    padded[:, : len(filled)] = impacts
-    parts = [_parts(items[k][1], hashes[words.first[k] : words.first[k + 1]]) for k in filled]
+    items = [(name, text, hashes) for name, text in items if len(hashes := item_terms(text))]
+    blocks = -(-len(items) // BLOCK)
+    block_terms, impacts = [], []
+    for at in range(0, len(items), BLOCK):
+        part = [hashes for _, _, hashes in items[at : at + BLOCK]]
+        terms, term = np.unique(np.concatenate(part), return_inverse=True)
+        counts = np.zeros((len(terms), BLOCK))
+        np.add.at(counts, (term, np.repeat(np.arange(len(part)), [len(h) for h in part])), 1)
+        found = whole.found[np.searchsorted(whole.terms, terms)][:, None]
+        idf = np.log(1 + (whole.items - found + 0.5) / (found + 0.5))
+        score = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * counts.sum(0) / whole.mean_length))
+        block_terms.append(terms)
+        impacts.append((score / np.maximum(score.sum(0), 1e-9)).astype(np.float32))
+    # Posting lists: for each term, the blocks that have it, each with its greatest impact.
+    every = np.concatenate([*block_terms, np.empty(0, np.uint64)])
+    block = np.repeat(np.arange(blocks), [len(t) for t in block_terms])
+    bound = np.concatenate([*(i.max(1) for i in impacts), np.empty(0, np.float32)])
+    order = np.argsort(every, kind="stable")
+    terms, first, size = np.unique(every[order], return_index=True, return_counts=True)
+    common = size * COMMON > blocks
+    table_row = np.where(common, np.cumsum(common) - 1, -1)
+    table = np.zeros((int(common.sum()), blocks), np.float32)
+    row = np.repeat(table_row, size)
+    table[row[row >= 0], block[order][row >= 0]] = bound[order][row >= 0]
+    listed = row < 0
+    first = np.concatenate([[0], np.cumsum(np.where(common, 0, size))])
+    parts = [_parts(text, hashes) for _, text, hashes in items]
     return ItemIndex(
-        [items[k][0] for k in filled], terms, padded, padded.reshape(len(terms), blocks, BLOCK).max(2), parts, int(length.max(initial=1))
-    )
+        [name for name, _, _ in items], terms, table_row, table, first, block[order][listed], bound[order][listed],
+        block_terms, impacts, parts, whole.longest,
+    )
 
 
 def _parts(text: str, hashes: np.ndarray) -> list[np.ndarray]:
@@ -96,26 +132,40 @@ def with_leaks(
     found. Other columns are kept; one called leaks is replaced.
     """
     kept = docs.drop("leaks")
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text is not null")
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text is not null").distinct()
     kind = "array<struct<item_id:string,score:double,overlap:double>>"
     result = kept.withColumn("leaks", F.array().cast(kind))
-    size = items.count()
+    listed = items.mapInArrow(_list_terms, "item_id string, text string, terms array<long>").where("size(terms) > 0").checkpoint()
+    size, mean, longest = listed.agg(F.count("*"), F.avg(F.size("terms")), F.max(F.size("terms"))).first()
     passes = -(-size // ITEMS_PER_PASS)
+    listed = listed.withColumn("pass", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(passes, 1))))
+    terms = listed.select("pass", F.explode(F.array_distinct("terms")).alias("term"))
+    found = terms.groupBy("term").agg(F.count("*").alias("found"), F.collect_set("pass").alias("passes")).checkpoint()
     for k in range(passes):
-        # At most ITEMS_PER_PASS items or so are gathered for each pass over the texts.
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
-        index = docs.sparkSession.sparkContext.broadcast(build_index([tuple(r) for r in part]))
-        result = result.withColumnRenamed("leaks", "_before").withColumn("leaks", F.array().cast(kind))
-        result = result.mapInArrow(partial(_search, index=index, limits=(threshold, overlap), column=text_column), result.schema)
-        result = result.withColumn("leaks", F.concat("_before", "leaks")).drop("_before")
+        # About ITEMS_PER_PASS items and their terms are gathered for each pass over the texts.
+        part = listed.where(F.col("pass") == k).select("item_id", "text").orderBy("item_id", "text").collect()
+        known = found.where(F.array_contains("passes", F.lit(k).cast("long"))).select("term", "found").toPandas()
+        names = known["term"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(names)
+        whole = Statistics(size, mean, longest, names[order], known["found"].to_numpy()[order])
+        index = docs.sparkSession.sparkContext.broadcast(build_index([tuple(r) for r in part], whole))
+        search = partial(_search, index=index, limits=(threshold, overlap), column=text_column)
+        result = result.mapInArrow(search, result.schema)
     return result
 
 
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms = [item_terms(text.as_py()).view(np.int64) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(terms, pa.list_(pa.int64()))], ["item_id", "text", "terms"])
+
+
 def _search(batches: Iterator[pa.RecordBatch], index, limits: tuple[float, float], column: str) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in slices(whole, column)):
-        leaks = find_leaks(batch.column(column), index.value, *limits)
-        kind = batch.schema.field("leaks").type
-        yield batch.set_column(batch.schema.get_field_index("leaks"), "leaks", pa.array(leaks, kind))
+        at = batch.schema.get_field_index("leaks")
+        found = find_leaks(batch.column(column), index.value, *limits)
+        leaks = [before + new for before, new in zip(batch.column(at).to_pylist(), found)]
+        yield batch.set_column(at, "leaks", pa.array(leaks, batch.schema.field(at).type))
 
 
 def find_leaks(texts: pa.Array, index: ItemIndex, threshold: float, overlap: float) -> list[list[dict]]:
@@ -133,22 +183,18 @@ def find_leaks(texts: pa.Array, index: ItemIndex, threshold: float, overlap: flo
     begin = np.concatenate([[0], np.cumsum(halves)])
     text = words.text_of_word()[place]
     half = begin[text] + (place - words.first[text]) // index.passage
-    bounds = np.zeros((begin[-1] + 1, index.bounds.shape[1]), np.float32)
-    filled, starts = np.unique(half, return_index=True)
-    if len(filled):
-        bounds[filled] = np.add.reduceat(index.bounds[term], starts, axis=0)
+    bounds = _half_bounds(index, term, half, int(begin[-1]) + 1)
     owner = np.repeat(np.arange(len(texts)), halves)
-    joined = np.append(owner[1:] == owner[:-1], False)[:, None]
-    reach = bounds[:-1] + bounds[1:] * joined
+    joined = np.append(owner[1:] == owner[:-1], False)
+    reach = bounds[:-1] + bounds[1:] * joined[:, None]
     found: dict[tuple[int, int], float] = {}
     borders = np.searchsorted(half, np.arange(begin[-1] + 2))
     for passage in np.flatnonzero((reach >= threshold).any(1)).tolist():
-        last = passage + 1 + bool(joined[passage, 0])
-        here = np.unique(term[borders[passage] : borders[last]])
+        here = index.terms[np.unique(term[borders[passage] : borders[passage + 1 + bool(joined[passage])]])]
         for block in np.flatnonzero(reach[passage] >= threshold).tolist():
-            if index.bounds[here, block].sum() < threshold:  # each term once is a tighter bound
-                continue
-            scores = index.impacts[here, block * BLOCK : (block + 1) * BLOCK].sum(0)
+            terms = index.block_terms[block]
+            at = np.minimum(np.searchsorted(terms, here), len(terms) - 1)
+            scores = index.impacts[block][at[terms[at] == here]].sum(0)
             for k in np.flatnonzero(scores >= threshold).tolist():
                 pair = int(owner[passage]), block * BLOCK + k
                 found[pair] = max(found.get(pair, 0.0), float(scores[k]))
@@ -160,6 +206,20 @@ def find_leaks(texts: pa.Array, index: ItemIndex, threshold: float, overlap: flo
     return leaks
 
 
+def _half_bounds(index: ItemIndex, term: np.ndarray, half: np.ndarray, halves: int) -> np.ndarray:
+    """[half passage, block]: at least what the half's terms add to the score of any item of the block."""
+    bounds = np.zeros((halves, index.table.shape[1]), np.float32)
+    row = index.table_row[term]
+    if (row >= 0).any():
+        filled, starts = np.unique(half[row >= 0], return_index=True)
+        bounds[filled] = np.add.reduceat(index.table[row[row >= 0]], starts, axis=0)
+    rare, place = term[row < 0], half[row < 0]
+    size = index.first[rare + 1] - index.first[rare]
+    entry = np.arange(size.sum()) + np.repeat(index.first[rare] - np.cumsum(size) + size, size)
+    np.add.at(bounds, (np.repeat(place, size), index.blocks[entry]), index.bounds[entry])
+    return bounds
+
+
 def _share(part: np.ndarray, hashes: np.ndarray) -> float:
     """Share of a part's shingles that a text has."""
     return float(np.isin(part, run_hashes(hashes, min(SHINGLE, len(hashes)))).mean())
