@@ -178,26 +178,25 @@ def find_leaks(texts: pa.Array, index: ItemIndex, threshold: float, overlap: flo
     term = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
     place = np.flatnonzero(index.terms[term] == hashes)
     term = term[place]
-    # Half passages by text; a passage is a half and the next one of the same text.
+    # Half passages by text; a passage is a half and the next one of the same text, and has each of its terms once.
     halves = -(-np.diff(words.first) // index.passage)
     begin = np.concatenate([[0], np.cumsum(halves)])
     text = words.text_of_word()[place]
     half = begin[text] + (place - words.first[text]) // index.passage
-    bounds = _half_bounds(index, term, half, int(begin[-1]) + 1)
+    again = half > begin[text]
+    both = np.sort(np.concatenate([half, half[again] - 1]) * len(index.terms) + np.concatenate([term, term[again]]))
+    passage, term = np.divmod(both[np.diff(both, prepend=-1) > 0], len(index.terms))
+    reach = _passage_bounds(index, term, passage, int(begin[-1]))
     owner = np.repeat(np.arange(len(texts)), halves)
-    joined = np.append(owner[1:] == owner[:-1], False)
-    reach = bounds[:-1] + bounds[1:] * joined[:, None]
     found: dict[tuple[int, int], float] = {}
-    borders = np.searchsorted(half, np.arange(begin[-1] + 2))
-    for passage in np.flatnonzero((reach >= threshold).any(1)).tolist():
-        here = index.terms[np.unique(term[borders[passage] : borders[passage + 1 + bool(joined[passage])]])]
-        for block in np.flatnonzero(reach[passage] >= threshold).tolist():
-            terms = index.block_terms[block]
-            at = np.minimum(np.searchsorted(terms, here), len(terms) - 1)
-            scores = index.impacts[block][at[terms[at] == here]].sum(0)
-            for k in np.flatnonzero(scores >= threshold).tolist():
-                pair = int(owner[passage]), block * BLOCK + k
-                found[pair] = max(found.get(pair, 0.0), float(scores[k]))
+    borders = np.searchsorted(passage, np.arange(begin[-1] + 1))
+    for at, block in np.argwhere(reach >= threshold).tolist():
+        here, terms = index.terms[term[borders[at] : borders[at + 1]]], index.block_terms[block]
+        row = np.minimum(np.searchsorted(terms, here), len(terms) - 1)
+        scores = index.impacts[block][row[terms[row] == here]].sum(0)
+        for k in np.flatnonzero(scores >= threshold).tolist():
+            pair = int(owner[at]), block * BLOCK + k
+            found[pair] = max(found.get(pair, 0.0), float(scores[k]))
     for (t, item), score in sorted(found.items()):
         own = hashes[words.first[t] : words.first[t + 1]]
         share = min(_share(part, own) for part in index.parts[item])
@@ -206,14 +205,14 @@ def find_leaks(texts: pa.Array, index: ItemIndex, threshold: float, overlap: flo
     return leaks
 
 
-def _half_bounds(index: ItemIndex, term: np.ndarray, half: np.ndarray, halves: int) -> np.ndarray:
-    """[half passage, block]: at least what the half's terms add to the score of any item of the block."""
-    bounds = np.zeros((halves, index.table.shape[1]), np.float32)
+def _passage_bounds(index: ItemIndex, term: np.ndarray, passage: np.ndarray, passages: int) -> np.ndarray:
+    """[passage, block]: the most that the passage's terms can score for any item of the block."""
+    bounds = np.zeros((passages, index.table.shape[1]), np.float32)
     row = index.table_row[term]
     if (row >= 0).any():
-        filled, starts = np.unique(half[row >= 0], return_index=True)
+        filled, starts = np.unique(passage[row >= 0], return_index=True)
         bounds[filled] = np.add.reduceat(index.table[row[row >= 0]], starts, axis=0)
-    rare, place = term[row < 0], half[row < 0]
+    rare, place = term[row < 0], passage[row < 0]
     size = index.first[rare + 1] - index.first[rare]
     entry = np.arange(size.sum()) + np.repeat(index.first[rare] - np.cumsum(size) + size, size)
     np.add.at(bounds, (np.repeat(place, size), index.blocks[entry]), index.bounds[entry])
