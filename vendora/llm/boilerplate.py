@@ -5,22 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Tags that stand inside a sentence, and comments: text goes on behind them.
+#: Elements that stand inside a sentence: text goes on behind their tags.
 INLINE = (
-    r"(?is)<!--.*?-->|</?(?:a|abbr|b|bdi|bdo|big|cite|code|data|del|dfn|em|font|i|ins|kbd|label|mark|nobr|q|s|samp|small|span"
-    r"|strike|strong|sub|sup|time|tt|u|var|wbr)(?=[\s/>])[^>]*>"
+    "a|abbr|b|bdi|bdo|big|cite|code|data|del|dfn|em|font|i|ins|kbd|label|mark|nobr|q|s|samp|small|span"
+    "|strike|strong|sub|sup|time|tt|u|var|wbr"
 )
-#: One match takes a script or a style sheet with its content, or any other tag.
-MARKUP = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<[^>]*>"
+COMMENT = r"(?s)<!--.*?-->"
+#: One match takes a script or a style sheet with its content, or any other tag that ends a piece of text.
+BLOCK_TAG = rf"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<(?!/?(?:{INLINE})[\s/>])[^>]*>"
 
 
 def html_lines(html: Column) -> Column:
     """The pieces of text between a page's block tags, without surrounding white space or empty pieces.
 
-    Links, bold words and the like do not end a piece.
+    Comments, links, bold words and the like do not end a piece.
     """
-    pieces = F.split(F.regexp_replace(html, INLINE, ""), MARKUP)
-    return F.array_remove(F.transform(pieces, lambda piece: F.trim(piece, F.lit(" \t\r\n"))), "")
+    bare = F.when(html.contains("<!--"), F.regexp_replace(html, COMMENT, "")).otherwise(html)
+
+    def plain(piece: Column) -> Column:
+        inside = F.when(piece.contains("<"), F.regexp_replace(piece, "<[^>]*>", "")).otherwise(piece)
+        return F.trim(inside, F.lit(" \t\r\n"))
+
+    return F.array_remove(F.transform(F.split(bare, BLOCK_TAG), plain), "")
 
 
 def unescape(text: Column) -> Column:
