@@ -38,14 +38,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     copies = _later_copies(rows)
     anchors = rows.mapInArrow(partial(_anchors, window=window), "hash long, id long, at int")
     anchors = anchors.join(copies, "id", "left_anti")
-    # Stored, because Spark splits the rows of a frequent hash only if neither side of the join is an aggregation on it.
-    shared = anchors.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").checkpoint()
+    shared = _held_by_several(anchors, "hash")
     seeds = anchors.join(shared, "hash").groupBy("id").agg(F.collect_list("at").alias("at"))
     windows = rows.join(seeds, "id", "left").select("id", "text", "at").mapInArrow(
         partial(_windows, window=window), "hash long, id long, at int"
     )
-    first = windows.groupBy("hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").checkpoint()
-    repeated = windows.join(first, "hash").where("id > first_id").select("id", "at")
+    repeated = windows.join(_held_by_several(windows, "hash"), "hash").where("id > low").select("id", "at")
     removed = repeated.union(copies.select("id", F.lit(WHOLE))).groupBy("id").agg(F.collect_list("at").alias("at"))
     kept = rows.join(removed, "id", "left").select("id", "text", "at").mapInArrow(
         partial(_kept, window=window), "id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
@@ -56,8 +54,18 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def _later_copies(rows: DataFrame) -> DataFrame:
     """Ids of documents whose whole text a smaller id has: they need no seeds."""
     keyed = rows.where("id is not null and text is not null").select("id", F.sha2("text", 256).alias("key"))
-    first = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").checkpoint()
-    return keyed.join(first, "key").where("id > low").select("id").distinct()
+    return keyed.join(_held_by_several(keyed, "key"), "key").where("id > low").select("id").distinct()
+
+
+def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that more than one id has, with the smallest of these ids (``low``).
+
+    Grouping by a hash of the key as well makes Spark deal the result out anew
+    for a join on the key; it splits a frequent key's rows only if neither side
+    comes straight from an aggregation.
+    """
+    grouped = rows.groupBy(key, F.xxhash64(key).alias("again")).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    return grouped.where("low < high").select(key, "low")
 
 
 def _sliding(values: np.ndarray, length: int, pick: np.ufunc) -> np.ndarray:
