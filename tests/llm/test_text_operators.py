@@ -399,6 +399,24 @@ You may obtain a copy of the License at
 
     http://www.apache.org/licenses/LICENSE-2.0
 """
+AGPL = GNU_HEADER.format("program", ":", "Affero ", ",", 3)
+UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software.
+"""
+ZLIB = """This software is provided 'as-is', without any express or implied
+warranty. In no event will the authors be held liable for any damages
+arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+"""
+ECLIPSE = """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License 2.0 which is available at
+https://www.eclipse.org/legal/epl-2.0/
+"""
+CC = "This work is licensed under a Creative Commons Attribution-{} International License."
 MPL = """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -418,6 +436,15 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/.
         (GNU_HEADER.format("library", ";", "Lesser ", ";", 2.1), "LGPL", "lgpl-free-software"),
         (APACHE, "Apache-2.0", "apache-2-notice apache-2-comply"),
         (MPL, "MPL-2.0", "mpl-2-notice"),
+        (AGPL, "AGPL-3.0-or-later", "agpl-free-software gpl-no-warranty"),
+        (UNLICENSE, "Unlicense", "unlicense"),
+        (ZLIB, "Zlib", "as-is zlib-grant"),
+        (ECLIPSE, "EPL-2.0", "epl-notice"),
+        ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/", "Apache-2.0", "apache-2-title"),
+        (CC.format("ShareAlike 4.0"), "CC-BY-SA-4.0", "cc-notice"),
+        (CC.format("NonCommercial-NoDerivatives 4.0"), "CC-BY-NC-ND-4.0", "cc-notice"),
+        ("MIT licensed.", "MIT", "mit-notice"),
+        ("The code is released under the MIT License and the data under other terms.", "MIT", "mit-notice"),
         ("# SPDX-License-Identifier: MIT\nimport os\n", "MIT", "spdx"),
         ("/* A file.\n * SPDX-License-Identifier: GPL-2.0-only OR Apache-2.0 */\nint x;", "GPL-2.0-only OR Apache-2.0", "spdx"),
         ("Licensed under the GNU General Public License, version 3.0.", "GPL-3.0", "gpl-3-notice"),

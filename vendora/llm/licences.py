@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 #: Known sentences, as patterns over normalised text. Words are in lower case, without punctuation.
 SENTENCES = {
-    "mit-notice": r"(?:this (?:work|software|project|code|file) is )?(?:released|licensed|distributed|available) under the (?:terms of the )?mit licen[sc]e",
+    "mit-notice": r"(?:(?:this|the) (?:work|software|project|code|file) is )?(?:released|licensed|distributed|available) under the (?:terms of the )?mit licen[sc]e(?: and .{1,200})?|mit licensed",
     "apache-2-notice": r"(?:this (?:work|software|project|code|file) is )?licensed under the apache licen[sc]e version 2 0(?: the licen[sc]e)?",
+    "apache-2-title": r"apache licen[sc]e version 2 0 january 2004(?: http.{1,80})?",
     "apache-2-comply": r"you may not use this file except in compliance with the licen[sc]e",
     "gpl-3-notice": r"(?:this (?:work|program|software|project|code|file) is )?(?:released|licensed|distributed) under the (?:terms of the )?gnu general public licen[sc]e version 3(?: 0)?",
     "gpl-2-notice": r"(?:this (?:work|program|software|project|code|file) is )?(?:released|licensed|distributed) under the (?:terms of the )?gnu general public licen[sc]e version 2(?: 0)?",
     "gpl-free-software": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e as published by the free software foundation either version (?P<version>[23]) of the licen[sc]e or at your option any later version",
+    "agpl-free-software": r"this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public licen[sc]e as published by the free software foundation either version 3 of the licen[sc]e or at your option any later version",
     "gpl-no-warranty": r"this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
     "lgpl-free-software": r"this (?:library|program|software) is free software you can redistribute it and or modify it under the terms of the gnu lesser general public licen[sc]e as published by the free software foundation either version (?:2 1|3) of the licen[sc]e or at your option any later version",
     "lgpl-notice": r"(?:this (?:work|library|software|project|code|file) is )?(?:released|licensed|distributed) under the (?:terms of the )?gnu lesser general public licen[sc]e version (?:2 1|3)(?: 0)?",
@@ -34,7 +36,10 @@ SENTENCES = {
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files .{0,400}",
     "mit-condition": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted .{0,200}",
-    "cc-notice": r"(?:this (?:work|text|page|article|content) is )?licensed under (?:a |the )?(?:cc|creative commons) (?P<terms>by(?: nc)?(?: sa| nd)?|zero|0)(?: (?P<number>[1-4] 0))?(?: international| unported)?(?: licen[sc]e)?",
+    "epl-notice": r"(?:this program and the accompanying materials are )?made available under the terms of the eclipse public licen[sc]e (?:version |v ?)?(?P<eclipse>[12] 0)(?: .{1,200})?",
+    "unlicense": r"this is free and unencumbered software released into the public domain",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions",
+    "cc-notice": r"(?:this (?:work|text|page|article|content) is )?licensed under (?:a |the )?(?:cc|creative commons) (?P<terms>by(?: nc)?(?: sa| nd)?|attribution(?: non ?commercial)?(?: share ?alike| no ?deriv(?:ative)?s)?|zero|0)(?: (?P<number>[1-4] 0))?(?: international| unported)?(?: licen[sc]e)?",
     "spdx": r"spdx licen[sc]e identifier (?P<id>[a-z0-9 ]{2,40})",
 }
 #: Sentences that must follow each other, with other sentences between them at most; longer rules first.
@@ -46,6 +51,13 @@ RULES = [
     (("gpl-free-software", "gpl-no-warranty"), "GPL"),
     (("apache-2-notice", "apache-2-comply"), "Apache-2.0"),
     (("gpl-free-software",), "GPL"),
+    (("agpl-free-software", "gpl-no-warranty"), "AGPL-3.0-or-later"),
+    (("agpl-free-software",), "AGPL-3.0-or-later"),
+    (("as-is", "zlib-grant"), "Zlib"),
+    (("zlib-grant",), "Zlib"),
+    (("unlicense",), "Unlicense"),
+    (("epl-notice",), "EPL"),
+    (("apache-2-title",), "Apache-2.0"),
     (("mit-grant",), "MIT"),
     (("mit-notice",), "MIT"),
     (("apache-2-notice",), "Apache-2.0"),
@@ -60,7 +72,7 @@ RULES = [
 #: How many unknown sentences may stand between two of a rule; the bare number of a clause is none.
 GAP = 3
 #: Every known sentence has one of these.
-HINT = re.compile(r"licen[sc]e|permission|redistribut|without\s+any\s+warranty|as\s+is|advertising", re.IGNORECASE)
+HINT = re.compile(r"licen[sc]e|permission|redistribut|without\s+any\s+warranty|as[\s-]+is|advertising|public\s+domain", re.IGNORECASE)
 #: A sentence ends at a stop before white space, or at an empty line or a line that ends with one.
 SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
 #: Behind these a known sentence may go on, over so many further stops at most.
@@ -68,6 +80,8 @@ GOES_ON, MOST_STOPS = re.compile(r"[:;]|\bv\.", re.IGNORECASE), 3
 CLAUSE_NUMBER = re.compile(r"\W*(?:\d{1,2}|[a-z])[.):]*\W*", re.IGNORECASE)
 #: The expression behind an SPDX tag, as written.
 SPDX_ID = re.compile(r"identifier\W*?(\(*[\w.+-]*[\w+]\)*(?:\s+(?:AND|OR|WITH)\s+\(*[\w.+-]*[\w+]\)*)*)", re.IGNORECASE)
+#: The written-out terms of Creative Commons licences and their short forms.
+CC_TERMS = {"attribution": "by", "non ?commercial": "nc", "share ?alike": "sa", "no ?deriv(?:ative)?s": "nd"}
 NOT_WORD = re.compile(r"[^a-z0-9]+")
 KNOWN = re.compile("|".join(f"(?P<{name.replace('-', '_')}>{re.sub(r'[(][?]P<[a-z]+>', '(', p)})" for name, p in SENTENCES.items()))
 
@@ -146,7 +160,11 @@ def _named(licence: str, sentence: Known) -> str:
     said = {k: v for k, v in re.fullmatch(SENTENCES[sentence.name], sentence.plain).groupdict().items() if v}
     if "version" in said:
         return f"GPL-{said['version']}.0-or-later"
+    if "eclipse" in said:
+        return f"EPL-{said['eclipse'].replace(' ', '.')}"
     if "terms" in said:
+        for words, short in CC_TERMS.items():
+            said["terms"] = re.sub(words, short, said["terms"])
         terms = "CC0" if said["terms"] in ("0", "zero") else "CC-" + said["terms"].upper().replace(" ", "-")
         return terms + ("-" + said["number"].replace(" ", ".") if "number" in said else "")
     if "id" in said:
