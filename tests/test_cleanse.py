@@ -11,7 +11,6 @@ from vendora.functions.dates import date_from_parts, date_from_parts_lenient, ti
 from vendora.operators.cleanse import (
     ContractError,
     EmptyDatasetError,
-    apply_contract,
     impute_categories,
     recode_states,
     require_rows,
@@ -19,7 +18,7 @@ from vendora.operators.cleanse import (
 )
 from vendora.operators.kpis import gold_daily_kpis
 from tests.conftest import assert_same_rows
-from vendora.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_CONTRACT
+from vendora.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 
 STATES = [("São Paulo", "SP", "Sudeste"), ("Pará", "PA", "Norte"), ("Mato Grosso", "MT", "Centro-Oeste"),
           ("Mato Grosso do Sul", "MS", "Centro-Oeste")]
@@ -151,9 +150,8 @@ def test_empty_input_raises_naming_dataset(spark):
         require_rows(empty, "vendas_teste")
 
 
-def test_contract_drops_extra_and_rejects_missing(spark):
-    df = _bronze(spark).withColumn("Cupom", F.lit("X"))
-    out = apply_contract(df, SILVER_CONTRACT)
-    assert "Cupom" not in out.columns and len(out.columns) == len(SILVER_CONTRACT)
+def test_contract_drops_extra_and_rejects_missing(spark, dicts):
+    out = to_silver(_bronze(spark).withColumn("Cupom", F.lit("X")), *dicts)
+    assert out.columns == SILVER_COLUMNS
     with pytest.raises(ContractError, match="Avaliacao"):
-        apply_contract(_bronze(spark).drop("Avaliacao"), SILVER_CONTRACT)
+        to_silver(_bronze(spark).drop("Avaliacao"), *dicts)

@@ -81,19 +81,6 @@ def impute_categories(
     return joined.select(*[F.col(c) for c in df.columns], filled.alias(output))
 
 
-def apply_contract(df: DataFrame, contract: list[tuple[str, str, str]]) -> DataFrame:
-    """Select, rename and cast columns by a (source, target, type) list.
-
-    Columns outside the contract are dropped, a cast that does not fit (such as
-    a quantity beyond a 32-bit int) gives NULL, and a missing source column
-    raises naming it.
-    """
-    missing = [src for src, _, _ in contract if src not in df.columns]
-    if missing:
-        raise ContractError(f"missing source columns: {', '.join(missing)}")
-    return df.select(*[F.col(src).try_cast(typ).alias(dst) for src, dst, typ in contract])
-
-
 def to_silver(
     bronze: DataFrame,
     states: DataFrame,
@@ -108,7 +95,9 @@ def to_silver(
     parsed time of day, ``uf_cliente`` the recoded state (as
     ``recode_states``) and ``categoria_produto`` the imputed category (as
     ``impute_categories``); the other columns are copied under their
-    lower-case names, narrowed to int where the contract says so. ``extra``
+    lower-case names, narrowed to int where the contract says so; a value that
+    does not fit gives NULL. A missing source column raises naming it, and
+    columns outside the contract are dropped. ``extra``
     lists further Bronze columns to carry, lower-cased, after the 19. Both
     lookups are joined first and every column is produced by one projection.
     """

@@ -31,16 +31,15 @@ def unique_dictionary(df: DataFrame, key: str, values: list[str], prefix: str) -
     """One row per non-NULL key; a repeated key keeps its smallest values, deterministically.
 
     Output columns are ``prefix + name`` so that they never clash with the
-    columns of the frame being looked up. Grouping by a hash of the key as well
-    makes Spark deal the result out anew for a join on the key; it splits a
-    frequent key's rows only if neither side comes straight from an aggregation.
+    columns of the frame being looked up. The rows are dealt out by a hash of
+    the key, so that Spark deals them out anew for a join on the key; it splits
+    a frequent key's rows only if neither side comes straight from an aggregation.
     """
     keyed = df.where(F.col(key).isNotNull())
     if not values:
         return keyed.select(F.col(key).alias(prefix + key)).distinct()
     agg = [F.min(v).alias(prefix + v) for v in values]
-    grouped = keyed.groupBy(key, F.xxhash64(key).alias(f"{prefix}hash")).agg(*agg)
-    return grouped.drop(f"{prefix}hash").withColumnRenamed(key, prefix + key)
+    return keyed.groupBy(key).agg(*agg).repartition(F.xxhash64(key)).withColumnRenamed(key, prefix + key)
 
 
 def lookup(
