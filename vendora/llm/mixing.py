@@ -147,22 +147,29 @@ def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator)
 def landing(chances: np.ndarray, sizes: np.ndarray, wanted: float) -> np.ndarray:
     """Round the chances that are left so that the sizes taken come nearest to ``wanted``.
 
-    Then one taken document changes places with one left out, if that comes nearer still.
+    Then taken documents change places with ones left out, as long as that comes much nearer.
     """
     left = np.flatnonzero((chances > 0) & (chances < 1))
     result = chances.copy()
     options = [[n >> bit & 1 for bit in range(len(left))] for n in range(1 << len(left))]
     fixed = float(np.where((chances > 0) & (chances < 1), 0, chances) @ sizes)
     result[left] = min(options, key=lambda taken: abs(fixed + float(np.dot(taken, sizes[left])) - wanted))
-    excess = float(result @ sizes) - wanted
+    while _swap(result, sizes, float(result @ sizes) - wanted):
+        pass
+    return result
+
+
+def _swap(result: np.ndarray, sizes: np.ndarray, excess: float) -> bool:
+    """Exchange the taken document and the one left out that bring ``excess`` nearest to 0; False if none halves it."""
     taken, out = np.flatnonzero(result == 1), np.flatnonzero(result == 0)
     if not len(taken) or not len(out):
-        return result
+        return False
     out = out[np.argsort(sizes[out], kind="stable")]
     place = np.searchsorted(sizes[out], sizes[taken] - excess)
     near = np.stack([np.minimum(place, len(out) - 1), np.maximum(place - 1, 0)])
     misses = np.abs(excess - sizes[taken] + sizes[out[near]])
     side, swap = np.unravel_index(misses.argmin(), misses.shape)
-    if misses[side, swap] < abs(excess):
-        result[taken[swap]], result[out[near[side, swap]]] = 0.0, 1.0
-    return result
+    if misses[side, swap] > abs(excess) / 2:
+        return False
+    result[taken[swap]], result[out[near[side, swap]]] = 0.0, 1.0
+    return abs(excess) > 0
