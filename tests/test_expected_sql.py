@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from vendora.plans import cleansing, conformed, customers, landing, medallion, nightly, reporting, upkeep
+from vendora.plans import cleansing, conformed, customers, landing, medallion, nightly, reporting, star, upkeep
 from vendora.streaming import jobs as streaming_jobs
 
 ORDERED = {"top_products_month", "daily_regional_revenue", "average_ticket_by_channel", "customers_by_state"}
@@ -88,6 +88,8 @@ CASES = [
     ("products_bought_together", customers.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("channel_normalisation", customers.channel_normalisation, customers.CHANNEL_NORMALISATION_SQL),
     ("demand_forecast_by_product", customers.demand_forecast_by_product, customers.DEMAND_FORECAST_BY_PRODUCT_SQL),
+    ("purchase_propensity", customers.purchase_propensity, customers.PURCHASE_PROPENSITY_SQL),
+    ("sales_star_schema", star.sales_star_schema, star.SALES_STAR_SCHEMA_SQL),
     ("conformed_silver", conformed.conformed_silver, conformed.CONFORMED_SILVER_SQL),
     ("replay_quarantined_files", streaming_jobs.replay_quarantined_files, streaming_jobs.REPLAY_QUARANTINED_FILES_SQL),
     ("nightly_incremental_run", nightly.nightly_incremental_run, nightly.NIGHTLY_INCREMENTAL_RUN_SQL),

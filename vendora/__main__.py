@@ -21,10 +21,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vendora.plans import cleansing, conformed, customers, landing, medallion, nightly, reporting, upkeep
+from vendora.plans import cleansing, conformed, customers, landing, medallion, nightly, reporting, star, upkeep
 from vendora.streaming import jobs as streaming_jobs
 
-_MODULES = (cleansing, conformed, customers, landing, medallion, nightly, reporting, upkeep, streaming_jobs)
+_MODULES = (cleansing, conformed, customers, landing, medallion, nightly, reporting, star, upkeep, streaming_jobs)
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -46,6 +46,12 @@ def demand_forecast_by_product(spark: SparkSession, directory: str, *, as_of: dt
     return forecast.demand_forecast(read_layer(spark, stored_layers(spark, directory).silver, SILVER_SCHEMA), as_of)
 
 
+def purchase_propensity(spark: SparkSession, directory: str, *, as_of: dt.date | None = None) -> DataFrame:
+    """How likely each customer is to buy in the next 28 days, to choose whom a campaign addresses."""
+    silver = read_layer(spark, stored_layers(spark, directory).silver, SILVER_SCHEMA)
+    return forecast.purchase_propensity(silver, as_of)
+
+
 def channel_normalisation(
     spark: SparkSession, directory: str, *, warehouse: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -112,6 +118,19 @@ SELECT id_produto, unidades_28d, CASE WHEN sum(u) OVER () > 0
 )
 
 
+PURCHASE_PROPENSITY_SQL = with_silver(
+    """WITH dias AS (SELECT DISTINCT id_cliente, current_date - data AS d FROM silver WHERE id_cliente IS NOT NULL AND data < current_date),
+clientes AS (SELECT id_cliente, max(d) > 28 AS antigo, CAST(min(d) <= 28 AS INTEGER) AS comprou,
+         [least(count(*) FILTER (WHERE d <= 112), 12), CAST(min(d) <= 28 AS INTEGER)] AS grupo,
+         [least(count(*) FILTER (WHERE d BETWEEN 29 AND 140), 12), CAST(count(*) FILTER (WHERE d BETWEEN 29 AND 56) > 0 AS INTEGER)] AS antes
+  FROM dias GROUP BY id_cliente),
+geral AS (SELECT coalesce(avg(comprou), 0.5) AS parte FROM clientes WHERE antigo),
+grupos AS (SELECT antes AS grupo, count(*) AS n, sum(comprou) AS compradores FROM clientes WHERE antigo GROUP BY antes)
+SELECT id_cliente, (coalesce(compradores, 0) + 5 * parte) / (coalesce(n, 0) + 5) AS probabilidade
+FROM clientes LEFT JOIN grupos USING (grupo) CROSS JOIN geral"""
+)
+
+
 def spelling_cte(column: str) -> str:
     """Each text of a Silver column with the spelling that replaces it."""
     key = f"regexp_replace(strip_accents(lower({column})), '\\s', '', 'g')"
