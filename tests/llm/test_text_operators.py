@@ -271,6 +271,37 @@ def test_language_model_adds_up_word_counts(spark, texts):
         assert np.isclose(got[d].base_score, base) and got[d].score < 0
 
 
+def test_frequent_words_stay_apart_in_a_corpus_of_any_size():
+    for size in (10**6, 10**9, 10**12, 10**14):
+        counts = np.array([0, 1, size // 10**5, size // 3000, size // 250])
+        classes = suffix_tree.frequency_class(counts, size)
+        assert classes[0] == 0 and classes[1] == 1 and classes[-1] == suffix_tree.END - 1
+        assert (np.diff(classes.astype(int)) > 0).all()
+    assert suffix_tree.frequency_class(np.array([0, 5]), 0).tolist() == [0, suffix_tree.END - 1]
+
+
+def test_next_class_chances_add_up_to_one():
+    rng = np.random.default_rng(5)
+    seen = rng.poisson(0.002, suffix_tree.CLASSES ** (suffix_tree.DEPTH + 1))
+    seen[: suffix_tree.CLASSES] = 0
+    seen[3] = 500  # one context that is always followed by the same class
+    chance, kept = suffix_tree.grow(seen)
+    assert np.allclose(chance.sum(1), 1) and (chance > 0).all() and kept > 1
+    assert chance[0].argmax() == 3 and chance[0, 3] > 0.9
+
+
+def test_language_model_prefers_the_order_of_the_training_texts(spark):
+    """Texts made up of frequent and rare words in turn, against the same words in random order."""
+    rng = random.Random(8)
+    pairs = [[w for _ in range(30) for w in (rng.choice("ab"), f"w{rng.randrange(300)}")] for _ in range(240)]
+    rows = list(enumerate(" ".join(p) for p in pairs))
+    rows += [(1000 + d, " ".join(rng.sample(p, len(p)))) for d, p in enumerate(pairs[:20])]
+    learn = (F.col("doc_id") >= 20) & (F.col("doc_id") < 1000)
+    got = {r.doc_id: r for r in suffix_tree.score_texts(_docs(spark, rows), learn).collect()}
+    for d in range(20):
+        assert got[d].score > got[1000 + d].score + 5 and abs(got[d].base_score - got[1000 + d].base_score) < 1e-6
+
+
 def test_leaks_need_question_and_answer(spark):
     rng = random.Random(6)
     item = " ".join(_words(rng, 20)) + ". " + " ".join(_words(rng, 12)) + "."
