@@ -18,6 +18,7 @@ from vendora.operators.cleanse import (
 )
 from vendora.operators.kpis import gold_daily_kpis
 from tests.conftest import assert_same_rows
+from vendora.plans.cleansing import parse_sale_time
 from vendora.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 
 STATES = [("São Paulo", "SP", "Sudeste"), ("Pará", "PA", "Norte"), ("Mato Grosso", "MT", "Centro-Oeste"),
@@ -155,3 +156,15 @@ def test_contract_drops_extra_and_rejects_missing(spark, dicts):
     assert out.columns == SILVER_COLUMNS
     with pytest.raises(ContractError, match="Avaliacao"):
         to_silver(_bronze(spark).drop("Avaliacao"), *dicts)
+
+
+def test_parsed_times_can_be_written_next_to_their_text(spark, tmp_path):
+    rows = [("07:05:09",), ("7:05:09",), (None,)]
+    spark.createDataFrame(rows, "Horario string").write.parquet(f"{tmp_path}/vendas_bronze.parquet")
+    parse_sale_time(spark, str(tmp_path)).write.parquet(f"{tmp_path}/out")
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+    schema = "Horario string, horario timestamp"
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    found = session.read.schema(schema).parquet(f"{tmp_path}/out").selectExpr("Horario", "date_format(horario, 'HH:mm:ss')")
+    assert {tuple(r) for r in found.collect()} == {("07:05:09", "07:05:09"), ("7:05:09", None), (None, None)}

@@ -30,9 +30,24 @@ def sale_date_from_parts_lenient(spark: SparkSession, directory: str) -> DataFra
     return b.select("ID_venda", "Ano", "Mes", "Dia", date_from_parts_lenient("Ano", "Mes", "Dia").alias("data"))
 
 
+def _case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` in which names that differ only by case are different columns."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def parse_sale_time(spark: SparkSession, directory: str) -> DataFrame:
-    """The parsed time of day of each Bronze row, next to its text."""
-    b = Inputs(spark, directory).bronze
+    """The parsed time of day of each Bronze row (``horario``), next to its text (``Horario``).
+
+    The frame belongs to a case-sensitive session of its own; otherwise Spark
+    refuses to write it. Reading such files by Spark needs
+    ``spark.sql.caseSensitive`` too.
+    """
+    b = Inputs(_case_sensitive(spark), directory).bronze
     return b.select("Horario", time_of_day("Horario").alias("horario"))
 
 
