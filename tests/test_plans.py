@@ -10,6 +10,7 @@ import pytest
 
 from tests.conftest import data_dir
 from vendora.plans import medallion, reporting
+from vendora.plans.layers import STREAMED_PARTITIONS, balanced_rows
 from vendora.plans.warehouse import shared_root
 from vendora.sources.tables import Inputs
 
@@ -79,3 +80,13 @@ def test_forced_broadcast_only_after_a_bounded_count(spark):
     assert "broadcast" in _formatted(small).lower()
     too_small_bound = lookup(inputs.bronze, inputs.states, "UF_cliente", "estado", ["uf"], max_rows=5)
     assert too_small_bound.count() == inputs.bronze.count()
+
+
+def test_rows_stream_to_the_tasks_that_write_a_layer(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "900")
+    try:
+        text = _formatted(balanced_rows(spark.range(10).withColumnRenamed("id", "data"), ["data"], "rebalance"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.search(rf"hashpartitioning\(data#\d+L?, {STREAMED_PARTITIONS}\), REBALANCE", text)

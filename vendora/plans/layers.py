@@ -25,11 +25,26 @@ from vendora.schemas import ddl
 
 log = logging.getLogger(__name__)
 
+#: Spark streams rows straight to so many shuffle partitions at most; for more, tasks first sort them in memory and on disk.
+STREAMED_PARTITIONS = 200
+
 
 class SchemaChangeError(ValueError):
     """Raised when a write would drop a column or change a column's type."""
 
 
+def balanced_rows(df: DataFrame, partition_by: list[str], balance: str) -> DataFrame:
+    """Deal rows out for a write by ``partition_by``; see ``write_layer`` for ``balance``."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not partition_by:
+        return df
+    if balance == "rebalance":
+        return df.hint("rebalance", min(tasks, STREAMED_PARTITIONS), *partition_by)
+    if balance == "per_key":
+        return df.repartition(tasks, *partition_by)
+    return df.sortWithinPartitions(*partition_by)
+
+
 def write_layer(
     df: DataFrame,
     path: str,
@@ -44,7 +59,8 @@ def write_layer(
     idempotent), 'append' adds files.
 
     ``balance``: 'rebalance' shuffles rows on the partition key so that each
-    partition gets well-sized files whatever the input order; 'sorted' skips
+    partition gets well-sized files whatever the input order (Spark splits and
+    merges the shuffle's partitions, so a few are enough); 'sorted' skips
     the shuffle and only sorts within each task, for input that is already
     clustered by the key (such as daily drops), where moving the data would
     cost more than it saves; 'per_key' sends each key to one task (one file per
@@ -56,16 +72,7 @@ def write_layer(
         raise ValueError(f"unknown write mode {mode!r}")
     if balance not in ("rebalance", "sorted", "per_key"):
         raise ValueError(f"unknown balance {balance!r}")
-    if not partition_by:
-        balanced = df
-    elif balance == "rebalance":
-        balanced = df.hint("rebalance", *partition_by)
-    elif balance == "per_key":
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        balanced = df.repartition(tasks, *partition_by)
-    else:
-        balanced = df.sortWithinPartitions(*partition_by)
-    writer = balanced.write.mode(writer_modes[mode]).option("compression", "snappy")
+    writer = balanced_rows(df, partition_by, balance).write.mode(writer_modes[mode]).option("compression", "snappy")
     if mode == "partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
