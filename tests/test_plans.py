@@ -9,9 +9,11 @@ import uuid
 import pytest
 
 from tests.conftest import data_dir
+from vendora.operators.quality import duplicate_rows_report
 from vendora.plans import medallion, reporting
 from vendora.plans.layers import STREAMED_PARTITIONS, balanced_rows
 from vendora.plans.warehouse import shared_root
+from vendora.schemas import BRONZE_SCHEMA
 from vendora.sources.tables import Inputs
 
 
@@ -90,3 +92,13 @@ def test_rows_stream_to_the_tasks_that_write_a_layer(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert re.search(rf"hashpartitioning\(data#\d+L?, {STREAMED_PARTITIONS}\), REBALANCE", text)
+
+
+def _below_exchange(df) -> str:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    return plan.split("Exchange ")[1]
+
+
+def test_copies_are_counted_after_rows_are_dealt_out(spark):
+    assert "Aggregate" not in _below_exchange(duplicate_rows_report(spark.createDataFrame([], BRONZE_SCHEMA)))

@@ -11,6 +11,7 @@ from vendora.functions.dates import date_from_parts, date_param, valid_time_text
 from vendora.functions.money import line_revenue, money_sum
 from vendora.operators.lookup import unique_dictionary
 from vendora.operators.reports import revenue
+from vendora.operators.cleanse import equal_rows_together
 from vendora.schemas import BRONZE_COLUMNS
 
 INT_MAX = 2_147_483_647
@@ -160,7 +161,8 @@ def price_anomalies_report(bronze: DataFrame) -> DataFrame:
 def duplicate_rows_report(bronze: DataFrame) -> DataFrame:
     """Rows identical in all 21 columns (NULL equal to NULL) that occur twice or more."""
     return (
-        bronze.groupBy(*BRONZE_COLUMNS)
+        equal_rows_together(bronze.select(*BRONZE_COLUMNS))
+        .groupBy(*BRONZE_COLUMNS)
         .agg(_rows().alias("copias"))
         .where(F.col("copias") > 1)
     )
