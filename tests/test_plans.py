@@ -9,6 +9,7 @@ import uuid
 import pytest
 
 from tests.conftest import data_dir
+from vendora.operators.cleanse import equal_rows_together
 from vendora.operators.quality import duplicate_rows_report
 from vendora.plans import medallion, reporting
 from vendora.plans.layers import STREAMED_PARTITIONS, balanced_rows
@@ -102,3 +103,10 @@ def _below_exchange(df) -> str:
 
 def test_copies_are_counted_after_rows_are_dealt_out(spark):
     assert "Aggregate" not in _below_exchange(duplicate_rows_report(spark.createDataFrame([], BRONZE_SCHEMA)))
+
+
+def test_distinct_rows_are_dealt_out_first(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (None, "a"), (1, None)], "n int, t string")
+    distinct = equal_rows_together(rows).distinct()
+    assert "Aggregate" not in _below_exchange(distinct)
+    assert sorted(distinct.collect(), key=str) == sorted({tuple(r) for r in rows.collect()}, key=str)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendora.operators.cleanse import to_silver
+from vendora.operators.cleanse import equal_rows_together, to_silver
 from vendora.operators.spelling import apply_spelling, matched_values, spelling_rules
 from vendora.plans.customers import spelling_cte
 from vendora.plans.expected_sql import BRONZE_NAMES, SILVER_SQL
@@ -36,7 +36,7 @@ def conformed_silver(
     unfilled = inputs.bronze.where("Categoria_produto is null").select("Produto")
     products = matched_values(unfilled, inputs.products.select("produto", "categoria")).toDF("produto", "categoria")
 
-    rows = to_silver(inputs.bronze.select(*BRONZE_COLUMNS).distinct(), states, products)
+    rows = to_silver(equal_rows_together(inputs.bronze.select(*BRONZE_COLUMNS)).distinct(), states, products)
     write_layer(rows, f"{root}/linhas", [])  # read twice below: for the spellings, and for the rows themselves
     rows = read_layer(spark, f"{root}/linhas", SILVER_SCHEMA)
     write_layer(spelling_rules(rows, ONE_SPELLING), f"{root}/regras", [])
