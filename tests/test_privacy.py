@@ -10,9 +10,9 @@ from tests.conftest import data_dir
 from vendora.operators.cleanse import to_silver
 from vendora.operators.quality import compare_rows
 from vendora.plans.customers import customer_master
-from vendora.plans.layers import read_layer, write_layer
+from vendora.plans.layers import OPEN_FILES, balanced_rows, read_layer, write_layer
 from vendora.plans.medallion import Layers, full_medallion_run
-from vendora.plans.privacy import forget_customers
+from vendora.plans.privacy import erase_customers, forget_customers
 from vendora.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from vendora.sources.tables import Inputs
 
@@ -50,3 +50,26 @@ def test_customers_are_erased_everywhere_and_once(spark, tmp_path):
     assert touched == dates
     forget()
     assert _files(root) == after
+
+
+def test_rows_stay_in_their_tasks_while_customers_are_erased(spark):
+    """Even where the planner would deal out both sides of the join."""
+    rows = spark.range(100).selectExpr("id as id_cliente", "date'2024-01-01' as data")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        erased = balanced_rows(erase_customers(rows, spark.range(3).withColumnRenamed("id", "id_cliente")), ["data"], "as_read")
+        plan = erased._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert erased.where("id_cliente is null").count() == 3
+
+
+def test_rows_written_as_read_keep_every_partition(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 2).selectExpr("id", f"cast(nullif(id % {2 * OPEN_FILES}, 0) as int) as k")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_layer(rows, f"{tmp_path}/layer", ["k"], balance="as_read")
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert read_layer(spark, f"{tmp_path}/layer", rows.schema).exceptAll(rows).isEmpty() and spark.read.parquet(f"{tmp_path}/layer").count() == 4000
+    assert len(_files(f"{tmp_path}/layer")) == 4 * OPEN_FILES

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ log = logging.getLogger(__name__)
 
 #: Spark streams rows straight to so many shuffle partitions at most; for more, tasks first sort them in memory and on disk.
 STREAMED_PARTITIONS = 200
+#: Partitions that a task writes at the same time if its rows are not sorted first; rows of further ones are sorted.
+OPEN_FILES = 100
 
 
 class SchemaChangeError(ValueError):
@@ -36,7 +40,7 @@ class SchemaChangeError(ValueError):
 def balanced_rows(df: DataFrame, partition_by: list[str], balance: str) -> DataFrame:
     """Deal rows out for a write by ``partition_by``; see ``write_layer`` for ``balance``."""
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not partition_by:
+    if not partition_by or balance == "as_read":
         return df
     if balance == "rebalance":
         return df.hint("rebalance", min(tasks, STREAMED_PARTITIONS), *partition_by)
@@ -45,6 +49,17 @@ def balanced_rows(df: DataFrame, partition_by: list[str], balance: str) -> DataF
     return df.sortWithinPartitions(*partition_by)
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_layer(
     df: DataFrame,
     path: str,
@@ -65,19 +80,22 @@ def write_layer(
     clustered by the key (such as daily drops), where moving the data would
     cost more than it saves; 'per_key' sends each key to one task (one file per
     partition, written in parallel), for layers whose size per key is bounded,
-    such as rollups whose rows per date are bounded by the catalogue.
+    such as rollups whose rows per date are bounded by the catalogue;
+    'as_read' neither moves nor sorts rows, for those that come from files of
+    the same partitions: each task writes a file for each partition it has read.
     """
     writer_modes = {"replace": "overwrite", "partitions": "overwrite", "append": "append"}
     if mode not in writer_modes:
         raise ValueError(f"unknown write mode {mode!r}")
-    if balance not in ("rebalance", "sorted", "per_key"):
+    if balance not in ("rebalance", "sorted", "per_key", "as_read"):
         raise ValueError(f"unknown balance {balance!r}")
     writer = balanced_rows(df, partition_by, balance).write.mode(writer_modes[mode]).option("compression", "snappy")
     if mode == "partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with _setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)) if balance == "as_read" else nullcontext():
+        writer.parquet(path)
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
