@@ -271,23 +271,62 @@ def test_language_model_adds_up_word_counts(spark, texts):
         assert np.isclose(got[d].base_score, base) and got[d].score < 0
 
 
-def test_frequent_words_stay_apart_in_a_corpus_of_any_size():
-    for size in (10**6, 10**9, 10**12, 10**14):
-        counts = np.array([0, 1, size // 10**5, size // 3000, size // 250])
-        classes = suffix_tree.frequency_class(counts, size)
-        assert classes[0] == 0 and classes[1] == 1 and classes[-1] == suffix_tree.END - 1
-        assert (np.diff(classes.astype(int)) > 0).all()
-    assert suffix_tree.frequency_class(np.array([0, 5]), 0).tolist() == [0, suffix_tree.END - 1]
-
-
-def test_next_class_chances_add_up_to_one():
-    rng = np.random.default_rng(5)
-    seen = rng.poisson(0.002, suffix_tree.CLASSES ** (suffix_tree.DEPTH + 1))
-    seen[: suffix_tree.CLASSES] = 0
-    seen[3] = 500  # one context that is always followed by the same class
-    chance, kept = suffix_tree.grow(seen)
-    assert np.allclose(chance.sum(1), 1) and (chance > 0).all() and kept > 1
-    assert chance[0].argmax() == 3 and chance[0, 3] > 0.9
+def test_frequent_words_stay_apart_in_a_corpus_of_any_size(spark):
+    """Four equally frequent words, of which two each follow each other."""
+    rng = random.Random(5)
+    for size in (60, 3000):
+        rows = [(d, " ".join(rng.choice(["a c", "b d"]) for _ in range(20))) for d in range(2, size)]
+        rows += [(0, "a c b d b d a c"), (1, "a d b c b c a d")]
+        got = {r.doc_id: r for r in suffix_tree.score_texts(_docs(spark, rows), F.col("doc_id") > 1).collect()}
+        assert got[0].score > got[1].score + 5 and abs(got[0].base_score - got[1].base_score) < 1e-6
+
+
+def test_next_class_chances_add_up_to_one(spark):
+    """The scores are those of a small tree in plain Python, whose chances add up to one after every context."""
+    rng = random.Random(6)
+    texts = []
+    for _ in range(500):
+        words = ["w0"]
+        for _ in range(rng.randrange(40)):
+            last = int(words[-1][1:]) + len(words[-2:][0])
+            words.append(f"w{(last * 7 + rng.choice([0, 0, 0, 1, 2])) % 23 if rng.random() < 0.9 else rng.randrange(2000)}")
+        texts.append(words[1:])
+    follow = {}
+    for words in texts[50:]:
+        tokens = ["\n", *words, "\n"]
+        for i in range(1, len(tokens)):
+            for length in range(min(i, suffix_tree.DEPTH) + 1):
+                follow.setdefault(tuple(tokens[i - length : i]), Counter())[tokens[i]] += 1
+    seen = {context: sum(n.values()) for context, n in follow.items()}
+    once = {context: sum(k == 1 for k in n.values()) for context, n in follow.items()}
+
+    def keeps(context):
+        gain = once[context] * np.log((once[context] + 1) / (seen[context] + 1))
+        for word, n in follow[context].items():
+            if n > 1:
+                shorter = follow[context[1:]][word] / (seen[context[1:]] + 1)
+                gain += n * np.log(n / (seen[context] + 1) / shorter) - 0.5 * np.log(seen[context])
+        return gain > 0
+
+    kept = {context for context in follow if context and seen[context] >= suffix_tree.LEAST_SEEN and keeps(context)}
+    assert {len(context) for context in kept} == {1, 2}
+
+    def chance(before, word):
+        found = 1.0
+        for context in [(), *(tuple(before[-n:]) for n in range(1, min(len(before), suffix_tree.DEPTH) + 1))]:
+            if not context or context in kept:
+                again = follow[context][word] if follow[context][word] > 1 else 0
+                new = (once[context] + 1) * found if context or not again else 0
+                found = (again + new) / (seen[context] + 1)
+        return found
+
+    known = [word for word, n in follow[()].items() if n > 1]
+    for context in [*kept, ("\n",), ("w1", "never")]:
+        assert np.isclose(sum(chance(context, word) for word in [*known, "never"]), 1)
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(_docs(spark, [(d, " ".join(t)) for d, t in enumerate(texts)]), F.col("doc_id") >= 50).collect()}
+    for d, words in enumerate(texts):
+        tokens = ["\n", *words, "\n"]
+        assert np.isclose(got[d], sum(np.log10(chance(tokens[:i], tokens[i])) for i in range(1, len(tokens))))
 
 
 def test_language_model_prefers_the_order_of_the_training_texts(spark):

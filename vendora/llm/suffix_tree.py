@@ -1,86 +1,45 @@
-"""Score texts with a probabilistic suffix tree over the frequency classes of their words.
+"""Score texts with a probabilistic suffix tree over words.
 
-A word's class tells how often the training texts have it, from never to very
-often; the end of a text has a class of its own. The tree predicts the next
-class from the longest kept context of classes before it, and a word's share of
-its class follows from its count. Never-seen words are one class, so the
-probabilities of all known words, an unknown word and the end add up to one.
+The tree predicts a word from the longest kept context, up to DEPTH words,
+before it. A context is kept if it is frequent and if what follows it differs
+enough from what follows its own suffix. A word seen once after a context says
+only how often new words follow there; their share is dealt out as the suffix
+predicts. At the root the same holds for words seen once in all, so that the
+chances of all known words, a new word and the end add up to one.
 
-While the tree learns, a training text's words are classed by what the other
-texts have of them; otherwise no training word would ever be new.
-
-Words are counted over the whole corpus. Texts are read in chunks, and each
-chunk gets back the counts of its own distinct words, so a frequent word costs
-one row per chunk and no task ever holds the whole vocabulary.
+Every run of up to DEPTH + 1 words is counted over the whole corpus. Texts are
+read in chunks; each chunk sends its distinct runs, sorted by hash and packed,
+and gets their counts back in the same order; contexts are judged in the same
+way. Runs are dealt out by ranges of their own hashes, so a frequent word or
+context never gathers in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendora.llm.words import Words, flat_bytes, slices, split, word_hashes
+from vendora.llm.words import mix, slices, split, word_hashes
 
-#: Classes: 0 for words without a count, the last for ends, the others for counts from one to the most frequent words'.
-CLASSES = 16
-END = CLASSES - 1
-#: A word that takes more than one in so many bytes of the training texts is in the highest class.
-TOP_SHARE = 256
-#: The longest context, in tokens.
-DEPTH = 4
+#: The longest context, in words.
+DEPTH = 2
+#: A context needs so many occurrences in the training texts.
+LEAST_SEEN = 100
 #: UTF-8 bytes of text per chunk, about.
-CHUNK_BYTES = 24 << 20
-
-
-def frequency_class(count: np.ndarray, size: int) -> np.ndarray:
-    """Classes of words by their count in training texts of ``size`` bytes.
-
-    Each class spans the same ratio of counts. That ratio follows from the size,
-    so that frequent words stay apart from each other however large the corpus is.
-    """
-    steps = np.log(np.maximum(count, 1)) / np.log(max(size / TOP_SHARE, 2))
-    return np.where(count > 0, np.minimum(1 + steps * (END - 2), END - 1), 0).astype(np.uint8)
-
+CHUNK_BYTES = 8 << 20
+#: Bits of the hashes of words, whose counts are returned, and of longer runs, of which a few may coincide.
+WORD_BITS, RUN_BITS = 56, 48
+#: Stands for the end of a text, and before its first word.
+END = np.uint64(0x5851F42D4C957F2D)
 
-def context_codes(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The classes of the last DEPTH tokens before each token as one number; before a text stand ends."""
-    text_start = np.repeat(first[:-1], np.diff(first))
-    place = np.arange(len(classes))
-    code = np.zeros(len(classes), np.int64)
-    for back in range(DEPTH, 0, -1):
-        before = place - back
-        code = code * CLASSES + np.where(before >= text_start, classes[np.maximum(before, 0)], END)
-    return code
-
-
-def grow(counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """Next-class probabilities by context, and how many contexts have a state of their own.
-
-    ``counts`` has a row per context code and a column per next class. A context
-    is kept if what it predicts raises the likelihood of what followed it by
-    more than its own parameters cost (half of log n for each class seen after
-    it). Its distribution is smoothed towards its longest kept suffix, whose
-    place a context that is not kept takes over.
-    """
-    counts = counts.reshape([CLASSES] * (DEPTH + 1)).astype(float)
-    levels = [counts]
-    for _ in range(DEPTH):
-        levels.append(levels[-1].sum(0))
-    chance = (levels[-1] + 0.1) / (levels[-1] + 0.1).sum()
-    kept = 1
-    for seen in levels[-2::-1]:
-        total, kinds = seen.sum(-1, keepdims=True), np.count_nonzero(seen, axis=-1)[..., None]
-        own = (seen + np.maximum(kinds, 1) * chance) / (total + np.maximum(kinds, 1))
-        gain = (seen * np.log(own / chance)).sum(-1, keepdims=True)
-        better = (total > 1) & (gain > 0.5 * kinds * np.log(total + 1))
-        kept += int(better.sum())
-        chance = np.where(better, own, chance)
-    return chance.reshape(-1, CLASSES), kept
+_SENT = "chunk int, length int, part int, size int, hashes binary, "
+_BACK = "chunk int, length int, part int, size int, counts binary, tokens long, kinds long, once long"
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -96,130 +55,202 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    size, learn_size, texts = rows.agg(
-        F.coalesce(F.sum(F.octet_length("text")), F.lit(0)),
-        F.coalesce(F.sum(F.when(F.col("learn"), F.octet_length("text"))), F.lit(0)),
-        F.count_if("learn"),
-    ).first()
-    chunk = F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(1 + size // CHUNK_BYTES)).cast("int")
-    chunked = rows.withColumn("chunk", chunk)
-    found = chunked.groupBy("chunk").applyInArrow(_chunk_words, "chunk int, hash long, count long")
-    # One row per chunk at most shares a hash.
-    counted = found.select("chunk", "hash", F.sum("count").over(Window.partitionBy("hash")).alias("count"))
-    classed = (
-        chunked.groupBy("chunk")
-        .cogroup(counted.groupBy("chunk"))
-        .applyInArrow(
-            partial(_class_chunk, texts=texts, size=learn_size),
-            "id long, learn boolean, n_known long, base double, share double, kinds double, classes binary, others binary",
-        )
-        .checkpoint()
-    )
-    learned = classed.where("learn")
-    tokens, kinds = learned.agg(F.coalesce(F.sum(F.length("classes")), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0.0))).first()
-    # At most CLASSES ** (DEPTH + 1) rows.
-    following = learned.select("others", "classes").mapInArrow(_count_contexts, "kind int, code int, n long")
-    following = following.groupBy("kind", "code").agg(F.sum("n").alias("n")).toArrow()
-    kind, code, n = (following[name].to_numpy() for name in ("kind", "code", "n"))
-    counts, mass = np.zeros(CLASSES ** (DEPTH + 1)), np.zeros(CLASSES)
-    counts[code[kind == 0]], mass[code[kind == 1]] = n[kind == 0], n[kind == 1]
-    chance, _ = grow(counts)
-    # A token's score: its class after the context, times its count over the class's tokens.
-    table = np.log10(chance) - np.where(np.isin(np.arange(CLASSES), (0, END)), 0, np.log10(np.maximum(mass, 1)))
-    table = docs.sparkSession.sparkContext.broadcast(table.astype(np.float32))
-    scored = classed.drop("learn", "others", "kinds").mapInArrow(
-        partial(_score_classes, table=table), "id long, n_tokens long, n_known long, base double, score double"
-    )
-    smoothed = F.log10(F.lit(tokens + 0.1 * (round(kinds) + (texts > 0) + 1)))
-    return scored.select(
-        F.col("id").alias(id_column),
-        "n_tokens",
-        "n_known",
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * smoothed).alias("base_score"),
-        "score",
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = 1 + size // CHUNK_BYTES
+    chunk = F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(parts)).cast("int")
+    chunks = rows.withColumn("chunk", chunk).groupBy("chunk")
+    runs = chunks.applyInArrow(lambda key, texts: _send_runs(key, texts, parts), _SENT + "counts binary")
+    counted = runs.groupBy("length", "part").applyInArrow(_add_up, _BACK)
+    tried = chunks.cogroup(counted.groupBy("chunk")).applyInArrow(_try_contexts, _SENT + "seen binary, once binary, gain binary")
+    judged = tried.groupBy("length", "part").applyInArrow(_judge, _BACK)
+    scored = chunks.cogroup(counted.union(judged).groupBy("chunk")).applyInArrow(
+        _score_chunk, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
+    return scored.withColumnRenamed("id", id_column)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers in little space: all lowest bytes first, then the next ones."""
+    return pa.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(rows: pa.Table, column: str) -> list[np.ndarray]:
+    """The packed numbers of each row."""
+    sizes = rows["size"].to_pylist()
+    flat = (pa.decompress(row.as_buffer(), 8 * size, "zstd") for row, size in zip(rows[column], sizes))
+    return [np.frombuffer(b, np.uint8).reshape(8, n).T.copy().view("<i8").ravel() for b, n in zip(flat, sizes)]
+
+
+def _send(chunk: int, length: int, hashes: np.ndarray, parts: int, **columns: np.ndarray) -> pa.Table:
+    """Sorted hashes and what belongs to them, a row for each range of hashes."""
+    bits = WORD_BITS if abs(length) == 1 else RUN_BITS
+    cuts = np.searchsorted(hashes, np.array([(part << bits) // parts for part in range(parts + 1)], np.uint64))
+    ranges = list(zip(cuts, cuts[1:]))
+    same = lambda value: pa.array(np.full(parts, value, np.int32))
+    sent = {"chunk": same(chunk), "length": same(length), "part": pa.array(np.arange(parts, dtype=np.int32))}
+    sent["size"] = pa.array(np.diff(cuts).astype(np.int32))
+    sent["hashes"] = pa.array([_pack(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in ranges], pa.binary())
+    for name, values in columns.items():
+        sent[name] = pa.array([_pack(values[a:b]) for a, b in ranges], pa.binary())
+    return pa.table(sent)
+
+
+def _meet(rows: pa.Table) -> tuple[np.ndarray, int]:
+    """For the hashes that all chunks sent of one range, which distinct one each is, and how many there are."""
+    some, which = np.unique(np.concatenate([np.cumsum(hashes) for hashes in _unpack(rows, "hashes")]), return_inverse=True)
+    return which, len(some)
+
+
+def _send_back(rows: pa.Table, counts: np.ndarray, tokens: int = 0, kinds: int = 0, once: int = 0) -> pa.Table:
+    """Give each chunk its counts in the order in which it sent the hashes."""
+    packed = [_pack(part) for part in np.split(counts, np.cumsum(rows["size"].to_numpy())[:-1])]
+    back = rows.select(["chunk", "length", "part", "size"]).append_column("counts", pa.array(packed, pa.binary()))
+    for name, value in (("tokens", tokens), ("kinds", kinds), ("once", once)):
+        back = back.append_column(name, pa.array(np.full(len(rows), value, np.int64)))
+    return back
+
+
+def _received(back: pa.Table, length: int) -> np.ndarray:
+    return np.concatenate(_unpack(back.filter(pc.equal(back["length"], length)).sort_by("part"), "counts"))
 
 
-def _text_parts(chunk: pa.Table) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for whole in chunk.combine_chunks().to_batches():
+@dataclass
+class Tokens:
+    """The tokens of a chunk's texts on end, an END before and after each text."""
+
+    hashes: np.ndarray
+    lengths: np.ndarray
+    first: np.ndarray
+    learn: np.ndarray
+
+    def runs(self) -> Iterator[np.ndarray]:
+        """By length, the run of words that ends at each token; 0 where the text has no such run."""
+        found = self.hashes
+        yield found
+        for _ in range(DEPTH):
+            before = _before(found)
+            found = mix(before * np.uint64(0x9E3779B97F4A7C15) + self.hashes) >> np.uint64(64 - RUN_BITS)
+            found[self.first | (before == 0)] = 0
+            yield found
+
+
+def _before(values: np.ndarray) -> np.ndarray:
+    """The value of the token before each token."""
+    return np.roll(values, 1)
+
+
+def _tokens(texts: pa.Table) -> Tokens:
+    hashes, lengths = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for whole in texts.select(["text"]).to_batches():
         for batch in slices(whole, "text"):
-            yield batch, split(batch.column("text"), lower=True)
-
-
-def _chunk_words(key: tuple[pa.Scalar, ...], chunk: pa.Table) -> pa.Table:
-    """The distinct words of a chunk and how often its training texts have them."""
-    hashes, counts = [np.empty(0, np.uint64)], [np.empty(0)]
-    for batch, words in _text_parts(chunk):
-        some, which = np.unique(word_hashes(words), return_inverse=True)
-        learn = batch.column("learn").to_numpy(zero_copy_only=False)[words.text_of_word()]
-        hashes.append(some)
-        counts.append(np.bincount(which, learn, len(some)))
-    some, which = np.unique(np.concatenate(hashes), return_inverse=True)
-    count = np.bincount(which, np.concatenate(counts), len(some)).astype(np.int64)
-    return pa.table({"chunk": np.full(len(some), key[0].as_py(), np.int32), "hash": some.view(np.int64), "count": count})
-
-
-def _class_chunk(key: tuple[pa.Scalar, ...], chunk: pa.Table, counted: pa.Table, texts: int, size: int) -> pa.Table:
-    """Each text's classes, by all training texts and by the other ones, and its sums over word counts."""
-    known = counted["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(known)
-    known, counts = known[order], counted["count"].to_numpy()[order]
-    parts = []
-    for batch, words in _text_parts(chunk):
-        n, text = batch.num_rows, words.text_of_word()
-        at = np.searchsorted(known, word_hashes(words))
-        count = counts[at] if len(at) else np.empty(0, np.int64)
-        _, which, own = np.unique(text * (len(known) + 1) + at, return_inverse=True, return_counts=True)
-        others = np.maximum(count - own[which], 0) if len(at) else count
-        total = lambda values: np.bincount(text, values, n)
-        above = np.maximum(count, 1)
-        ends = words.first[1:]
-        borders = (words.first + np.arange(n + 1)).tolist()
-        row = {
-            "id": batch.column("id"),
-            "learn": batch.column("learn"),
-            "n_known": total(count > 0).astype(np.int64) + (texts > 0),
-            "base": total(np.log10(count + 0.1)) + np.log10(texts + 0.1),
-            "share": total(np.log10(above)),
-            "kinds": total((count > 0) / above),
-        }
-        for name, value in (("classes", count), ("others", others)):
-            packed = np.insert(frequency_class(value, size), ends, END).tobytes()
-            row[name] = pa.array([packed[a:b] for a, b in zip(borders, borders[1:])], pa.binary())
-        parts.append(pa.table(row))
-    return pa.concat_tables(parts) if parts else _NO_TEXTS
-
-
-_NO_TEXTS = pa.table(
-    {
-        name: pa.array([], kind)
-        for name, kind in [("id", pa.int64()), ("learn", pa.bool_()), ("n_known", pa.int64())]
-        + [(name, pa.float64()) for name in ("base", "share", "kinds")]
-        + [(name, pa.binary()) for name in ("classes", "others")]
+            words = split(batch.column("text"), lower=True)
+            found = np.insert(word_hashes(words), np.repeat(words.first, 2)[1:-1], END)
+            hashes.append(found >> np.uint64(64 - WORD_BITS))
+            lengths.append(np.diff(words.first) + 2)
+    length = np.concatenate(lengths)
+    first = np.zeros(length.sum(), bool)
+    first[np.cumsum(length) - length] = True
+    return Tokens(np.concatenate(hashes), length, first, np.repeat(texts["learn"].to_numpy().astype(bool), length) & ~first)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts the values, where in it a new value begins, and the distinct values."""
+    order = np.argsort(values)
+    ordered = values[order]
+    begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(values)])
+    return order, begins, ordered[begins]
+
+
+def _send_runs(key: tuple[pa.Scalar, ...], texts: pa.Table, parts: int) -> pa.Table:
+    """The distinct runs of a chunk and how often its training texts have them."""
+    tokens, sent = _tokens(texts), []
+    for length, runs in enumerate(tokens.runs(), 1):
+        order, begins, some = _distinct(runs)
+        counts = np.add.reduceat((tokens.learn & (runs > 0))[order], begins, dtype=np.int64)
+        sent.append(_send(key[0].as_py(), length, some, parts, counts=counts))
+    return pa.concat_tables(sent)
+
+
+def _add_up(runs: pa.Table) -> pa.Table:
+    """Count a range of runs over all chunks."""
+    which, distinct = _meet(runs)
+    total = np.bincount(which, np.concatenate(_unpack(runs, "counts")), distinct).astype(np.int64)
+    return _send_back(runs, total[which], total.sum(), np.count_nonzero(total), np.count_nonzero(total == 1))
+
+
+def _with_counts(tokens: Tokens, counted: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """By length, the run that ends at each token and how often the training texts have it."""
+    for length, runs in enumerate(tokens.runs(), 1):
+        order, begins, _ = _distinct(runs)
+        counts = np.empty(len(runs), np.int64)
+        counts[order] = np.repeat(_received(counted, length), np.diff(begins, append=len(runs)))
+        yield runs, counts
+
+
+def _corpus_sums(counted: pa.Table) -> tuple[int, int, int]:
+    """Training tokens, distinct ones, and those seen once."""
+    words = counted.filter(pc.equal(counted["length"], 1))
+    return tuple(pc.sum(words[name]).as_py() for name in ("tokens", "kinds", "once"))
+
+
+def _try_contexts(key: tuple[pa.Scalar, ...], texts: pa.Table, counted: pa.Table) -> pa.Table:
+    """For each frequent context in a chunk, what the chunk's training texts say for keeping it.
+
+    ``once`` counts the words seen once after it. ``gain`` is how much likelier
+    the others are than after its suffix, less half of log n for each of them,
+    in thousandths.
+    """
+    tokens, sent = _tokens(texts), []
+    parts = pc.max(counted["part"]).as_py() + 1
+    steps = _with_counts(tokens, counted)
+    context, seen = next(steps)
+    shorter = seen / (_corpus_sums(counted)[0] + 1)
+    for length, (runs, count) in enumerate(steps, 1):
+        seen = _before(seen)
+        own = count / (seen + 1)
+        at = np.flatnonzero((runs > 0) & (seen >= LEAST_SEEN))
+        order, begins, some = _distinct(_before(context)[at])
+        at = at[order]
+        learn, n = tokens.learn[at], np.maximum(count[at], 1)
+        ratio = np.maximum(own[at], 1e-300) / np.maximum(shorter[at], 1e-300)
+        gain = np.where(learn & (n > 1), 1000 * (np.log(ratio) - 0.5 * np.log(seen[at]) / n), 0)
+        add = lambda values: np.add.reduceat(values, begins, dtype=values.dtype) if len(begins) else values
+        once = add((learn & (count[at] == 1)).astype(np.int64))
+        sent.append(_send(key[0].as_py(), -length, some, parts, seen=seen[at[begins]], once=once, gain=np.rint(add(gain))))
+        context, seen, shorter = runs, count, own
+    return pa.concat_tables(sent)
+
+
+def _judge(tried: pa.Table) -> pa.Table:
+    """For each context, one more than the number of words seen once after it; 0 if it is not kept."""
+    which, distinct = _meet(tried)
+    once, gain = (np.bincount(which, np.concatenate(_unpack(tried, name)), distinct)[which] for name in ("once", "gain"))
+    seen = np.concatenate(_unpack(tried, "seen"))
+    kept = gain / 1000 + once * np.log((once + 1) / (seen + 1)) > 0
+    return _send_back(tried, np.where(kept, once + 1, 0).astype(np.int64))
+
+
+def _score_chunk(key: tuple[pa.Scalar, ...], texts: pa.Table, learned: pa.Table) -> pa.Table:
+    tokens = _tokens(texts)
+    total, kinds, once = _corpus_sums(learned)
+    starts = np.cumsum(tokens.lengths) - tokens.lengths
+    of_text = lambda values: np.add.reduceat(np.where(tokens.first, 0, values), starts)
+    steps = _with_counts(tokens, learned)
+    context, seen = next(steps)
+    scores = {
+        "id": texts["id"],
+        "n_tokens": tokens.lengths - 1,
+        "n_known": of_text((seen > 0).astype(np.int64)),
+        "train_tokens": np.full(len(texts), total, np.int64),
+        "base_score": of_text(np.log10((seen + 0.1) / (total + 0.1 * (kinds + 1)))),
     }
-)
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of context and next class (kind 0), and of classes by all training texts (kind 1)."""
-    counts, mass = np.zeros(CLASSES ** (DEPTH + 1), np.int64), np.zeros(CLASSES, np.int64)
-    for batch in (part for whole in batches for part in slices(whole, "others")):
-        classes, first = flat_bytes(batch.column("others"))
-        counts += np.bincount(context_codes(classes, first) * CLASSES + classes, minlength=len(counts))
-        mass += np.bincount(flat_bytes(batch.column("classes"))[0], minlength=CLASSES)
-    for kind, table in enumerate((counts, mass)):
-        code = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(code), kind, np.int32)), pa.array(code.astype(np.int32)), pa.array(table[code])], ["kind", "code", "n"]
-        )
-
-
-def _score_classes(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in slices(whole, "classes")):
-        classes, first = flat_bytes(batch.column("classes"))
-        text = np.repeat(np.arange(batch.num_rows), np.diff(first))
-        score = np.bincount(text, table.value[context_codes(classes, first), classes], batch.num_rows)
-        score += batch.column("share").to_numpy()
-        columns = [batch.column("id"), pa.array(np.diff(first)), batch.column("n_known"), batch.column("base"), pa.array(score)]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "base", "score"])
+    chance = np.where(seen > 1, seen, once + 1) / (total + 1)
+    for length, (runs, count) in enumerate(steps, 1):
+        seen = _before(seen)
+        at = np.flatnonzero((runs > 0) & (seen >= LEAST_SEEN))
+        order, begins, _ = _distinct(_before(context)[at])
+        new = np.repeat(_received(learned, -length), np.diff(begins, append=len(at)))
+        at, new = at[order][new > 0], new[new > 0]
+        chance[at] = (np.where(count[at] > 1, count[at], 0) + new * chance[at]) / (seen[at] + 1)
+        context, seen = runs, count
+    return pa.table(scores | {"score": of_text(np.log10(chance))})
